@@ -94,6 +94,16 @@ def indicator_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(rows, spark, "indicator_table")
 
 
+def indicator_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The indicator table kept current while landed bars arrive as a stream."""
+    from mercator.storage import new_table_path
+    from mercator.streaming.indicators import indicator_stream as run_stream
+
+    run = new_table_path(spark, "indicator_stream")
+    source = f"{base_dir.rstrip('/')}/bar_history.parquet"
+    return run_stream(spark, source, f"{run}/out", f"{run}/checkpoint", indicator_rows, INDICATOR_COLUMNS)
+
+
 def latest_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest complete indicator row of every symbol."""
     rows = indicator_rows(load_clean_bars(spark, base_dir))

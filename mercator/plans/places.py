@@ -18,6 +18,8 @@ from mercator.operators import chat, iplookup, nearest, places as placeops, prom
 from mercator.operators.publish import encode_json
 from mercator.sources.topics import write_topic
 from mercator.storage import new_table_path, read_table, write_table
+from mercator.streaming import devices as device_streams
+from mercator.streaming import recommend as streams
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 REQUEST_TOPIC = "dining_requests"
@@ -79,10 +81,34 @@ def answer_prompts(spark: SparkSession, prompted: DataFrame, loader: Callable[[]
     return prompted.withColumn("prompt_key", user).join(answered, "prompt_key", "left").drop("prompt_key")
 
 
+def answer_messages(spark: SparkSession, messages: DataFrame, base_dir: str,
+                    loader: Callable[[], object] = chat.listing_model, k: int = 10) -> DataFrame:
+    """Request messages (broker rows) -> topic, partition, offset, status, n_places, answer."""
+    requests = parse_requests(messages)
+    prompted = prompts.build_prompts(requests, nearest_for(spark, requests, base_dir, k), MESSAGE_ID)
+    return answer_prompts(spark, prompted, loader).select(*MESSAGE_ID, "status", "n_places", "answer")
+
+
 def recommend(spark: SparkSession, base_dir: str, loader: Callable[[], object] = chat.listing_model) -> DataFrame:
     """One status and recommendation per request message."""
-    answered = answer_prompts(spark, _prompts(spark, base_dir), loader)
-    return answered.select(*MESSAGE_ID, "status", "n_places", "answer")
+    return answer_messages(spark, read_table(spark, base_dir, "location_messages"), base_dir, loader)
+
+
+def recommend_stream(spark: SparkSession, base_dir: str, loader: Callable[[], object] = chat.listing_model) -> DataFrame:
+    """The recommendation job run continuously on the request topic."""
+    run = new_table_path(spark, "recommend_stream")
+    return streams.recommend_stream(
+        spark, f"{base_dir.rstrip('/')}/location_messages.parquet", f"{run}/out", f"{run}/checkpoint",
+        lambda batch: answer_messages(spark, batch, base_dir, loader),
+    )
+
+
+def latest_location_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest located ping of every device, kept as streaming state over the ping stream."""
+    run = new_table_path(spark, "latest_location_per_device")
+    blocks = read_table(spark, base_dir, "ip_blocks")
+    return device_streams.latest_location_stream(
+        spark, f"{base_dir.rstrip('/')}/device_pings.parquet", blocks, f"{run}/out", f"{run}/checkpoint")
 
 
 def chat_complete(spark: SparkSession, base_dir: str, loader: Callable[[], object] = chat.listing_model) -> DataFrame:

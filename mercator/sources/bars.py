@@ -60,8 +60,13 @@ def _typed(history: DataFrame, symbols: Iterable[str] | None) -> DataFrame:
     )
 
 
-def _latest_per_day(typed: DataFrame) -> DataFrame:
-    """Per (symbol, ts): the greatest and least row among those fetched last."""
+def day_extremes(typed: DataFrame) -> DataFrame:
+    """Per (symbol, ts): ``hi``/``lo``, the greatest and least (fetch time, values) rows.
+
+    ``lo`` negates the fetch time, so both start with the latest fetch.  Both
+    are combinable, so extremes of two sets of rows merge with another
+    ``max``/``min`` (used by the streaming indicator job).
+    """
     micros = F.unix_micros("fetched_at")
     values = [F.col(c) for c in BAR_VALUES]
     return (
@@ -71,26 +76,29 @@ def _latest_per_day(typed: DataFrame) -> DataFrame:
             F.max(F.struct(micros.alias("at"), *values)).alias("hi"),
             F.min(F.struct((-micros).alias("at"), *values)).alias("lo"),
         )
-        .withColumn(
-            "conflict",
-            ~(
-                (F.col("hi.at") == -F.col("lo.at"))
-                & functools.reduce(
-                    operator.and_,
-                    [F.col(f"hi.{c}").eqNullSafe(F.col(f"lo.{c}")) for c in BAR_VALUES],
-                )
-            ),
-        )
     )
 
 
-def clean_bars(history: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
-    """One typed bar per symbol and day.
+def merge_extremes(extremes: DataFrame) -> DataFrame:
+    """Re-reduces stacked extremes tables to one row per (symbol, ts)."""
+    return extremes.groupBy("symbol", "ts").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
 
-    Columns: symbol, ts, open, high, low, close, volume, fetched_at.
-    """
-    days = _latest_per_day(_typed(history, symbols))
-    return days.filter(~F.col("conflict")).select(
+
+def resolve_days(extremes: DataFrame) -> DataFrame:
+    """Adds ``conflict``: rows of the latest fetch differ in some value."""
+    same = (F.col("hi.at") == -F.col("lo.at")) & functools.reduce(
+        operator.and_, [F.col(f"hi.{c}").eqNullSafe(F.col(f"lo.{c}")) for c in BAR_VALUES]
+    )
+    return extremes.withColumn("conflict", ~same)
+
+
+def _latest_per_day(typed: DataFrame) -> DataFrame:
+    return resolve_days(day_extremes(typed))
+
+
+def bars_from_extremes(extremes: DataFrame) -> DataFrame:
+    """Clean bars from a day-extremes table: unambiguous days, latest fetch."""
+    return resolve_days(extremes).filter(~F.col("conflict")).select(
         "symbol",
         "ts",
         *[F.col(f"hi.{c}").alias(c) for c in BAR_VALUES],
@@ -98,6 +106,19 @@ def clean_bars(history: DataFrame, symbols: Iterable[str] | None = None) -> Data
     )
 
 
+def typed_bars(history: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
+    """Landed rows with NaN as null and the parsed date ``ts`` (null when invalid)."""
+    return _typed(history, symbols)
+
+
+def clean_bars(history: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
+    """One typed bar per symbol and day.
+
+    Columns: symbol, ts, open, high, low, close, volume, fetched_at.
+    """
+    return bars_from_extremes(day_extremes(_typed(history, symbols)))
+
+
 def bar_quarantine(history: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
     """Landed rows that cleaning rejects, once each, with the reason.
 

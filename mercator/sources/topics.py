@@ -22,6 +22,8 @@ def stream_path(path: str) -> str:
     class on the last letter turns a file path into a glob matching exactly it.
     """
     path = path.rstrip("/")
+    if any(ch in path for ch in "*?["):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
