@@ -1,0 +1,215 @@
+"""Non-seasonal ARIMA order selection, fitting, prediction and forecasting in NumPy.
+
+Used inside one task per symbol (the series is one symbol's daily closes).
+
+* Differencing order ``d <= max_d``: repeated KPSS level-stationarity tests at
+  5% (Kwiatkowski et al. 1992), short lag truncation ``floor(3*sqrt(n)/13)``.
+* ``(p, q)``: stepwise search by AIC (Hyndman and Khandakar 2008) from the
+  best of (2,2), (0,0), (1,0), (0,1), moving to the best neighbour until none
+  improves; ``p, q <= 5``.  A constant is included only when ``d = 0``.
+* Each candidate is fitted by the Hannan-Rissanen (1982) two-stage
+  regression: a long autoregression estimates the innovations, then the
+  series is regressed on its own lags and the lagged innovations.  The
+  conditional-sum-of-squares residuals give ``sigma2`` and the AIC.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+# KPSS level-stationarity critical value at the 5% level.
+KPSS_CRITICAL_5PCT = 0.463
+
+
+@dataclass
+class ArimaModel:
+    p: int
+    d: int
+    q: int
+    const: float
+    ar: np.ndarray
+    ma: np.ndarray
+    sigma2: float
+    aic: float
+    n_obs: int
+
+
+def kpss_stat(x: np.ndarray) -> float:
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    lags = int(np.floor(3.0 * np.sqrt(n) / 13.0))
+    lrv = float(e @ e) / n
+    for k in range(1, lags + 1):
+        lrv += 2.0 * (1.0 - k / (lags + 1.0)) * float(e[k:] @ e[:-k]) / n
+    if lrv <= 0:
+        return 0.0
+    return float(s @ s) / (n * n) / lrv
+
+
+def n_diffs(x: np.ndarray, max_d: int = 2) -> int:
+    d, y = 0, np.asarray(x, float)
+    while d < max_d and len(y) > 3 and np.ptp(y) > 0 and kpss_stat(y) > KPSS_CRITICAL_5PCT:
+        y = np.diff(y)
+        d += 1
+    return d
+
+
+def _css_residuals(y: np.ndarray, const: float, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """One-step errors with unknown pre-sample values taken as zero."""
+    n, p, q = len(y), len(ar), len(ma)
+    e = np.zeros(n)
+    for t in range(n):
+        pred = const
+        for i in range(1, p + 1):
+            if t - i >= 0:
+                pred += ar[i - 1] * y[t - i]
+        for j in range(1, q + 1):
+            if t - j >= 0:
+                pred += ma[j - 1] * e[t - j]
+        e[t] = y[t] - pred
+        if not np.isfinite(e[t]) or abs(e[t]) > 1e12:
+            return np.full(n, np.nan)
+    return e
+
+
+def fit_arma(y: np.ndarray, p: int, q: int, with_const: bool) -> ArimaModel | None:
+    """Hannan-Rissanen fit of ARMA(p, q) to ``y``; None when it cannot be fitted."""
+    n = len(y)
+    m = max(p, q)
+    if n <= m + p + q + 2:
+        return None
+    if q > 0:
+        long_order = min(max(p + q, int(np.log(n) ** 2)), n // 3)
+        if long_order < 1 or n - long_order <= long_order + 1:
+            return None
+        rows = np.column_stack([np.ones(n - long_order)] + [y[long_order - i : n - i] for i in range(1, long_order + 1)])
+        coef, *_ = np.linalg.lstsq(rows, y[long_order:], rcond=None)
+        innov = np.zeros(n)
+        innov[long_order:] = y[long_order:] - rows @ coef
+        start = long_order + q
+    else:
+        innov = np.zeros(n)
+        start = p
+    start = max(start, m)
+    if n - start <= p + q + 1:
+        return None
+    cols = [np.ones(n - start)] if with_const else []
+    cols += [y[start - i : n - i] for i in range(1, p + 1)]
+    cols += [innov[start - j : n - j] for j in range(1, q + 1)]
+    if cols:
+        design = np.column_stack(cols)
+        coef, *_ = np.linalg.lstsq(design, y[start:], rcond=None)
+    else:
+        coef = np.zeros(0)
+    k = 1 if with_const else 0
+    const = float(coef[0]) if with_const else 0.0
+    ar = np.asarray(coef[k : k + p], float)
+    ma = np.asarray(coef[k + p : k + p + q], float)
+    e = _css_residuals(y, const, ar, ma)
+    used = e[m:]
+    if not np.all(np.isfinite(used)) or len(used) == 0:
+        return None
+    sigma2 = float(np.mean(used * used))
+    if sigma2 <= 0:
+        sigma2 = 1e-300
+    aic = len(used) * np.log(sigma2) + 2.0 * (p + q + k + 1)
+    return ArimaModel(p, 0, q, const, ar, ma, sigma2, float(aic), n)
+
+
+def select_order(x: np.ndarray, max_p: int = 5, max_q: int = 5, max_d: int = 2) -> ArimaModel | None:
+    """Chooses (p, d, q) for the series ``x``; the returned model is fitted on its differences."""
+    x = np.asarray(x, float)
+    d = n_diffs(x, max_d)
+    y = np.diff(x, n=d) if d else x
+    with_const = d == 0
+    fitted: dict[tuple[int, int], ArimaModel | None] = {}
+
+    def get(p: int, q: int):
+        if (p, q) not in fitted:
+            fitted[(p, q)] = fit_arma(y, p, q, with_const)
+        return fitted[(p, q)]
+
+    def better(a, b):
+        return a is not None and (b is None or a.aic < b.aic)
+
+    best = None
+    for p, q in [(2, 2), (0, 0), (1, 0), (0, 1)]:
+        if p <= max_p and q <= max_q and better(get(p, q), best):
+            best = get(p, q)
+    if best is None:
+        return None
+    while True:
+        moved = False
+        for dp, dq in [(-1, 0), (1, 0), (0, -1), (0, 1), (-1, -1), (1, 1), (-1, 1), (1, -1)]:
+            p, q = best.p + dp, best.q + dq
+            if 0 <= p <= max_p and 0 <= q <= max_q and better(get(p, q), best):
+                best, moved = get(p, q), True
+        if not moved:
+            break
+    best.d = d
+    best.n_obs = len(x)
+    return best
+
+
+def fit_order(x: np.ndarray, p: int, d: int, q: int) -> ArimaModel | None:
+    """Fits a given order to ``x`` (constant only when ``d = 0``)."""
+    x = np.asarray(x, float)
+    y = np.diff(x, n=d) if d else x
+    model = fit_arma(y, p, q, d == 0)
+    if model is not None:
+        model.d, model.n_obs = d, len(x)
+    return model
+
+
+def _integrate(x: np.ndarray, w_hat: np.ndarray, d: int) -> np.ndarray:
+    """One-step predictions of x from predictions of its d-th differences (first d rows: x itself)."""
+    fitted = x.astype(float).copy()
+    if d == 0:
+        return w_hat
+    if d == 1:
+        fitted[1:] = x[:-1] + w_hat
+    else:
+        fitted[2:] = w_hat + 2 * x[1:-1] - x[:-2]
+    return fitted
+
+
+def predict_in_sample(x: np.ndarray, m: ArimaModel) -> np.ndarray:
+    """One-step in-sample predictions of ``x``; the first ``d`` rows predict themselves (residual 0)."""
+    x = np.asarray(x, float)
+    y = np.diff(x, n=m.d) if m.d else x
+    e = _css_residuals(y, m.const, m.ar, m.ma)
+    return _integrate(x, y - e, m.d)
+
+
+def forecast(x: np.ndarray, m: ArimaModel, horizon: int) -> np.ndarray:
+    """Out-of-sample forecasts of ``x`` for 1..horizon steps (future shocks zero)."""
+    x = np.asarray(x, float)
+    y = list(np.diff(x, n=m.d) if m.d else x)
+    e = list(_css_residuals(np.asarray(y), m.const, m.ar, m.ma))
+    n = len(y)
+    for _ in range(horizon):
+        t = len(y)
+        pred = m.const
+        pred += sum(m.ar[i - 1] * y[t - i] for i in range(1, m.p + 1) if t - i >= 0)
+        pred += sum(m.ma[j - 1] * e[t - j] for j in range(1, m.q + 1) if t - j >= 0)
+        y.append(pred)
+        e.append(0.0)
+    future = np.asarray(y[n:])
+    if m.d == 0:
+        return future
+    out = []
+    if m.d == 1:
+        last = x[-1]
+        for w in future:
+            last = last + w
+            out.append(last)
+    else:
+        prev2, prev1 = x[-2], x[-1]
+        for w in future:
+            nxt = w + 2 * prev1 - prev2
+            out.append(nxt)
+            prev2, prev1 = prev1, nxt
+    return np.asarray(out)

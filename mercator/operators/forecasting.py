@@ -1,0 +1,354 @@
+"""Per-symbol model jobs: next-close network, residual network, hybrid ARIMA + LSTM.
+
+Each job is ``groupBy(symbol).applyInPandas``: the task receives one symbol's
+feature rows (a daily series, bounded by the calendar), builds its training
+windows locally (shuffling the 50x-larger window table would move 50 times
+the data), trains with a seed derived from the user seed and the symbol, and
+returns one model row.  Model rows carry everything needed to score or roll
+the model forward (weights, scaler, seed window), so scoring jobs read the
+stored model table instead of retraining.  A symbol that is too short or
+cannot be fitted gets a status, never a failed job.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from mercator.operators import arima, lstm
+
+DOUBLES = T.ArrayType(T.DoubleType())
+
+MODEL_FIELDS = [
+    T.StructField("symbol", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("n_samples", T.LongType()),
+    T.StructField("n_weights", T.IntegerType()),
+    T.StructField("final_loss", T.DoubleType()),
+    T.StructField("weights", DOUBLES),
+    T.StructField("scale_min", T.DoubleType()),
+    T.StructField("scale_max", T.DoubleType()),
+    T.StructField("last_ts", T.DateType()),
+    T.StructField("seed_window", DOUBLES),
+]
+
+
+def _scale(v: np.ndarray):
+    lo, hi = float(np.min(v)), float(np.max(v))
+    rng = hi - lo if hi != lo else 1.0
+    return (v - lo) / rng, lo, hi
+
+
+def _unscale(v, lo, hi):
+    rng = hi - lo if hi != lo else 1.0
+    return np.asarray(v) * rng + lo
+
+
+def _model_row(symbol, status, n_samples, spec, loss, params, lo, hi, last_ts, seed_window):
+    ok = status == "ok"
+    return {
+        "symbol": symbol,
+        "status": status,
+        "n_samples": int(n_samples),
+        "n_weights": spec.n_weights() if ok else None,
+        "final_loss": loss if ok else None,
+        "weights": lstm.flatten(params).tolist() if ok else None,
+        "scale_min": lo,
+        "scale_max": hi,
+        "last_ts": last_ts,
+        "seed_window": None if seed_window is None else np.asarray(seed_window, float).ravel().tolist(),
+    }
+
+
+# --- next-close network on ten scaled features --------------------------------
+
+
+def fit_price_models(vectors: DataFrame, seed: int = 0, epochs: int = 10, batch_size: int = 32,
+                     length: int = 50, spec: lstm.NetSpec = lstm.PRICE_NET) -> DataFrame:
+    """One model row per symbol from (symbol, ts, features, close_s, close_min, close_max).
+
+    Samples: 50 consecutive feature vectors -> the next row's scaled close.
+    The seed window is the last 50 vectors (the input of a true next-step
+    prediction); the scaler is the close's min and max.
+    """
+    schema = T.StructType(MODEL_FIELDS)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts", kind="mergesort")
+        symbol = pdf["symbol"].iloc[0]
+        feats = np.stack(pdf["features"].to_numpy()).astype(float)
+        target = pdf["close_s"].to_numpy(float)
+        lo, hi = float(pdf["close_min"].iloc[0]), float(pdf["close_max"].iloc[0])
+        x, idx = lstm.windows(feats, length)
+        seed_window = feats[-length:] if len(feats) >= length else None
+        if len(idx) == 0:
+            row = _model_row(symbol, "too_short", 0, spec, None, None, lo, hi, pdf["ts"].iloc[-1], seed_window)
+        else:
+            params, loss = lstm.train(spec, x, target[idx], lstm.stable_seed(seed, symbol), epochs, batch_size)
+            row = _model_row(symbol, "ok", len(idx), spec, loss, params, lo, hi, pdf["ts"].iloc[-1], seed_window)
+        return pd.DataFrame([row])
+
+    cols = ["symbol", "ts", "features", "close_s", "close_min", "close_max"]
+    return vectors.select(*cols).groupBy("symbol").applyInPandas(run, schema)
+
+
+def predict_from_seed(models: DataFrame, spec: lstm.NetSpec = lstm.PRICE_NET, length: int = 50) -> DataFrame:
+    """Next value of every ok model from its stored seed window, unscaled: (symbol, last_ts, predicted)."""
+    schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("last_ts", T.DateType()),
+                           T.StructField("predicted", T.DoubleType())])
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                params = lstm.unflatten(spec, r.weights)
+                window = np.asarray(r.seed_window, float).reshape(1, length, spec.n_features)
+                y = float(lstm.predict(spec, params, window)[0])
+                out.append({"symbol": r.symbol, "last_ts": r.last_ts, "predicted": float(_unscale(y, r.scale_min, r.scale_max))})
+            yield pd.DataFrame(out, columns=["symbol", "last_ts", "predicted"])
+
+    usable = models.filter((F.col("status") == "ok") & F.col("seed_window").isNotNull())
+    return usable.select("symbol", "last_ts", "weights", "seed_window", "scale_min", "scale_max").mapInPandas(run, schema)
+
+
+def score_price(vectors: DataFrame, models: DataFrame, length: int = 50, spec: lstm.NetSpec = lstm.PRICE_NET) -> DataFrame:
+    """Every stored sample scored by its symbol's network: (symbol, ts, actual_close, predicted_close)."""
+    schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("ts", T.DateType()),
+                           T.StructField("actual_close", T.DoubleType()), T.StructField("predicted_close", T.DoubleType())])
+
+    def run(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if len(model) == 0 or model["status"].iloc[0] != "ok" or len(rows) == 0:
+            return pd.DataFrame(columns=schema.fieldNames())
+        rows = rows.sort_values("ts", kind="mergesort")
+        m = model.iloc[0]
+        feats = np.stack(rows["features"].to_numpy()).astype(float)
+        x, idx = lstm.windows(feats, length)
+        pred = lstm.predict(spec, lstm.unflatten(spec, m["weights"]), x)
+        return pd.DataFrame({
+            "symbol": rows["symbol"].iloc[0],
+            "ts": rows["ts"].to_numpy()[idx],
+            "actual_close": rows["close"].to_numpy(float)[idx],
+            "predicted_close": _unscale(pred, m["scale_min"], m["scale_max"]),
+        })
+
+    left = vectors.select("symbol", "ts", "features", "close").groupBy("symbol")
+    right = models.select("symbol", "status", "weights", "scale_min", "scale_max").groupBy("symbol")
+    return left.cogroup(right).applyInPandas(run, schema)
+
+
+# --- residual network on first-difference AR(1) residuals ----------------------
+
+
+def ar1_diff_residuals(x: np.ndarray):
+    """Residuals actual - prediction of ARIMA(1,1,0) without constant; None when it cannot be fitted."""
+    n = len(x)
+    if n < 3:
+        return None
+    d = np.diff(x)
+    num, den = float(d[1:] @ d[:-1]), float(d[:-1] @ d[:-1])
+    if den == 0:
+        return None
+    phi = num / den
+    pred = np.empty(n)
+    pred[:2] = x[0]
+    pred[2:] = x[1:-1] + phi * d[:-1]
+    return x - pred
+
+
+def fit_residual_models(series: DataFrame, seed: int = 0, epochs: int = 10, batch_size: int = 32,
+                        length: int = 50, spec: lstm.NetSpec = lstm.RESIDUAL_NET) -> DataFrame:
+    """One residual-network row per symbol from (symbol, ts, close) of its indicator rows."""
+    schema = T.StructType(MODEL_FIELDS)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts", kind="mergesort")
+        symbol, last_ts = pdf["symbol"].iloc[0], pdf["ts"].iloc[-1]
+        x = pdf["close"].to_numpy(float)
+        resid = ar1_diff_residuals(x)
+        n_samples = max(len(x) - length, 0)
+        if resid is None or n_samples == 0:
+            return pd.DataFrame([_model_row(symbol, "too_short", n_samples, spec, None, None, None, None, last_ts, None)])
+        scaled, lo, hi = _scale(resid)
+        xs, idx = lstm.windows(scaled.reshape(-1, 1), length)
+        params, loss = lstm.train(spec, xs, scaled[idx], lstm.stable_seed(seed, symbol), epochs, batch_size)
+        return pd.DataFrame([_model_row(symbol, "ok", len(idx), spec, loss, params, lo, hi, last_ts, scaled[-length:])])
+
+    return series.select("symbol", "ts", "close").groupBy("symbol").applyInPandas(run, schema)
+
+
+def roll_residuals(models: DataFrame, horizon: int = 7, spec: lstm.NetSpec = lstm.RESIDUAL_NET) -> DataFrame:
+    """Each ok residual model rolled forward: (symbol, step, ts, residual_forecast) in price units."""
+    schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("step", T.IntegerType()),
+                           T.StructField("ts", T.DateType()), T.StructField("residual_forecast", T.DoubleType())])
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                path = lstm.roll_forward(spec, lstm.unflatten(spec, r.weights), np.asarray(r.seed_window), horizon)
+                for k, v in enumerate(_unscale(path, r.scale_min, r.scale_max), start=1):
+                    out.append({"symbol": r.symbol, "step": k, "ts": r.last_ts + pd.Timedelta(days=k),
+                                "residual_forecast": float(v)})
+            yield pd.DataFrame(out, columns=schema.fieldNames())
+
+    usable = models.filter(F.col("status") == "ok")
+    return usable.select("symbol", "last_ts", "weights", "seed_window", "scale_min", "scale_max").mapInPandas(run, schema)
+
+
+# --- hybrid: selected ARIMA plus residual network --------------------------------
+
+HYBRID_FIELDS = [
+    T.StructField("symbol", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("p", T.IntegerType()),
+    T.StructField("d", T.IntegerType()),
+    T.StructField("q", T.IntegerType()),
+    T.StructField("const", T.DoubleType()),
+    T.StructField("ar", DOUBLES),
+    T.StructField("ma", DOUBLES),
+    T.StructField("sigma2", T.DoubleType()),
+    T.StructField("aic", T.DoubleType()),
+    T.StructField("n_obs", T.LongType()),
+    T.StructField("n_samples", T.LongType()),
+    T.StructField("n_weights", T.IntegerType()),
+    T.StructField("final_loss", T.DoubleType()),
+    T.StructField("weights", DOUBLES),
+    T.StructField("last_ts", T.DateType()),
+    T.StructField("arima_forecast", DOUBLES),
+    T.StructField("residual_forecast", DOUBLES),
+    T.StructField("n", T.LongType()),
+    T.StructField("mae", T.DoubleType()),
+    T.StructField("rmse", T.DoubleType()),
+    T.StructField("mae_accuracy", T.DoubleType()),
+    T.StructField("rmse_accuracy", T.DoubleType()),
+]
+
+
+def _metrics(actual: np.ndarray, fitted: np.ndarray) -> dict:
+    err = actual - fitted
+    mae, rmse, mean = float(np.mean(np.abs(err))), float(np.sqrt(np.mean(err * err))), float(np.mean(actual))
+    acc = (lambda e: None if mean == 0 else 100.0 - e / mean * 100.0)
+    return {"n": len(actual), "mae": mae, "rmse": rmse, "mae_accuracy": acc(mae), "rmse_accuracy": acc(rmse)}
+
+
+def fit_hybrid(series: DataFrame, seed: int = 0, epochs: int = 10, batch_size: int = 32, length: int = 50,
+               horizon: int = 7, spec: lstm.NetSpec = lstm.RESIDUAL_NET) -> DataFrame:
+    """Per symbol: choose and fit ARIMA on closes, train the residual network, forecast and score.
+
+    Residuals are actual - fitted with the first ``d`` rows 0; the network
+    learns scaled residuals from the 50 before.  The model row stores the
+    linear model, the network, the ``horizon``-day forecasts of both parts and
+    the in-sample metrics of the combined fit on rows 50 and later.
+    """
+    schema = T.StructType(HYBRID_FIELDS)
+    names = schema.fieldNames()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts", kind="mergesort")
+        symbol, last_ts = pdf["symbol"].iloc[0], pdf["ts"].iloc[-1]
+        x = pdf["close"].to_numpy(float)
+        row = dict.fromkeys(names)
+        row.update(symbol=symbol, last_ts=last_ts, n_obs=len(x), n_samples=max(len(x) - length, 0))
+        if len(x) <= length:
+            row["status"] = "too_short"
+            return pd.DataFrame([row], columns=names)
+        model = arima.select_order(x)
+        if model is None:
+            row["status"] = "arima_failed"
+            return pd.DataFrame([row], columns=names)
+        linear = arima.predict_in_sample(x, model)
+        resid = x - linear
+        resid[: model.d] = 0.0
+        scaled, lo, hi = _scale(resid)
+        xs, idx = lstm.windows(scaled.reshape(-1, 1), length)
+        params, loss = lstm.train(spec, xs, scaled[idx], lstm.stable_seed(seed, symbol), epochs, batch_size)
+        fitted = linear[idx] + _unscale(lstm.predict(spec, params, xs), lo, hi)
+        res_path = _unscale(lstm.roll_forward(spec, params, scaled[-length:], horizon), lo, hi)
+        row.update(
+            status="ok", p=model.p, d=model.d, q=model.q, const=model.const, ar=model.ar.tolist(),
+            ma=model.ma.tolist(), sigma2=model.sigma2, aic=model.aic, n_samples=len(idx),
+            n_weights=spec.n_weights(), final_loss=loss, weights=lstm.flatten(params).tolist(),
+            arima_forecast=arima.forecast(x, model, horizon).tolist(), residual_forecast=res_path.tolist(),
+            **_metrics(x[idx], fitted),
+        )
+        return pd.DataFrame([row], columns=names)
+
+    return series.select("symbol", "ts", "close").groupBy("symbol").applyInPandas(run, schema)
+
+
+def hybrid_forecast_rows(models: DataFrame) -> DataFrame:
+    """Forecast rows of ok hybrid models: (symbol, step, ts, arima_forecast, residual_forecast, forecast)."""
+    ok = models.filter(F.col("status") == "ok")
+    z = ok.select("symbol", "last_ts", F.posexplode(F.arrays_zip("arima_forecast", "residual_forecast")).alias("k", "v"))
+    return z.select(
+        "symbol",
+        (F.col("k") + 1).cast("int").alias("step"),
+        F.date_add("last_ts", (F.col("k") + 1).cast("int")).alias("ts"),
+        F.col("v.arima_forecast").alias("arima_forecast"),
+        F.col("v.residual_forecast").alias("residual_forecast"),
+        (F.col("v.arima_forecast") + F.col("v.residual_forecast")).alias("forecast"),
+    )
+
+
+# --- ARIMA only -------------------------------------------------------------------
+
+ARIMA_FIELDS = [
+    T.StructField("symbol", T.StringType()),
+    T.StructField("p", T.IntegerType()),
+    T.StructField("d", T.IntegerType()),
+    T.StructField("q", T.IntegerType()),
+    T.StructField("with_constant", T.BooleanType()),
+    T.StructField("const", T.DoubleType()),
+    T.StructField("ar", DOUBLES),
+    T.StructField("ma", DOUBLES),
+    T.StructField("sigma2", T.DoubleType()),
+    T.StructField("aic", T.DoubleType()),
+    T.StructField("n_obs", T.LongType()),
+    T.StructField("status", T.StringType()),
+]
+
+
+def fit_arima(series: DataFrame, orders: DataFrame | None = None, min_obs: int = 10) -> DataFrame:
+    """Per symbol: select an order (or use the given ``orders`` table) and fit it on closes."""
+    schema = T.StructType(ARIMA_FIELDS)
+    names = schema.fieldNames()
+
+    def fit_one(symbol, x, order):
+        row = dict.fromkeys(names)
+        row.update(symbol=symbol, n_obs=len(x))
+        if len(x) < min_obs or np.ptp(x) == 0:
+            row["status"] = "too_short" if len(x) < min_obs else "constant"
+            return row
+        model = arima.select_order(x) if order is None else arima.fit_order(x, *order)
+        if model is None:
+            row["status"] = "failed"
+            return row
+        row.update(p=model.p, d=model.d, q=model.q, with_constant=model.d == 0, const=model.const,
+                   ar=model.ar.tolist(), ma=model.ma.tolist(), sigma2=model.sigma2, aic=model.aic, status="ok")
+        return row
+
+    if orders is None:
+        def run(pdf: pd.DataFrame) -> pd.DataFrame:
+            pdf = pdf.sort_values("ts", kind="mergesort")
+            return pd.DataFrame([fit_one(pdf["symbol"].iloc[0], pdf["close"].to_numpy(float), None)], columns=names)
+        return series.select("symbol", "ts", "close").groupBy("symbol").applyInPandas(run, schema)
+
+    def run2(rows: pd.DataFrame, order: pd.DataFrame) -> pd.DataFrame:
+        if len(rows) == 0:
+            return pd.DataFrame(columns=names)
+        rows = rows.sort_values("ts", kind="mergesort")
+        o = None
+        if len(order) and order["status"].iloc[0] == "ok":
+            o = (int(order["p"].iloc[0]), int(order["d"].iloc[0]), int(order["q"].iloc[0]))
+        row = fit_one(rows["symbol"].iloc[0], rows["close"].to_numpy(float), o) if o else dict(
+            dict.fromkeys(names), symbol=rows["symbol"].iloc[0], n_obs=len(rows), status="no_order")
+        return pd.DataFrame([row], columns=names)
+
+    return (
+        series.select("symbol", "ts", "close").groupBy("symbol")
+        .cogroup(orders.select("symbol", "p", "d", "q", "status").groupBy("symbol"))
+        .applyInPandas(run2, schema)
+    )

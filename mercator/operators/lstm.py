@@ -1,0 +1,266 @@
+"""A small stacked-LSTM regressor in NumPy, trained inside one task per symbol.
+
+Architecture: LSTM layers (the last returns only its final state), then
+dense layers, then a linear output of one value.  Standard LSTM cell with
+input, forget, cell and output gates (Hochreiter and Schmidhuber 1997) and
+zero initial state; Glorot-uniform input kernels, orthogonal recurrent
+kernels, zero biases with the forget-gate bias at 1.  Trained by
+back-propagation through time with Adam (Kingma and Ba 2015) on shuffled
+mini-batches.  Random streams come from a user seed and a stable hash of the
+series key, so a rerun (or a retried task) gives the same weights.
+
+The weights of a model travel as one flat ``array<double>`` in layer order,
+which is how model tables store them.
+"""
+
+from __future__ import annotations
+
+import zlib
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+# Working precision of training and inference.
+DTYPE = np.float32
+
+
+def _sigmoid(x):
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+@dataclass(frozen=True)
+class NetSpec:
+    """Input width, LSTM layer sizes, dense (size, activation) layers, loss name."""
+
+    n_features: int
+    lstm: tuple[int, ...]
+    dense: tuple[tuple[int, str], ...]
+    loss: str = "mse"
+
+    def shapes(self) -> list[tuple[int, ...]]:
+        out, n_in = [], self.n_features
+        for u in self.lstm:
+            out += [(n_in, 4 * u), (u, 4 * u), (4 * u,)]
+            n_in = u
+        for size, _ in self.dense:
+            out += [(n_in, size), (size,)]
+            n_in = size
+        out += [(n_in, 1), (1,)]
+        return out
+
+    def n_weights(self) -> int:
+        return int(sum(np.prod(s) for s in self.shapes()))
+
+
+# Next-close network: 50x10 input, LSTM 100 (sequences) -> LSTM 100 -> dense 50 ReLU -> dense 1; MAE loss.
+PRICE_NET = NetSpec(n_features=10, lstm=(100, 100), dense=((50, "relu"),), loss="mae")
+# Residual network: 50x1 input, LSTM 50 (sequences) -> LSTM 50 -> dense 1; MSE loss.
+RESIDUAL_NET = NetSpec(n_features=1, lstm=(50, 50), dense=(), loss="mse")
+
+
+def stable_seed(seed: int, key: str) -> int:
+    """A seed from a user seed and a series key that is the same in every process."""
+    return (zlib.crc32(str(key).encode("utf-8")) ^ (seed * 2654435761)) % (2**32)
+
+
+def init_weights(spec: NetSpec, rng: np.random.Generator) -> list[np.ndarray]:
+    params = []
+    n_in = spec.n_features
+    for u in spec.lstm:
+        limit = np.sqrt(6.0 / (n_in + 4 * u))
+        w = rng.uniform(-limit, limit, (n_in, 4 * u))
+        blocks = []
+        for _ in range(4):
+            q, r = np.linalg.qr(rng.standard_normal((u, u)))
+            blocks.append(q * np.sign(np.diag(r)))
+        b = np.zeros(4 * u)
+        b[u : 2 * u] = 1.0
+        params += [w, np.concatenate(blocks, axis=1), b]
+        n_in = u
+    for size, _ in spec.dense:
+        limit = np.sqrt(6.0 / (n_in + size))
+        params += [rng.uniform(-limit, limit, (n_in, size)), np.zeros(size)]
+        n_in = size
+    limit = np.sqrt(6.0 / (n_in + 1))
+    params += [rng.uniform(-limit, limit, (n_in, 1)), np.zeros(1)]
+    return [p.astype(DTYPE) for p in params]
+
+
+def flatten(params: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([p.ravel() for p in params]).astype(np.float64)
+
+
+def unflatten(spec: NetSpec, flat) -> list[np.ndarray]:
+    flat = np.asarray(flat, dtype=DTYPE)
+    out, pos = [], 0
+    for s in spec.shapes():
+        n = int(np.prod(s))
+        out.append(flat[pos : pos + n].reshape(s))
+        pos += n
+    return out
+
+
+@dataclass
+class _Cache:
+    layers: list = field(default_factory=list)
+    dense: list = field(default_factory=list)
+
+
+def forward(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, keep: bool = False):
+    """x: (batch, steps, features) -> (batch,) predictions (and a cache for training)."""
+    cache = _Cache()
+    seq = x.astype(DTYPE)
+    k = 0
+    for li, u in enumerate(spec.lstm):
+        w, uw, b = params[k : k + 3]
+        k += 3
+        bsz, steps, _ = seq.shape
+        xw = seq @ w + b
+        h = np.zeros((bsz, u), DTYPE)
+        c = np.zeros((bsz, u), DTYPE)
+        hs = np.empty((bsz, steps, u), DTYPE)
+        gates = [] if keep else None
+        for t in range(steps):
+            z = xw[:, t] + h @ uw
+            i = _sigmoid(z[:, :u])
+            f = _sigmoid(z[:, u : 2 * u])
+            g = np.tanh(z[:, 2 * u : 3 * u])
+            o = _sigmoid(z[:, 3 * u :])
+            c_prev = c
+            c = f * c + i * g
+            tc = np.tanh(c)
+            h = o * tc
+            hs[:, t] = h
+            if keep:
+                gates.append((i, f, g, o, c_prev, tc))
+        if keep:
+            cache.layers.append((seq, gates, hs))
+        seq = hs
+    a = seq[:, -1]
+    for size, act in spec.dense:
+        w, b = params[k : k + 2]
+        k += 2
+        pre = a @ w + b
+        out = np.maximum(pre, 0) if act == "relu" else pre
+        if keep:
+            cache.dense.append((a, pre, act))
+        a = out
+    w, b = params[k : k + 2]
+    y = (a @ w + b)[:, 0]
+    if keep:
+        cache.dense.append((a, None, "linear"))
+    return (y, cache) if keep else y
+
+
+def backward(spec: NetSpec, params: list[np.ndarray], cache: _Cache, dy: np.ndarray) -> list[np.ndarray]:
+    """Gradients of the loss for every parameter, given dLoss/dy of shape (batch,)."""
+    grads = [None] * len(params)
+    k = len(params) - 2
+    a, _, _ = cache.dense[-1]
+    d = dy[:, None].astype(DTYPE)
+    grads[k] = a.T @ d
+    grads[k + 1] = d.sum(axis=0)
+    da = d @ params[k].T
+    for j in range(len(spec.dense) - 1, -1, -1):
+        k -= 2
+        a_in, pre, act = cache.dense[j]
+        dpre = da * (pre > 0) if act == "relu" else da
+        grads[k] = a_in.T @ dpre
+        grads[k + 1] = dpre.sum(axis=0)
+        da = dpre @ params[k].T
+    dh_seq = None
+    for li in range(len(spec.lstm) - 1, -1, -1):
+        u = spec.lstm[li]
+        k -= 3
+        w, uw, _ = params[k : k + 3]
+        seq_in, gates, hs = cache.layers[li]
+        bsz, steps, _ = seq_in.shape
+        dz_all = np.empty((bsz, steps, 4 * u), DTYPE)
+        dh_next = np.zeros((bsz, u), DTYPE)
+        dc_next = np.zeros((bsz, u), DTYPE)
+        for t in range(steps - 1, -1, -1):
+            i, f, g, o, c_prev, tc = gates[t]
+            dh = dh_next.copy()
+            if dh_seq is not None:
+                dh += dh_seq[:, t]
+            elif t == steps - 1:
+                dh += da
+            do = dh * tc
+            dc = dc_next + dh * o * (1 - tc * tc)
+            di = dc * g
+            dg = dc * i
+            df = dc * c_prev
+            dc_next = dc * f
+            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
+            dz_all[:, t] = dz
+            dh_next = dz @ uw.T
+        flat_in = seq_in.reshape(bsz * steps, -1)
+        flat_dz = dz_all.reshape(bsz * steps, -1)
+        grads[k] = flat_in.T @ flat_dz
+        h_prev = np.concatenate([np.zeros((bsz, 1, u), DTYPE), hs[:, :-1]], axis=1).reshape(bsz * steps, u)
+        grads[k + 1] = h_prev.T @ flat_dz
+        grads[k + 2] = flat_dz.sum(axis=0)
+        dh_seq = (flat_dz @ w.T).reshape(bsz, steps, -1)
+    return grads
+
+
+def _loss(kind: str, pred: np.ndarray, y: np.ndarray):
+    diff = pred - y
+    if kind == "mae":
+        return float(np.mean(np.abs(diff))), np.sign(diff) / len(y)
+    return float(np.mean(diff * diff)), 2.0 * diff / len(y)
+
+
+def train(spec: NetSpec, x: np.ndarray, y: np.ndarray, seed: int, epochs: int = 10, batch_size: int = 32,
+          lr: float = 0.001, beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-7):
+    """Trains a fresh network; returns (params, final epoch's mean batch loss)."""
+    rng = np.random.default_rng(seed)
+    params = init_weights(spec, rng)
+    m = [np.zeros_like(p) for p in params]
+    v = [np.zeros_like(p) for p in params]
+    step, final = 0, float("nan")
+    for _ in range(epochs):
+        order = rng.permutation(len(y))
+        losses = []
+        for start in range(0, len(y), batch_size):
+            idx = order[start : start + batch_size]
+            pred, cache = forward(spec, params, x[idx], keep=True)
+            loss, dy = _loss(spec.loss, pred, y[idx].astype(DTYPE))
+            grads = backward(spec, params, cache, dy)
+            step += 1
+            for j, gr in enumerate(grads):
+                m[j] = beta1 * m[j] + (1 - beta1) * gr
+                v[j] = beta2 * v[j] + (1 - beta2) * gr * gr
+                mhat = m[j] / (1 - beta1**step)
+                vhat = v[j] / (1 - beta2**step)
+                params[j] = (params[j] - lr * mhat / (np.sqrt(vhat) + eps)).astype(DTYPE)
+            losses.append(loss)
+        final = float(np.mean(losses))
+    return params, final
+
+
+def predict(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, batch_size: int = 256) -> np.ndarray:
+    if len(x) == 0:
+        return np.zeros(0)
+    return np.concatenate([forward(spec, params, x[s : s + batch_size]) for s in range(0, len(x), batch_size)]).astype(np.float64)
+
+
+def windows(values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sliding samples of a (n, f) array: x[j] = rows j..j+length-1, target index j+length."""
+    n = len(values)
+    if n <= length:
+        return np.zeros((0, length, values.shape[1]), DTYPE), np.zeros(0, np.int64)
+    view = np.lib.stride_tricks.sliding_window_view(values, (length, values.shape[1]))[:, 0]
+    return view[: n - length].astype(DTYPE), np.arange(length, n)
+
+
+def roll_forward(spec: NetSpec, params: list[np.ndarray], seed_window: np.ndarray, horizon: int) -> np.ndarray:
+    """Predicts ``horizon`` steps of a one-feature series, feeding each prediction back into the window."""
+    w = seed_window.astype(DTYPE).reshape(1, -1, 1)
+    out = []
+    for _ in range(horizon):
+        nxt = float(forward(spec, params, w)[0])
+        out.append(nxt)
+        w = np.concatenate([w[:, 1:], np.array([[[nxt]]], DTYPE)], axis=1)
+    return np.array(out)

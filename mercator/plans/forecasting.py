@@ -1,0 +1,95 @@
+"""Forecasting jobs: ARIMA selection and fitting, LSTM networks, the hybrid model.
+
+Every job trains per symbol in parallel tasks and writes its model table
+under the shared folder before any scoring reads it, so a retried or
+recomputed scoring task reuses the stored models instead of retraining.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mercator.operators import features
+from mercator.operators import forecasting as fc
+from mercator.plans.market import indicator_rows, indicator_series, load_clean_bars
+from mercator.storage import write_table
+
+MODEL_COLUMNS = ["symbol", "status", "n_samples", "n_weights", "final_loss", "weights"]
+METRIC_COLUMNS = ["symbol", "n", "mae", "rmse", "mae_accuracy", "rmse_accuracy"]
+
+
+def _closes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return indicator_rows(load_clean_bars(spark, base_dir)).select("symbol", "ts", "close")
+
+
+def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = indicator_series(load_clean_bars(spark, base_dir))
+    return features.feature_vectors(rows).join(rows.select("symbol", "ts", "close"), ["symbol", "ts"])
+
+
+def arima_order_select(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol: (p, d, q) by KPSS differencing tests and a stepwise AIC search."""
+    fitted = fc.fit_arima(_closes(spark, base_dir))
+    return fitted.select("symbol", "p", "d", "q", "with_constant", "aic", "n_obs", "status")
+
+
+def arima_fit_selected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The selected order of every symbol fitted on its closes; one stored model row per symbol."""
+    closes = _closes(spark, base_dir)
+    orders = write_table(fc.fit_arima(closes).select("symbol", "p", "d", "q", "status"), spark, "arima_orders")
+    return write_table(fc.fit_arima(closes, orders), spark, "arima_models")
+
+
+def price_models(spark: SparkSession, base_dir: str, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Trains and stores the next-close networks and their input scaler; returns (vectors, models)."""
+    rows = indicator_series(load_clean_bars(spark, base_dir))
+    write_table(features.minmax_fit(rows), spark, "price_scaler")
+    vectors = _vectors(spark, base_dir)
+    models = write_table(fc.fit_price_models(vectors, seed), spark, "price_models")
+    return vectors, models
+
+
+def lstm_fit_price(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """One next-close network per symbol (weights as a model row)."""
+    return price_models(spark, base_dir, seed)[1].select(*MODEL_COLUMNS)
+
+
+def lstm_predict(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """Every training sequence scored by its symbol's stored network, in price units."""
+    vectors, models = price_models(spark, base_dir, seed)
+    return fc.score_price(vectors, models)
+
+
+def predict_next_close(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """Next daily close of every symbol with at least 51 indicator rows."""
+    _, models = price_models(spark, base_dir, seed)
+    return fc.predict_from_seed(models).select("symbol", "last_ts", F.col("predicted").alias("predicted_close"))
+
+
+def residual_models(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    return write_table(fc.fit_residual_models(_closes(spark, base_dir), seed), spark, "residual_models")
+
+
+def lstm_fit_residual(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """One residual network per symbol on scaled first-difference AR(1) residuals."""
+    return residual_models(spark, base_dir, seed).select(*MODEL_COLUMNS)
+
+
+def lstm_forecast(spark: SparkSession, base_dir: str, seed: int = 0, horizon: int = 7) -> DataFrame:
+    """Each stored residual network rolled forward ``horizon`` days."""
+    return fc.roll_residuals(residual_models(spark, base_dir, seed), horizon)
+
+
+def hybrid_models(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    return write_table(fc.fit_hybrid(_closes(spark, base_dir), seed), spark, "hybrid_models")
+
+
+def hybrid_forecast(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """Seven-day ARIMA forecast plus the residual network's forecast, per symbol."""
+    return fc.hybrid_forecast_rows(hybrid_models(spark, base_dir, seed))
+
+
+def hybrid_insample_metrics(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """In-sample error of the hybrid fit on rows 50 and later, per symbol."""
+    return hybrid_models(spark, base_dir, seed).filter(F.col("status") == "ok").select(*METRIC_COLUMNS)
