@@ -95,7 +95,8 @@ def rsi_values(x: np.ndarray, n: int) -> np.ndarray:
     down = decay_sum(np.maximum(-d, 0.0), r)
     total = up + down
     with np.errstate(divide="ignore", invalid="ignore"):
-        rsi = np.where(total > 0, 100.0 * up / total, np.nan)
+        # With no down moves the ratio is exactly 1; rounding must not push RSI outside [0, 100].
+        rsi = np.where(total > 0, np.where(down == 0, 100.0, np.clip(100.0 * up / total, 0.0, 100.0)), np.nan)
     out[n:] = rsi[n:]
     return out
 
