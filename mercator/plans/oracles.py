@@ -194,3 +194,98 @@ SELECT symbol, 'actual' AS series, ts, actual AS value FROM recent
 UNION ALL SELECT symbol, 'fitted', ts, predicted FROM recent
 UNION ALL SELECT symbol, 'forecast', ts, forecast FROM forecasts""",
 }
+
+
+# Topic messages once each, with the payload as text only when it is valid UTF-8 JSON.
+_MESSAGES = """
+m AS (SELECT topic, partition, "offset", any_value(value) AS value FROM {table} GROUP BY ALL),
+t0 AS (SELECT *, try(decode(value)) AS raw FROM m),
+t AS (SELECT *, CASE WHEN coalesce(json_valid(raw), false) AND json_type(raw) = 'OBJECT' THEN raw END AS txt FROM t0)"""
+
+_REQUESTS = _MESSAGES.format(table="location_messages") + """,
+c AS (SELECT *,
+  coalesce(json_type(txt, '$.coordinates') = 'ARRAY' AND json_array_length(txt, '$.coordinates') = 2
+     AND json_type(txt, '$.coordinates[0]') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+     AND json_type(txt, '$.coordinates[1]') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'), false) AS shape_ok
+  FROM t),
+v AS (SELECT *,
+  CASE WHEN shape_ok THEN CAST(json_extract(txt, '$.coordinates[0]') AS DOUBLE) END AS la,
+  CASE WHEN shape_ok THEN CAST(json_extract(txt, '$.coordinates[1]') AS DOUBLE) END AS lo FROM c),
+requests AS (
+  SELECT topic, partition, "offset",
+    CASE WHEN coalesce(la BETWEEN -90 AND 90 AND lo BETWEEN -180 AND 180, false) THEN la END AS lat,
+    CASE WHEN coalesce(la BETWEEN -90 AND 90 AND lo BETWEEN -180 AND 180, false) THEN lo END AS lon,
+    CASE WHEN json_type(txt, '$.taste') = 'VARCHAR' THEN json_extract_string(txt, '$.taste') END AS taste,
+    CASE WHEN coalesce(la BETWEEN -90 AND 90 AND lo BETWEEN -180 AND 180, false) THEN 'ok'
+         ELSE 'no_coordinates' END AS status
+  FROM v)"""
+
+_SEARCHES = """
+t AS (SELECT search_id, status_code,
+        CASE WHEN coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'
+              AND json_type(body, '$.features') = 'ARRAY' THEN body END AS txt
+      FROM place_searches),
+f AS (SELECT search_id, txt, unnest(range(CAST(json_array_length(txt, '$.features') AS BIGINT))) AS k
+      FROM t WHERE txt IS NOT NULL),
+g AS (SELECT search_id, k,
+        json_extract(txt, '$.features[' || k || '].properties.feature_name') AS fn,
+        json_extract(txt, '$.features[' || k || '].properties.poi_category') AS pc
+      FROM f),
+places AS (
+  SELECT search_id, CAST(k AS INTEGER) AS rank,
+    CASE WHEN json_type(fn) = 'VARCHAR' THEN json_extract_string(fn, '$') ELSE 'Unknown' END AS name,
+    CASE json_type(pc)
+      WHEN 'ARRAY' THEN CAST(json_extract_string(pc, '$[*]') AS VARCHAR[])
+      WHEN 'VARCHAR' THEN [json_extract_string(pc, '$')]
+      ELSE ['Unknown'] END AS category
+  FROM g)"""
+
+_CHANGES = _MESSAGES.format(table="change_messages") + """,
+e AS (SELECT *, CASE WHEN json_type(txt, '$.payload') = 'OBJECT' THEN json_extract(txt, '$.payload') ELSE txt END AS env
+      FROM t WHERE value IS NOT NULL),
+f AS (SELECT *,
+  CASE WHEN json_type(env, '$.op') = 'VARCHAR' THEN json_extract_string(env, '$.op') END AS op,
+  CASE WHEN json_type(env, '$.source.lsn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+       THEN CAST(json_extract(env, '$.source.lsn') AS BIGINT) END AS lsn,
+  json_extract_string(env, '$.source.schema') || '.' || json_extract_string(env, '$.source.table') AS tbl
+  FROM e),
+changes AS (
+  SELECT topic, partition, "offset", op, lsn, CAST(json_extract(env, '$.ts_ms') AS BIGINT) AS ts_ms,
+    CAST(CASE WHEN op = 'd' THEN json_extract(env, '$.before.id') ELSE json_extract(env, '$.after.id') END AS BIGINT) AS id,
+    CASE WHEN op <> 'd' THEN json_extract_string(env, '$.after.email') END AS email,
+    CASE WHEN op <> 'd' THEN json_extract_string(env, '$.after.display_name') END AS display_name,
+    CASE WHEN op <> 'd' THEN json_extract_string(env, '$.after.tier') END AS tier,
+    CASE WHEN op <> 'd' THEN CAST(json_extract(env, '$.after.balance_cents') AS BIGINT) END AS balance_cents,
+    CASE WHEN op <> 'd' THEN CAST(json_extract(env, '$.after.updated_at') AS BIGINT) END AS updated_at
+  FROM f WHERE txt IS NOT NULL AND op IN ('c', 'r', 'u', 'd') AND lsn IS NOT NULL AND tbl = 'public.members'),
+winners AS (
+  SELECT * FROM changes WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC, partition DESC, "offset" DESC) = 1)"""
+
+ORACLES.update({
+    "parse_location_requests": f"WITH {_REQUESTS}\nSELECT * FROM requests",
+    "place_search_outcomes": f"""WITH {_SEARCHES}
+SELECT search_id, status_code,
+  CAST(coalesce(json_array_length(txt, '$.features'), 0) AS INTEGER) AS n_places,
+  CASE WHEN coalesce(json_array_length(txt, '$.features'), 0) > 0 THEN 'ok' ELSE 'no_places' END AS status
+FROM t""",
+    "extract_places": f"WITH {_SEARCHES}\nSELECT * FROM places",
+    "first_places": f"WITH {_SEARCHES}\nSELECT * FROM places WHERE rank < 5",
+    "read_changes": f"WITH {_CHANGES}\nSELECT * FROM changes",
+    "change_state": f"""WITH {_CHANGES}
+SELECT id, email, display_name, tier, balance_cents, updated_at, op, lsn, op = 'd' AS deleted FROM winners""",
+    "apply_changes": f"""WITH {_CHANGES}
+SELECT id, email, display_name, tier, balance_cents, updated_at, lsn FROM winners WHERE op <> 'd'""",
+    "apply_changes_stream": f"""WITH {_CHANGES}
+SELECT id, email, display_name, tier, balance_cents, updated_at, lsn FROM winners WHERE op <> 'd'""",
+    "change_parse_quarantine": f"""WITH {_MESSAGES.format(table="change_messages")},
+e AS (SELECT *, CASE WHEN json_type(txt, '$.payload') = 'OBJECT' THEN json_extract(txt, '$.payload') ELSE txt END AS env
+      FROM t WHERE value IS NOT NULL),
+f AS (SELECT *,
+  CASE WHEN json_type(env, '$.op') = 'VARCHAR' THEN json_extract_string(env, '$.op') END AS op,
+  json_type(env, '$.source.lsn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') AS has_lsn
+  FROM e)
+SELECT topic, partition, "offset",
+  CASE WHEN txt IS NULL THEN 'bad_json' ELSE 'no_position' END AS reason
+FROM f WHERE txt IS NULL OR op IS NULL OR NOT coalesce(has_lsn, false)""",
+})
