@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import assert_same, duck
@@ -10,7 +12,7 @@ from mercator.plans.oracles import ORACLES
 
 CASES = {
     "clean_bars": (market.clean_bars, ["symbol", "ts"]),
-    "bar_quarantine": (market.bar_quarantine, ["symbol", "date", "fetched_at", "close", "reason"]),
+    "bar_quarantine": (market.bar_quarantine, ["symbol", "date", "open", "high", "low", "close", "volume", "fetched_at", "reason"]),
     "bars_in_period": (market.bars_in_period, ["symbol", "ts"]),
     "series_row_numbers": (market.series_row_numbers, ["symbol", "ts"]),
     "latest_bar": (market.latest_bar, ["symbol"]),
@@ -32,7 +34,11 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_reference_sql(spark, data_root, folder, name):
+    base = os.path.join(data_root, folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
     job, key = CASES[name]
-    assert_same(job(spark, sf001), duck(ORACLES[name], sf001), key, tol=1e-8)
+    assert_same(job(spark, base), duck(ORACLES[name], base), key, tol=1e-8)
