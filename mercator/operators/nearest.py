@@ -19,7 +19,9 @@ under the shared folder, which cuts the lineage between rounds.
 from __future__ import annotations
 
 import itertools
+import logging
 import math
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 from mercator.functions.geo import EARTH_RADIUS_M, floor_mm, haversine_m, unit_vector
 from mercator.storage import new_table_path
 
+log = logging.getLogger(__name__)
+
 # Offsets of the 27 cubes around (and including) a point's own cube.
 NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
 
@@ -53,7 +57,8 @@ def _cell(prefix: str, s: float) -> list:
 
 def nearest_k(spark: SparkSession, points: DataFrame, places: DataFrame, k: int = 10,
               start_chord: float = 2.0 ** -12, growth: float = 4.0,
-              place_cols: tuple[str, ...] = ("name", "categories")) -> DataFrame:
+              place_cols: tuple[str, ...] = ("name", "categories"),
+              broadcast_rows: int = 2_000_000) -> DataFrame:
     """For each distinct (lat, lon) in ``points``: its ``k`` nearest ``places``.
 
     Returns (lat, lon, rank, place_id, *place_cols, distance_m), rank 1 the
@@ -61,6 +66,10 @@ def nearest_k(spark: SparkSession, points: DataFrame, places: DataFrame, k: int
     to millimetres, ties broken by the smaller place_id.  Fewer rows when fewer
     places exist.  ``start_chord`` is the first cube side in chord units
     (2^-12 is about 1.6 km) and ``growth`` the factor between rounds.
+
+    Each round counts its pending points; when 27 probes per point stay under
+    ``broadcast_rows`` the probe side is broadcast, so the place side is read
+    in place instead of being shuffled onto the few cube ids of coarse rounds.
     """
     run = new_table_path(spark, "nearest_places")
     pts = _with_xyz(points.select("lat", "lon").distinct(), "p")
@@ -70,45 +79,59 @@ def nearest_k(spark: SparkSession, points: DataFrame, places: DataFrame, k: int
     pending = spark.read.parquet(f"{run}/pending_0")
     offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in NEIGHBOURS])
     s, level, outputs = start_chord, 0, []
-    while True:
+    n_pending = pending.count()
+    while n_pending > 0:
+        started = time.time()
         last = s >= 2.0
-        probe = pending.select("*", *_cell("p", s)).withColumn("off", F.explode(offsets)).select(
-            "lat", "lon", "px", "py", "pz",
+        # Radius of the ball around the point that lies inside its 27-cube block.
+        cells = pending.select("*", *_cell("p", s))
+        radius = F.least(*[
+            F.least(F.col(f"p{a}") - (F.col(f"c{a}") - 1) * F.lit(s), (F.col(f"c{a}") + 2) * F.lit(s) - F.col(f"p{a}"))
+            for a in "xyz"
+        ])
+        probe = cells.withColumn("radius", radius).withColumn("off", F.explode(offsets)).select(
+            "lat", "lon", "px", "py", "pz", "radius",
             (F.col("cx") + F.col("off")[0]).alias("cx"),
             (F.col("cy") + F.col("off")[1]).alias("cy"),
             (F.col("cz") + F.col("off")[2]).alias("cz"),
         )
+        if n_pending * len(NEIGHBOURS) <= broadcast_rows:
+            probe = F.broadcast(probe)
         cand = probe.join(plc.select("*", *_cell("q", s)), ["cx", "cy", "cz"])
         chord = F.sqrt(F.pow(F.col("px") - F.col("qx"), 2) + F.pow(F.col("py") - F.col("qy"), 2)
                        + F.pow(F.col("pz") - F.col("qz"), 2))
         cand = cand.select(
             "lat", "lon", "place_id", *place_cols,
-            (chord <= F.lit(s - MARGIN)).cast("int").alias("close"),
+            (chord <= F.col("radius") - F.lit(MARGIN)).alias("close"),
             floor_mm(haversine_m(F.col("lat"), F.col("lon"), F.col("q_lat"), F.col("q_lon"))).alias("distance_m"),
         )
         per_point = Window.partitionBy("lat", "lon")
-        judged = (
-            cand.withColumn("n_close", F.sum("close").over(per_point))
-            .withColumn("rank", F.row_number().over(per_point.orderBy("distance_m", "place_id")))
+        top = (
+            cand.withColumn("rank", F.row_number().over(per_point.orderBy("distance_m", "place_id")))
             .filter(F.col("rank") <= k)
         )
-        settled = F.lit(True) if last else (F.col("n_close") >= k)
+        # Distance grows with the chord, so the point is settled exactly when all of its
+        # k nearest candidates lie inside the guaranteed ball (counted on the top-k rows only).
+        settled = F.lit(True) if last else (F.sum(F.col("close").cast("int")).over(per_point) == k)
         level_path = f"{run}/level_{level}"
-        judged.filter(settled).select(
-            "lat", "lon", F.col("rank").cast("int").alias("rank"), "place_id", *place_cols, "distance_m"
+        top.withColumn("settled", settled).select(
+            "lat", "lon", F.col("rank").cast("int").alias("rank"), "place_id", *place_cols, "distance_m", "settled"
         ).write.parquet(level_path)
         outputs.append(level_path)
         if last:
             break
-        done = spark.read.parquet(level_path).select("lat", "lon")
+        done = spark.read.parquet(level_path).filter("settled").select("lat", "lon")
         level += 1
-        pending = pending.join(done, ["lat", "lon"], "left_anti")
-        pending.write.parquet(f"{run}/pending_{level}")
+        pending.join(done, ["lat", "lon"], "left_anti").write.parquet(f"{run}/pending_{level}")
         pending = spark.read.parquet(f"{run}/pending_{level}")
-        if pending.isEmpty():
-            break
+        n_pending = pending.count()
+        log.info("nearest round %d (cube %.3g): %.1fs, %d points left", level - 1, s, time.time() - started, n_pending)
         s *= growth
-    return spark.read.parquet(*outputs)
+    if outputs:
+        return spark.read.parquet(*outputs).filter("settled").drop("settled")
+    return spark.createDataFrame(
+        [], "lat double, lon double, rank int, place_id long" + "".join(
+            f", {c} {places.schema[c].dataType.simpleString()}" for c in place_cols) + ", distance_m double")
 
 
 def chord_of_metres(metres: float) -> float:
