@@ -289,3 +289,56 @@ SELECT topic, partition, "offset",
   CASE WHEN txt IS NULL THEN 'bad_json' ELSE 'no_position' END AS reason
 FROM f WHERE txt IS NULL OR op IS NULL OR NOT coalesce(has_lsn, false)""",
 })
+
+
+# Quote payloads.  DuckDB's JSON reader rejects the bare NaN token that quote
+# payloads may carry, so validity is judged with NaN read as null and the
+# number fields that held NaN are restored as NaN.
+_QUOTE_NUMBERS = ["Open", "High", "Low", "Close", "Volume", "Dividends", "Stock Splits"]
+
+
+def _quote_rows(number_type: str) -> str:
+    fields = []
+    for name in _QUOTE_NUMBERS:
+        path = f"'$.\"{name}\"'"
+        alias = name.replace(" ", "_")
+        fields.append(
+            f"CASE WHEN json_type(txt, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+            f"THEN CAST(json_extract(txt, {path}) AS {number_type}) "
+            f"WHEN txt IS NOT NULL AND regexp_matches(raw, '\"{name}\"\\s*:\\s*NaN') "
+            f"THEN CAST('NaN' AS {number_type}) END AS {alias}"
+        )
+    return f"""
+m AS (SELECT topic, partition, "offset", any_value(value) AS value, any_value("timestamp") AS ts
+      FROM quote_messages GROUP BY ALL),
+t0 AS (SELECT *, try(decode(value)) AS raw FROM m),
+t1 AS (SELECT *, regexp_replace(raw, ':\\s*NaN(\\s*[,}}])', ': null\\1', 'g') AS norm FROM t0),
+t AS (SELECT *, CASE WHEN coalesce(json_valid(norm), false) AND json_type(norm) = 'OBJECT' THEN norm END AS txt FROM t1),
+quotes AS (
+  SELECT topic, partition, "offset", ts, value, txt,
+    {", ".join(fields)},
+    CASE WHEN json_type(txt, '$.symbol') = 'VARCHAR' THEN json_extract_string(txt, '$.symbol') END AS Symbol
+  FROM t)"""
+
+
+_QUOTE_COLUMNS = "Open, High, Low, Close, Volume, Dividends, Stock_Splits"
+_QUOTE_CHANGED = " OR ".join(
+    f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in ["Open", "High", "Low", "Close", "Volume", "Dividends", "Stock_Splits"])
+
+ORACLES.update({
+    "quote_stream": f"WITH {_quote_rows('FLOAT')}\nSELECT topic, partition, \"offset\", {_QUOTE_COLUMNS}, Symbol FROM quotes",
+    "quote_stream_restart": f"WITH {_quote_rows('FLOAT')}\nSELECT topic, partition, \"offset\", {_QUOTE_COLUMNS}, Symbol FROM quotes",
+    "quote_stream_double": f"WITH {_quote_rows('DOUBLE')}\nSELECT topic, partition, \"offset\", {_QUOTE_COLUMNS}, Symbol FROM quotes",
+    "quote_parse_quarantine": f"""WITH {_quote_rows('FLOAT')}
+SELECT topic, partition, "offset",
+  CASE WHEN value IS NULL THEN 'null_value' WHEN txt IS NULL THEN 'bad_json' ELSE 'no_symbol' END AS reason
+FROM quotes WHERE Symbol IS NULL""",
+    "latest_quote_per_symbol": f"""WITH {_quote_rows('FLOAT')}
+SELECT Symbol, {_QUOTE_COLUMNS}, ts AS "timestamp", partition, "offset" FROM quotes WHERE Symbol IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Symbol ORDER BY ts DESC, partition DESC, "offset" DESC) = 1""",
+    "quote_changes": f"""WITH {_quote_rows('FLOAT')},
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR {_QUOTE_CHANGED} AS keep FROM quotes WHERE Symbol IS NOT NULL
+  WINDOW w AS (PARTITION BY Symbol ORDER BY ts, partition, "offset"))
+SELECT Symbol, ts AS "timestamp", partition, "offset", {_QUOTE_COLUMNS} FROM marked WHERE keep""",
+})
