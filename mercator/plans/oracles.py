@@ -11,14 +11,15 @@ compare them with a tolerance for floating-point summation order.
 from __future__ import annotations
 
 # Clean daily bars: typed, NaN as null, latest fetch per (symbol, day), ambiguous days dropped.
+# NaN is tested as "neither finite nor infinite": isnan() can be folded away from Parquet statistics.
 CLEAN_BARS_CTE = """
 typed AS (
   SELECT symbol, date,
-    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-    CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+    CASE WHEN NOT isfinite(open) AND NOT isinf(open) THEN NULL ELSE open END AS open,
+    CASE WHEN NOT isfinite(high) AND NOT isinf(high) THEN NULL ELSE high END AS high,
+    CASE WHEN NOT isfinite(low) AND NOT isinf(low) THEN NULL ELSE low END AS low,
+    CASE WHEN NOT isfinite(close) AND NOT isinf(close) THEN NULL ELSE close END AS close,
+    CASE WHEN NOT isfinite(volume) AND NOT isinf(volume) THEN NULL ELSE volume END AS volume,
     fetched_at,
     CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
          THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS ts
