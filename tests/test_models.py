@@ -1,0 +1,91 @@
+"""NumPy models used inside per-symbol tasks: LSTM and ARIMA."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from mercator.operators import arima, lstm
+
+
+@pytest.fixture
+def float64():
+    old = lstm.DTYPE
+    lstm.DTYPE = np.float64
+    yield
+    lstm.DTYPE = old
+
+
+def test_gradients_match_finite_differences(float64):
+    spec = lstm.NetSpec(n_features=3, lstm=(4, 5), dense=((3, "relu"),), loss="mse")
+    rng = np.random.default_rng(0)
+    params = lstm.init_weights(spec, rng)
+    x, y = rng.standard_normal((6, 7, 3)), rng.standard_normal(6)
+    pred, cache = lstm.forward(spec, params, x, keep=True)
+    _, dy = lstm._loss("mse", pred, y)
+    grads = lstm.backward(spec, params, cache, dy)
+    for j, p in enumerate(params):
+        for _ in range(3):
+            idx = tuple(rng.integers(0, s) for s in p.shape)
+            old = p[idx]
+            p[idx] = old + 1e-6
+            up = lstm._loss("mse", lstm.forward(spec, params, x), y)[0]
+            p[idx] = old - 1e-6
+            down = lstm._loss("mse", lstm.forward(spec, params, x), y)[0]
+            p[idx] = old
+            assert (up - down) / 2e-6 == pytest.approx(grads[j][idx], rel=1e-4, abs=1e-8)
+
+
+def test_sizes_match_the_published_networks():
+    assert lstm.PRICE_NET.n_weights() == 129901
+    assert lstm.RESIDUAL_NET.n_weights() == 30651
+
+
+def test_loss_falls_on_a_sine_and_seed_repeats():
+    t = np.arange(400)
+    wave = (np.sin(t / 8.0) + 1) / 2
+    x, idx = lstm.windows(wave.reshape(-1, 1), 20)
+    spec = lstm.NetSpec(n_features=1, lstm=(8,), dense=(), loss="mse")
+    p1, first = lstm.train(spec, x, wave[idx], seed=5, epochs=1)
+    p2, last = lstm.train(spec, x, wave[idx], seed=5, epochs=8)
+    p3, again = lstm.train(spec, x, wave[idx], seed=5, epochs=8)
+    assert last < first
+    assert again == last and all(np.array_equal(a, b) for a, b in zip(p2, p3))
+    path = lstm.roll_forward(spec, p2, wave[-20:], 7)
+    assert path.shape == (7,) and np.all(np.isfinite(path))
+
+
+def test_windows_count():
+    x, idx = lstm.windows(np.zeros((84, 2)), 50)
+    assert x.shape == (34, 50, 2) and list(idx[:2]) == [50, 51]
+    assert lstm.windows(np.zeros((50, 2)), 50)[0].shape[0] == 0
+
+
+def test_arima_recovers_coefficients():
+    rng = np.random.default_rng(3)
+    n = 3000
+    w = np.zeros(n)
+    for t in range(1, n):
+        w[t] = 0.6 * w[t - 1] + rng.standard_normal()
+    x = 100 + np.cumsum(w)
+    fit = arima.fit_order(x, 1, 1, 0)
+    assert fit.ar[0] == pytest.approx(0.6, abs=0.05) and fit.sigma2 == pytest.approx(1.0, rel=0.1)
+    chosen = arima.select_order(x)
+    assert chosen.d == 1 and chosen.p >= 1
+    e = rng.standard_normal(n)
+    y = np.zeros(n)
+    for t in range(1, n):
+        y[t] = 0.5 * y[t - 1] + e[t] + 0.4 * e[t - 1]
+    m = arima.fit_order(y + 5, 1, 0, 1)
+    assert m.ar[0] == pytest.approx(0.5, abs=0.07) and m.ma[0] == pytest.approx(0.4, abs=0.07)
+    assert m.const == pytest.approx(2.5, abs=0.3)
+    fc = arima.forecast(x, fit, 7)
+    phi, d = fit.ar[0], x[-1] - x[-2]
+    assert fc[0] == pytest.approx(x[-1] + phi * d) and fc[1] == pytest.approx(fc[0] + phi * phi * d)
+    pred = arima.predict_in_sample(x, fit)
+    assert pred[0] == x[0] and pred[2] == pytest.approx(x[1] + phi * (x[1] - x[0]))
+
+
+def test_short_and_constant_series():
+    assert arima.n_diffs(np.full(100, 3.0)) == 0
+    assert arima.fit_arma(np.arange(3.0), 2, 2, True) is None
