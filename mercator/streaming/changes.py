@@ -1,10 +1,11 @@
 """Keeping a table current from its change feed as a stream.
 
-Every micro-batch reduces its changes to one winner per key, merges them into
-the stored change state of the previous batch (delete markers included) and
-writes two snapshots under the batch id: the new state and the published
-table.  Snapshots are written with overwrite per batch id, so a retried batch
-replaces its own output and replays or restarts never apply a change twice.
+Every micro-batch reduces its changes to one winner per key and merges them
+into the stored change state (delete markers included), rewriting only the
+key buckets the batch touches and publishing a new manifest under the batch
+id.  Outputs are written with overwrite per batch id, so a retried batch
+replaces its own output, and a replayed older change loses to the stored
+marker or row with the greater log position.
 """
 
 from __future__ import annotations
@@ -15,30 +16,35 @@ from mercator.operators.changes import change_state, current_table, merge_state
 from mercator.sources.changes import read_changes
 from mercator.sources.topics import read_topic_stream
 from mercator.streaming.runner import for_each_batch
+from mercator.streaming.snapshots import BucketedSnapshots
 
 
 def apply_changes_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                          tables: list[str] | None = None, max_files_per_trigger: int | None = None,
-                         bootstrap: str | None = None, topic: str | None = None) -> DataFrame:
-    """Consumes the change feed up to its current end; returns the newest published table."""
+                         bootstrap: str | None = None, topic: str | None = None, buckets: int = 64) -> DataFrame:
+    """Consumes the change feed up to its current end; returns the newest published table.
+
+    The change state (one row per key, delete markers included) is a bucketed
+    snapshot store: a batch merges its winners into the buckets its keys fall
+    in and publishes a new manifest, so the work per batch follows the batch,
+    not the size of the table.
+    """
     msgs = read_topic_stream(spark, path=source, topic=topic, bootstrap=bootstrap,
                              max_files_per_trigger=max_files_per_trigger)
+    store = BucketedSnapshots(spark, f"{out_dir}/state", "id", buckets)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        newer = change_state(read_changes(batch, tables))
-        state_path = f"{out_dir}/state/batch_id={batch_id}"
-        if batch_id > 0:
-            previous = spark.read.parquet(f"{out_dir}/state/batch_id={batch_id - 1}")
-            newer = merge_state(previous, newer)
-        newer.write.mode("overwrite").parquet(state_path)
-        stored = spark.read.parquet(state_path)
-        current_table(stored).write.mode("overwrite").parquet(f"{out_dir}/table/batch_id={batch_id}")
+        incoming = f"{out_dir}/incoming/batch_id={batch_id}"
+        change_state(read_changes(batch, tables)).write.mode("overwrite").parquet(incoming)
+        newer = spark.read.parquet(incoming)
+        touched = store.touched(newer)
+        old = store.read(batch_id - 1, touched, newer.schema)
+        merged = newer if old is None else merge_state(old, newer)
+        store.commit(batch_id, merged.select(*newer.columns), touched)
 
     for_each_batch(msgs, apply, checkpoint)
-    return latest_snapshot(spark, out_dir)
-
-
-def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The published table of the newest committed batch."""
-    tables = spark.read.parquet(f"{out_dir}/table")
-    newest = tables.agg({"batch_id": "max"}).collect()[0][0]
-    return tables.filter(tables.batch_id == newest).drop("batch_id")
+    state = store.read(store.latest_batch())
+    if state is None:
+        return spark.createDataFrame([], "id bigint, email string, display_name string, tier string, "
+                                         "balance_cents bigint, updated_at bigint, lsn bigint")
+    return current_table(state)

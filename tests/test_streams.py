@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -47,3 +48,34 @@ def test_latest_location_equals_batch(spark, sf001):
     located = locate(newest, spark.read.parquet(f"{sf001}/ip_blocks.parquet"), key="device_id", keep=("lat", "lon"))
     want = located.select("device_id", "ping_id", "pinged_at", "lat", "lon", "taste")
     _same(places.latest_location_per_device(spark, sf001), want)
+
+
+def _land_in_parts(spark, table: str, sf_dir: str, parts: int = 4) -> str:
+    """Lands a table as several files in shuffled row order, so a stream sees several batches."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.read.parquet(f"{sf_dir}/{table}.parquet")
+    rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts))).repartition(parts, "_part").drop(
+        "_part").write.parquet(f"{folder}/landed")
+    return f"{folder}/landed"
+
+
+def test_change_stream_over_many_batches(spark, sf001):
+    from mercator.plans import changes
+    from mercator.streaming.changes import apply_changes_stream
+
+    landed = _land_in_parts(spark, "change_messages", sf001)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = apply_changes_stream(spark, f"{landed}/*.parquet", f"{run}/out", f"{run}/ck", ["public.members"],
+                               max_files_per_trigger=1, buckets=4)
+    _same(got, changes.apply_changes(spark, sf001))
+
+
+def test_indicator_stream_over_many_batches(spark, sf001):
+    from mercator.plans.market import INDICATOR_COLUMNS, indicator_rows
+    from mercator.streaming.indicators import indicator_stream
+
+    landed = _land_in_parts(spark, "bar_history", sf001)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = indicator_stream(spark, f"{landed}/*.parquet", f"{run}/out", f"{run}/ck", indicator_rows,
+                           INDICATOR_COLUMNS, max_files_per_trigger=1, buckets=4)
+    _same(got, market.indicator_table(spark, sf001))
