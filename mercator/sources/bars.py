@@ -42,6 +42,11 @@ def parse_bar_date(c: Column) -> Column:
     return F.when(c.rlike(DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def tag_symbol(df: DataFrame, symbol: str) -> DataFrame:
+    """Adds the symbol a provider response belongs to."""
+    return df.withColumn("symbol", F.lit(symbol))
+
+
 def rename_numbered_bars(df: DataFrame) -> DataFrame:
     """Provider columns ``1. open`` .. ``5. volume`` under the standard names."""
     mapping = {f"{i}. {name}": name for i, name in enumerate(BAR_VALUES, start=1)}

@@ -13,17 +13,11 @@ from pyspark.sql import functions as F
 
 from mercator.operators.iplookup import locate
 from mercator.sources.topics import stream_path
-from mercator.streaming.runner import run_available
+from mercator.streaming.runner import run_available, start_every
 
 
-def latest_location_stream(spark: SparkSession, pings_source: str, blocks: DataFrame, out_dir: str,
-                           checkpoint: str, every: str = "360 seconds",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consumes the ping stream up to its current end; returns one located row per device.
-
-    ``every`` is the trigger interval of a long-running deployment; a run to
-    the current end of the input uses ``availableNow``.
-    """
+def _location_writer(spark: SparkSession, pings_source: str, blocks: DataFrame, out_dir: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None):
     schema = spark.read.parquet(pings_source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -36,13 +30,24 @@ def latest_location_stream(spark: SparkSession, pings_source: str, blocks: DataF
         located = locate(winners, blocks, key="device_id", keep=("lat", "lon"))
         located.drop("ip", "ip_value").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
-    run_available(writer)
-    updates = spark.read.parquet(out_dir)
+    return state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+
+
+def latest_location_stream(spark: SparkSession, pings_source: str, blocks: DataFrame, out_dir: str,
+                           checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consumes the ping stream up to its current end; returns one located row per device."""
+    run_available(_location_writer(spark, pings_source, blocks, out_dir, checkpoint, max_files_per_trigger))
+    return current_locations(spark.read.parquet(out_dir))
+
+
+def start_latest_location_publisher(spark: SparkSession, pings_source: str, blocks: DataFrame, out_dir: str,
+                                    checkpoint: str, every: str = "360 seconds"):
+    """Long-running publisher: every ``every``, the devices with new pings are located and written."""
+    return start_every(_location_writer(spark, pings_source, blocks, out_dir, checkpoint), every)
+
+
+def current_locations(updates: DataFrame) -> DataFrame:
+    """The newest published row of every device from the update log."""
     newest = updates.groupBy("device_id").agg(
         F.max(F.struct("pinged_at", "ping_id", "lat", "lon", "taste")).alias("u"))
     return newest.select("device_id", "u.ping_id", "u.pinged_at", "u.lat", "u.lon", "u.taste")

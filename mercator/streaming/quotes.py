@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from mercator.functions.messages import QUOTE_COLUMNS
 from mercator.operators.quotes import MESSAGE_ID, flatten_quotes
 from mercator.sources.topics import read_topic_stream
-from mercator.streaming.runner import append_to_files, for_each_batch
+from mercator.streaming.runner import append_to_files, for_each_batch, start_every
 
 
 def quote_rows(messages: DataFrame, number_type: T.DataType = T.FloatType(), dedupe_delay: str = "1 day") -> DataFrame:
@@ -44,16 +44,33 @@ def quote_stream(spark: SparkSession, source: str, out_path: str, checkpoint: st
     return spark.read.parquet(out_path)
 
 
+def latest_quote_state(messages: DataFrame) -> DataFrame:
+    """Streaming state: one row per symbol with its newest (timestamp, partition, offset) quote."""
+    quotes = flatten_quotes(messages, keep=["timestamp", "partition", "offset"]).filter(F.col("Symbol").isNotNull())
+    return quotes.groupBy("Symbol").agg(F.max(F.struct("timestamp", "partition", "offset", *QUOTE_COLUMNS)).alias("m"))
+
+
+def start_latest_quote_publisher(spark: SparkSession, updates_path: str, checkpoint: str, *,
+                                 bootstrap: str | None = None, topic: str | None = None,
+                                 source: str | None = None, every: str = "10 seconds"):
+    """Long-running publisher: every ``every``, the symbols that got quotes are written under their batch id."""
+    msgs = read_topic_stream(spark, path=source, topic=topic, bootstrap=bootstrap)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+
+    writer = latest_quote_state(msgs).writeStream.outputMode("update").option(
+        "checkpointLocation", checkpoint).foreachBatch(publish)
+    return start_every(writer, every)
+
+
 def latest_quote_stream(spark: SparkSession, source: str, updates_path: str, checkpoint: str,
                         bootstrap: str | None = None, topic: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the newest quote per symbol; returns the current table after all input."""
     msgs = read_topic_stream(spark, path=source, topic=topic, bootstrap=bootstrap,
                              max_files_per_trigger=max_files_per_trigger)
-    quotes = flatten_quotes(msgs, keep=["timestamp", "partition", "offset"]).filter(F.col("Symbol").isNotNull())
-    state = quotes.groupBy("Symbol").agg(
-        F.max(F.struct("timestamp", "partition", "offset", *QUOTE_COLUMNS)).alias("m")
-    )
+    state = latest_quote_state(msgs)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")

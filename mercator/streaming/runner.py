@@ -47,3 +47,13 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
     """Runs ``fn(batch_df, batch_id)`` per micro-batch; ``fn`` must be idempotent per batch id."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     return run_available(writer)
+
+
+def start_every(writer: DataStreamWriter, every: str) -> StreamingQuery:
+    """Starts a long-running query with a processing-time trigger (for example "10 seconds")."""
+    return writer.trigger(processingTime=every).start()
+
+
+def write_console(stream: DataFrame, truncate: bool = False) -> StreamingQuery:
+    """Prints stream rows as they are appended (for watching a topic by eye)."""
+    return stream.writeStream.outputMode("append").format("console").option("truncate", truncate).start()
