@@ -7,8 +7,8 @@ Python per message.
 Strictness rules shared by all topics:
 
 * the payload must be valid UTF-8 and exactly one JSON object: leading and
-  trailing white space is allowed, trailing text is not (checked by parsing the
-  payload wrapped in ``[...]`` and requiring one element);
+  trailing white space is allowed, trailing text is not.  Each payload is
+  parsed once, wrapped in ``[...]``, and must give exactly one element;
 * typed number fields accept JSON numbers (and the ``NaN`` token) only; a
   string, boolean or other type gives null;
 * text fields accept JSON strings only, checked through a VARIANT parse of the
@@ -47,14 +47,27 @@ def decode_value(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+_JSON_SPACE = " \t\n\r"
+
+
+def parse_one_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
+    """(ok, fields): ``text`` parsed as exactly one JSON object with ``schema``.
+
+    The payload is parsed once, wrapped in ``[...]``: trailing text then breaks
+    the parse, two objects give two elements, and a wrong-typed field still
+    leaves the other fields readable.
+    """
+    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    t = F.btrim(text, F.lit(_JSON_SPACE))
+    ok = F.coalesce(
+        (F.size(arr) == 1) & F.get(arr, 0).isNotNull() & t.startswith("{") & t.endswith("}"), F.lit(False)
+    )
+    return ok, F.get(arr, 0)
+
+
 def is_one_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object (white space around it allowed)."""
-    t = F.trim(text)
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
-    return F.coalesce(
-        t.startswith("{") & t.endswith("}") & (F.size(wrapped) == 1) & F.get(wrapped, 0).isNotNull(),
-        F.lit(False),
-    )
+    return parse_one_object(text, T.StructType([]))[0]
 
 
 def variant_type(v: Column) -> Column:
@@ -76,8 +89,7 @@ def parse_quote(text: Column, number_type: T.DataType = T.FloatType()) -> Column
     schema = T.StructType(
         [T.StructField(n, number_type) for n in QUOTE_NUMBERS] + [T.StructField("symbol", T.VariantType())]
     )
-    p = F.from_json(text, schema)
-    ok = is_one_object(text)
+    ok, p = parse_one_object(text, schema)
     fields = [F.when(ok, p[n]).alias(c) for n, c in zip(QUOTE_NUMBERS, QUOTE_COLUMNS)]
     fields.append(F.when(ok, json_text(p["symbol"])).alias("Symbol"))
     return F.struct(*fields)
@@ -86,11 +98,11 @@ def parse_quote(text: Column, number_type: T.DataType = T.FloatType()) -> Column
 def quote_failure(value: Column) -> Column:
     """First reason a quote message cannot serve: null_value, bad_json, no_symbol; null if fine."""
     text = decode_value(value)
-    sym = F.from_json(text, "symbol variant")["symbol"]
+    ok, p = parse_one_object(text, T.StructType([T.StructField("symbol", T.VariantType())]))
     return (
         F.when(value.isNull(), "null_value")
-        .when(~is_one_object(text) | text.isNull(), "bad_json")
-        .when(json_text(sym).isNull(), "no_symbol")
+        .when(~ok | text.isNull(), "bad_json")
+        .when(json_text(p["symbol"]).isNull(), "no_symbol")
     )
 
 
@@ -101,8 +113,8 @@ def parse_location_request(text: Column) -> Column:
     array of exactly two JSON numbers with lat in [-90, 90] and lon in
     [-180, 180].  ``taste`` is the JSON string as sent, else null.
     """
-    p = F.from_json(text, "coordinates variant, taste variant")
-    ok = is_one_object(text)
+    schema = T.StructType([T.StructField("coordinates", T.VariantType()), T.StructField("taste", T.VariantType())])
+    ok, p = parse_one_object(text, schema)
     coords = F.try_variant_get(p["coordinates"], "$", "array<variant>")
     lat = F.variant_get(p["coordinates"], "$[0]", "double")
     lon = F.variant_get(p["coordinates"], "$[1]", "double")

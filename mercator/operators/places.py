@@ -11,17 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from mercator.functions.messages import is_one_object, json_text, variant_type
+from mercator.functions.messages import json_text, parse_one_object, variant_type
 
 UNKNOWN = "Unknown"
 
 
 def feature_list(body: Column) -> Column:
     """The ``features`` array of a response body as ARRAY<VARIANT>, null when the body does not count."""
-    features = F.from_json(body, "features variant")["features"]
-    arr = F.try_variant_get(features, "$", "array<variant>")
-    return F.when(is_one_object(body), arr)
+    ok, p = parse_one_object(body, T.StructType([T.StructField("features", T.VariantType())]))
+    return F.when(ok, F.try_variant_get(p["features"], "$", "array<variant>"))
 
 
 def place_name(feature: Column) -> Column:
