@@ -46,10 +46,10 @@ def with_scaled(rows: DataFrame, cols: list[str] = FEATURES, key: str = "symbol"
 
 def feature_vectors(rows: DataFrame, cols: list[str] = FEATURES, key: str = "symbol") -> DataFrame:
     """(symbol, ts, i, features) with ``features`` the scaled values in ``cols`` order,
-    plus the close scaler (close_min, close_max) for inverse scaling."""
+    plus the raw and scaled close and its scaler (close_min, close_max) for inverse scaling."""
     s = with_scaled(rows, cols, key)
     return s.select(key, "ts", "i", F.array(*[F.col(f"{c}_s") for c in cols]).alias("features"),
-                    "close_s", "close_min", "close_max")
+                    "close", "close_s", "close_min", "close_max")
 
 
 def sequences(df: DataFrame, value: str, target: str, length: int = 50, key: str = "symbol", order: str = "i") -> DataFrame:

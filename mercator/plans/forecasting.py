@@ -24,8 +24,7 @@ def _closes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = indicator_series(load_clean_bars(spark, base_dir))
-    return features.feature_vectors(rows).join(rows.select("symbol", "ts", "close"), ["symbol", "ts"])
+    return features.feature_vectors(indicator_series(load_clean_bars(spark, base_dir)))
 
 
 def arima_order_select(spark: SparkSession, base_dir: str) -> DataFrame:
