@@ -35,7 +35,7 @@ def arima_order_select(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def arima_fit_selected(spark: SparkSession, base_dir: str) -> DataFrame:
     """The selected order of every symbol fitted on its closes; one stored model row per symbol."""
-    closes = _closes(spark, base_dir)
+    closes = write_table(_closes(spark, base_dir), spark, "close_series")
     orders = write_table(fc.fit_arima(closes).select("symbol", "p", "d", "q", "status"), spark, "arima_orders")
     return write_table(fc.fit_arima(closes, orders), spark, "arima_models")
 

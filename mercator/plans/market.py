@@ -208,8 +208,9 @@ def arima_110_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fitted_110(spark: SparkSession, base_dir: str):
-    s = _close_series(spark, base_dir)
-    models = arima110.fit_ar1_diff(s)
+    """The close series and its AR(1) models, each stored once: both are read several times."""
+    s = write_table(_close_series(spark, base_dir), spark, "close_series")
+    models = write_table(arima110.fit_ar1_diff(s), spark, "arima_110_models")
     return s, models
 
 

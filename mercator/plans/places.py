@@ -48,9 +48,14 @@ def nearest_for(spark: SparkSession, requests: DataFrame, base_dir: str, k: int
     return nearest.nearest_k(spark, valid, candidates, k)
 
 
+def _stored_requests(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Parsed requests, stored once: the search and the final join both read them."""
+    return write_table(parse_requests(messages), spark, "parsed_requests")
+
+
 def nearest_places(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Every valid request's ``k`` nearest restaurants, one row per (message, rank)."""
-    requests = parse_location_requests(spark, base_dir)
+    requests = _stored_requests(spark, read_table(spark, base_dir, "location_messages"))
     near = nearest_for(spark, requests, base_dir, k)
     valid = requests.filter(F.col("status") == "ok").select(*MESSAGE_ID, "lat", "lon")
     return valid.join(near, ["lat", "lon"]).select(
@@ -58,7 +63,7 @@ def nearest_places(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
 
 
 def _prompts(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    requests = parse_location_requests(spark, base_dir)
+    requests = _stored_requests(spark, read_table(spark, base_dir, "location_messages"))
     return prompts.build_prompts(requests, nearest_for(spark, requests, base_dir, k), MESSAGE_ID)
 
 
@@ -84,7 +89,7 @@ def answer_prompts(spark: SparkSession, prompted: DataFrame, loader: Callable[[]
 def answer_messages(spark: SparkSession, messages: DataFrame, base_dir: str,
                     loader: Callable[[], object] = chat.listing_model, k: int = 10) -> DataFrame:
     """Request messages (broker rows) -> topic, partition, offset, status, n_places, answer."""
-    requests = parse_requests(messages)
+    requests = _stored_requests(spark, messages)
     prompted = prompts.build_prompts(requests, nearest_for(spark, requests, base_dir, k), MESSAGE_ID)
     return answer_prompts(spark, prompted, loader).select(*MESSAGE_ID, "status", "n_places", "answer")
 
@@ -188,6 +193,6 @@ def publish_location_requests(spark: SparkSession, base_dir: str, topic_path: st
 def recommend_from_devices(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Device pings straight to recommendation prompts."""
     located = iplookup.locate(_pings(spark, base_dir), read_table(spark, base_dir, "ip_blocks"))
-    req = device_requests(located)
+    req = write_table(device_requests(located), spark, "device_requests")
     near = nearest_for(spark, req, base_dir, k)
     return prompts.build_prompts(req, near, ["ping_id"]).select("ping_id", "status", "messages")
