@@ -58,7 +58,7 @@ def _cell(prefix: str, s: float) -> list:
 def nearest_k(spark: SparkSession, points: DataFrame, places: DataFrame, k: int = 10,
               start_chord: float = 2.0 ** -12, growth: float = 4.0,
               place_cols: tuple[str, ...] = ("name", "categories"),
-              broadcast_rows: int = 2_000_000) -> DataFrame:
+              broadcast_rows: int = 2_000_000, final_pairs: int = 20_000_000) -> DataFrame:
     """For each distinct (lat, lon) in ``points``: its ``k`` nearest ``places``.
 
     Returns (lat, lon, rank, place_id, *place_cols, distance_m), rank 1 the
@@ -70,6 +70,9 @@ def nearest_k(spark: SparkSession, points: DataFrame, places: DataFrame, k: int
     Each round counts its pending points; when 27 probes per point stay under
     ``broadcast_rows`` the probe side is broadcast, so the place side is read
     in place instead of being shuffled onto the few cube ids of coarse rounds.
+    Once the pending points times the places fit ``final_pairs`` distance
+    evaluations, the search goes straight to the whole-sphere round instead of
+    paying a full scan of the places per intermediate round.
     """
     run = new_table_path(spark, "nearest_places")
     pts = _with_xyz(points.select("lat", "lon").distinct(), "p")
@@ -80,7 +83,10 @@ def nearest_k(spark: SparkSession, points: DataFrame, places: DataFrame, k: int
     offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in NEIGHBOURS])
     s, level, outputs = start_chord, 0, []
     n_pending = pending.count()
+    n_places = plc.count()
     while n_pending > 0:
+        if n_pending * n_places <= final_pairs:
+            s = max(s, 2.0)
         started = time.time()
         last = s >= 2.0
         # Radius of the ball around the point that lies inside its 27-cube block.
