@@ -39,7 +39,7 @@ def fit_ar1_diff(series: DataFrame, value: str = "close", key: str = "symbol", o
         F.when(F.col("n_obs") < 3, "too_short").when(F.col("_den") == 0, "constant").otherwise("ok")
     )
     models = sums.withColumn("status", status).withColumn(
-        "phi", F.when(F.col("status") == "ok", F.col("_num") / F.col("_den"))
+        "phi", F.when(F.col("status") == "ok", F.try_divide(F.col("_num"), F.col("_den")))
     )
     # sigma2 needs phi, so it is a second pass over the differences of fitted symbols.
     resid = (

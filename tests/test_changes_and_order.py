@@ -45,6 +45,7 @@ def test_apply_laws(spark):
         _msg(8, "u", 40, _row(3, "t"), table="member_notes"),   # other table
         (None, b'{"op": "u"', "appdb.public.members", 0, 9, None, 0),  # truncated
         _msg(10, "u", 5, _row(2, "y"), partition=1),            # equal lsn: greater partition wins
+        _msg(11, "u", 10**30, _row(4, "z")),                    # position beyond 64 bits
     ]
     changes = read_changes(_feed(spark, msgs))
     assert changes.count() == 7
@@ -59,7 +60,7 @@ def test_apply_laws(spark):
     merged = current_table(merge_state(first, second)).toPandas().set_index("id").sort_index()
     pd.testing.assert_frame_equal(merged, live.sort_index(), check_like=True)
     bad = {r["offset"]: r["reason"] for r in change_quarantine(_feed(spark, msgs)).collect()}
-    assert bad == {9: "bad_json"}
+    assert bad == {9: "bad_json", 11: "no_position"}
 
 
 def test_previous_matches_global_order(spark):
