@@ -44,10 +44,14 @@ def indicator_series(bars: DataFrame) -> DataFrame:
 
 
 def clean_bars(spark: SparkSession, base_dir: str, symbols: Iterable[str] | None = None) -> DataFrame:
-    """Typed, de-duplicated daily bars; writes the clean table and its quarantine."""
+    """Typed, de-duplicated daily bars; writes the clean table and its quarantine.
+
+    The per-day extremes are aggregated once and stored; both outputs derive from them.
+    """
     history = read_table(spark, base_dir, "bar_history")
-    write_table(barsrc.bar_quarantine(history, symbols), spark, "bar_quarantine")
-    return write_table(barsrc.clean_bars(history, symbols), spark, "clean_bars")
+    extremes = write_table(barsrc.day_extremes(barsrc.typed_bars(history, symbols)), spark, "bar_day_extremes")
+    write_table(barsrc.bar_quarantine(history, symbols, extremes), spark, "bar_quarantine")
+    return write_table(barsrc.bars_from_extremes(extremes), spark, "clean_bars")
 
 
 def bar_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

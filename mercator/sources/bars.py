@@ -97,10 +97,6 @@ def resolve_days(extremes: DataFrame) -> DataFrame:
     return extremes.withColumn("conflict", ~same)
 
 
-def _latest_per_day(typed: DataFrame) -> DataFrame:
-    return resolve_days(day_extremes(typed))
-
-
 def bars_from_extremes(extremes: DataFrame) -> DataFrame:
     """Clean bars from a day-extremes table: unambiguous days, latest fetch."""
     return resolve_days(extremes).filter(~F.col("conflict")).select(
@@ -124,18 +120,20 @@ def clean_bars(history: DataFrame, symbols: Iterable[str] | None = None) -> Data
     return bars_from_extremes(day_extremes(_typed(history, symbols)))
 
 
-def bar_quarantine(history: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
+def bar_quarantine(history: DataFrame, symbols: Iterable[str] | None = None,
+                   extremes: DataFrame | None = None) -> DataFrame:
     """Landed rows that cleaning rejects, once each, with the reason.
 
     ``bad_date``: the date text is not a valid ``YYYY-MM-DD`` day.
     ``conflict``: the row is among the latest fetch of its day and another row
     of that fetch differs from it.  Older, superseded revisions are not listed.
+    ``extremes`` may pass in an already computed day-extremes table.
     """
     typed = _typed(history, symbols)
     cols = ["symbol", "date", *BAR_VALUES, "fetched_at"]
     undated = typed.filter(F.col("ts").isNull()).select(*cols, F.lit("bad_date").alias("reason"))
     conflicts = (
-        _latest_per_day(typed)
+        resolve_days(extremes if extremes is not None else day_extremes(typed))
         .filter("conflict")
         .select("symbol", "ts", F.timestamp_micros(F.col("hi.at")).alias("latest_at"))
     )

@@ -1,7 +1,7 @@
 """Where jobs store the tables they write.
 
 Jobs write results they reuse (cleaned bars, model tables, answers) and the
-snapshots their contracts ask for under the cluster's shared checkpoint folder,
+snapshots they publish under the cluster's shared checkpoint folder,
 the one named by ``spark.checkpoint.dir``.  Every write goes to a fresh
 sub-folder, so concurrent or repeated runs never overwrite each other and a
 written table is a lineage cut: a lost executor recomputes from the stored
