@@ -36,10 +36,14 @@ def flatten_quotes(messages: DataFrame, number_type: T.DataType = T.FloatType(),
 
 
 def quote_quarantine(messages: DataFrame) -> DataFrame:
-    """Messages that cannot serve as a quote, with the first failing reason."""
+    """Messages that cannot serve as a quote, with the first failing reason.
+
+    Landed copies are dropped among the (rare) failures only, not across the topic.
+    """
     return (
         messages.select(*MESSAGE_ID, quote_failure(F.col("value")).alias("reason"))
         .filter(F.col("reason").isNotNull())
+        .dropDuplicates(MESSAGE_ID)
     )
 
 
@@ -60,6 +64,8 @@ def quote_changes(quotes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     Per symbol in (timestamp, partition, offset) order, keeps the first
     message and every message whose seven numbers differ from the previous
     message's in at least one field (null equals null, NaN equals NaN).
+    A landed copy of a message equals its twin, so it is dropped by the same
+    rule and the topic needs no separate de-duplication shuffle.
     """
     order = ["timestamp", "partition", "offset"]
     bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000))

@@ -31,10 +31,13 @@ DEFAULT_TASTE = "Asian"
 
 
 def parse_requests(messages: DataFrame) -> DataFrame:
-    """One row per message: topic, partition, offset, lat, lon, taste, status."""
-    unique = messages.dropDuplicates(MESSAGE_ID)
+    """One row per message: topic, partition, offset, lat, lon, taste, status.
+
+    Landed copies are dropped after parsing, so the shuffle moves narrow typed rows.
+    """
     r = parse_location_request(decode_value(F.col("value")))
-    return unique.select(*MESSAGE_ID, r.alias("r")).select(*MESSAGE_ID, "r.lat", "r.lon", "r.taste", "r.status")
+    parsed = messages.select(*MESSAGE_ID, r.alias("r")).select(*MESSAGE_ID, "r.lat", "r.lon", "r.taste", "r.status")
+    return parsed.dropDuplicates(MESSAGE_ID)
 
 
 def parse_location_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,7 +156,8 @@ def first_places(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 
 def _pings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "device_pings").dropDuplicates(["ping_id"])
+    # Landed copies need no shuffle of their own: the address lookup reduces to one row per ping_id.
+    return read_table(spark, base_dir, "device_pings")
 
 
 def locate_devices(spark: SparkSession, base_dir: str) -> DataFrame:

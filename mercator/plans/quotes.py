@@ -44,14 +44,13 @@ def latest_quote_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quote_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quote messages that cannot serve as a quote, with the reason; written as a table."""
-    msgs = ops.unique_messages(read_table(spark, base_dir, "quote_messages"))
-    return write_table(ops.quote_quarantine(msgs), spark, "quote_quarantine")
+    return write_table(ops.quote_quarantine(read_table(spark, base_dir, "quote_messages")), spark,
+                       "quote_quarantine")
 
 
 def quote_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quotes with resent unchanged messages removed."""
-    msgs = ops.unique_messages(read_table(spark, base_dir, "quote_messages"))
-    flat = ops.flatten_quotes(msgs, keep=["timestamp", "partition", "offset"])
+    flat = ops.flatten_quotes(read_table(spark, base_dir, "quote_messages"), keep=["timestamp", "partition", "offset"])
     return ops.quote_changes(flat)
 
 

@@ -35,7 +35,7 @@ def apply_changes_stream(spark: SparkSession, source: str, out_dir: str, checkpo
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incoming = f"{out_dir}/incoming/batch_id={batch_id}"
-        change_state(read_changes(batch, tables)).write.mode("overwrite").parquet(incoming)
+        change_state(read_changes(batch, tables, unique=False)).write.mode("overwrite").parquet(incoming)
         newer = spark.read.parquet(incoming)
         touched = store.touched(newer)
         old = store.read(batch_id - 1, touched, newer.schema)
