@@ -17,7 +17,7 @@ Strictness rules shared by all topics:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,23 @@ def parse_one_object(text: Column, schema: T.StructType) -> tuple[Column, Column
     return ok, F.get(arr, 0)
 
 
+def parse_objects(df: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
+    """Adds ``<name>_ok`` and ``<name>`` (the parsed object) to ``df``.
+
+    Same rules as :func:`parse_one_object`, but the parse runs in its own
+    projection, so Spark evaluates ``from_json`` once per row even though the
+    validity test and the fields all read its result.
+    """
+    arr, txt = f"_{name}_arr", f"_{name}_text"
+    step = df.withColumn(txt, text).withColumn(
+        arr, F.from_json(F.concat(F.lit("["), F.col(txt), F.lit("]")), T.ArrayType(schema)))
+    t = F.btrim(F.col(txt), F.lit(_JSON_SPACE))
+    ok = F.coalesce(
+        (F.size(arr) == 1) & F.get(F.col(arr), 0).isNotNull() & t.startswith("{") & t.endswith("}"), F.lit(False)
+    )
+    return step.withColumn(f"{name}_ok", ok).withColumn(name, F.get(F.col(arr), 0)).drop(arr, txt)
+
+
 def is_one_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object (white space around it allowed)."""
     return parse_one_object(text, T.StructType([]))[0]
@@ -84,28 +101,44 @@ def json_number(v: Column) -> Column:
     return F.coalesce(variant_type(v).rlike(_NUMERIC_VARIANT), F.lit(False))
 
 
-def parse_quote(text: Column, number_type: T.DataType = T.FloatType()) -> Column:
-    """Quote payload -> struct(Open .. Stock_Splits, Symbol); all null unless one object."""
-    schema = T.StructType(
+def quote_schema(number_type: T.DataType = T.FloatType()) -> T.StructType:
+    return T.StructType(
         [T.StructField(n, number_type) for n in QUOTE_NUMBERS] + [T.StructField("symbol", T.VariantType())]
     )
-    ok, p = parse_one_object(text, schema)
+
+
+def quote_fields(ok: Column, p: Column) -> list[Column]:
+    """Open .. Stock_Splits and Symbol of a parsed quote; all null unless ``ok``."""
     fields = [F.when(ok, p[n]).alias(c) for n, c in zip(QUOTE_NUMBERS, QUOTE_COLUMNS)]
     fields.append(F.when(ok, json_text(p["symbol"])).alias("Symbol"))
-    return F.struct(*fields)
+    return fields
 
 
-def quote_failure(value: Column) -> Column:
+def parse_quote(text: Column, number_type: T.DataType = T.FloatType()) -> Column:
+    """Quote payload -> struct(Open .. Stock_Splits, Symbol); all null unless one object."""
+    return F.struct(*quote_fields(*parse_one_object(text, quote_schema(number_type))))
+
+
+SYMBOL_ONLY = T.StructType([T.StructField("symbol", T.VariantType())])
+
+
+def failure_reason(value: Column, ok: Column, p: Column) -> Column:
     """First reason a quote message cannot serve: null_value, bad_json, no_symbol; null if fine."""
-    text = decode_value(value)
-    ok, p = parse_one_object(text, T.StructType([T.StructField("symbol", T.VariantType())]))
     return (
         F.when(value.isNull(), "null_value")
-        .when(~ok | text.isNull(), "bad_json")
+        .when(~ok, "bad_json")
         .when(json_text(p["symbol"]).isNull(), "no_symbol")
     )
 
 
+def quote_failure(value: Column) -> Column:
+    """Column form of :func:`failure_reason` for one payload column."""
+    return failure_reason(value, *parse_one_object(decode_value(value), SYMBOL_ONLY))
+
+
+REQUEST_SCHEMA = T.StructType([T.StructField("coordinates", T.VariantType()), T.StructField("taste", T.VariantType())])
+
+
 def parse_location_request(text: Column) -> Column:
     """Place request -> struct(lat, lon, taste, status).
 
@@ -113,11 +146,14 @@ def parse_location_request(text: Column) -> Column:
     array of exactly two JSON numbers with lat in [-90, 90] and lon in
     [-180, 180].  ``taste`` is the JSON string as sent, else null.
     """
-    schema = T.StructType([T.StructField("coordinates", T.VariantType()), T.StructField("taste", T.VariantType())])
-    ok, p = parse_one_object(text, schema)
+    return request_fields(*parse_one_object(text, REQUEST_SCHEMA))
+
+
+def request_fields(ok: Column, p: Column) -> Column:
+    """struct(lat, lon, taste, status) of a parsed place request."""
     coords = F.try_variant_get(p["coordinates"], "$", "array<variant>")
-    lat = F.variant_get(p["coordinates"], "$[0]", "double")
-    lon = F.variant_get(p["coordinates"], "$[1]", "double")
+    lat = F.try_variant_get(p["coordinates"], "$[0]", "double")
+    lon = F.try_variant_get(p["coordinates"], "$[1]", "double")
     valid = (
         ok
         & F.coalesce(F.size(coords) == 2, F.lit(False))

@@ -13,15 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercator.functions.messages import json_text, parse_one_object, variant_type
+from mercator.functions.messages import json_text, parse_objects, variant_type
 
 UNKNOWN = "Unknown"
 
 
-def feature_list(body: Column) -> Column:
-    """The ``features`` array of a response body as ARRAY<VARIANT>, null when the body does not count."""
-    ok, p = parse_one_object(body, T.StructType([T.StructField("features", T.VariantType())]))
-    return F.when(ok, F.try_variant_get(p["features"], "$", "array<variant>"))
+FEATURES_ONLY = T.StructType([T.StructField("features", T.VariantType())])
+
+
+def with_features(searches: DataFrame) -> DataFrame:
+    """Adds ``features``: the response's features as ARRAY<VARIANT>, null when the body does not count."""
+    parsed = parse_objects(searches, F.col("body"), FEATURES_ONLY, "b")
+    arr = F.when(F.col("b_ok"), F.try_variant_get(F.col("b")["features"], "$", "array<variant>"))
+    return parsed.withColumn("features", arr).drop("b_ok", "b")
 
 
 def place_name(feature: Column) -> Column:
@@ -41,7 +45,8 @@ def place_category(feature: Column) -> Column:
 
 def extract_places(searches: DataFrame) -> DataFrame:
     """One row per returned place: search_id, rank (from 0, service order), name, category."""
-    exploded = searches.select("search_id", F.posexplode(feature_list(F.col("body"))).alias("rank", "f"))
+    exploded = with_features(searches.select("search_id", "body")).select(
+        "search_id", F.posexplode("features").alias("rank", "f"))
     return exploded.select(
         "search_id", F.col("rank").cast("int").alias("rank"), place_name(F.col("f")).alias("name"),
         place_category(F.col("f")).alias("category"),
@@ -50,9 +55,9 @@ def extract_places(searches: DataFrame) -> DataFrame:
 
 def search_outcomes(searches: DataFrame) -> DataFrame:
     """Per search: status_code as stored, n_places and status ok / no_places."""
-    n = F.coalesce(F.size(feature_list(F.col("body"))), F.lit(0))
+    n = F.coalesce(F.size("features"), F.lit(0))
     n = F.when(n < 0, F.lit(0)).otherwise(n).cast("int")
-    return searches.select(
+    return with_features(searches.select("search_id", "status_code", "body")).select(
         "search_id", "status_code", n.alias("n_places"),
         F.when(n > 0, "ok").otherwise("no_places").alias("status"),
     )

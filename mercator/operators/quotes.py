@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercator.functions.messages import QUOTE_COLUMNS, decode_value, parse_quote, quote_failure
+from mercator.functions.messages import (
+    QUOTE_COLUMNS,
+    SYMBOL_ONLY,
+    decode_value,
+    failure_reason,
+    parse_objects,
+    quote_fields,
+    quote_schema,
+)
 from mercator.operators.ordered import with_previous
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -31,8 +39,8 @@ def flatten_quotes(messages: DataFrame, number_type: T.DataType = T.FloatType(),
 
     Bad messages give all-null fields; nothing is dropped.
     """
-    q = parse_quote(decode_value(F.col("value")), number_type)
-    return messages.select(*keep, q.alias("q")).select(*keep, *[f"q.{c}" for c in QUOTE_COLUMNS], "q.Symbol")
+    parsed = parse_objects(messages.select(*keep, "value"), decode_value(F.col("value")), quote_schema(number_type), "q")
+    return parsed.select(*keep, *quote_fields(F.col("q_ok"), F.col("q")))
 
 
 def quote_quarantine(messages: DataFrame) -> DataFrame:
@@ -40,8 +48,9 @@ def quote_quarantine(messages: DataFrame) -> DataFrame:
 
     Landed copies are dropped among the (rare) failures only, not across the topic.
     """
+    parsed = parse_objects(messages.select(*MESSAGE_ID, "value"), decode_value(F.col("value")), SYMBOL_ONLY, "q")
     return (
-        messages.select(*MESSAGE_ID, quote_failure(F.col("value")).alias("reason"))
+        parsed.select(*MESSAGE_ID, failure_reason(F.col("value"), F.col("q_ok"), F.col("q")).alias("reason"))
         .filter(F.col("reason").isNotNull())
         .dropDuplicates(MESSAGE_ID)
     )

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercator.functions.messages import decode_value, parse_location_request
+from mercator.functions.messages import REQUEST_SCHEMA, decode_value, parse_objects, request_fields
 from mercator.operators import chat, iplookup, nearest, places as placeops, prompts
 from mercator.operators.publish import encode_json
 from mercator.sources.topics import write_topic
@@ -35,8 +35,9 @@ def parse_requests(messages: DataFrame) -> DataFrame:
 
     Landed copies are dropped after parsing, so the shuffle moves narrow typed rows.
     """
-    r = parse_location_request(decode_value(F.col("value")))
-    parsed = messages.select(*MESSAGE_ID, r.alias("r")).select(*MESSAGE_ID, "r.lat", "r.lon", "r.taste", "r.status")
+    objs = parse_objects(messages.select(*MESSAGE_ID, "value"), decode_value(F.col("value")), REQUEST_SCHEMA, "r")
+    parsed = objs.select(*MESSAGE_ID, request_fields(F.col("r_ok"), F.col("r")).alias("q")).select(
+        *MESSAGE_ID, "q.lat", "q.lon", "q.taste", "q.status")
     return parsed.dropDuplicates(MESSAGE_ID)
 
 
