@@ -1,4 +1,4 @@
-"""Bar cleaning against a brute-force definition on generated landed rows."""
+"""Generated inputs against brute-force definitions: bar cleaning and the previous-row lookup."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from mercator.operators.ordered import with_previous
 from mercator.sources.bars import bar_quarantine, clean_bars
 
 SCHEMA = "symbol string, date string, open double, high double, low double, close double, volume double, fetched_at timestamp"
@@ -61,3 +63,21 @@ def test_cleaning_matches_definition(spark, rows):
     assert got_conflicts == want_conflicts
     assert got_bad == want_bad
     assert len(q) == len({tuple(r) for r in q})
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["hot", "a", "b"]), st.integers(0, 50), st.sampled_from([0.0, 1.0, None])),
+             min_size=1, max_size=40),
+    st.integers(1, 60),
+)
+def test_previous_row_for_any_bucket_width(spark, rows, width):
+    data = [(k, t, o, v) for o, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, t long, o long, v double").repartition(3)
+    got = {r["o"]: (None if r["prev"] is None else ("row", r["prev"]["v"]))
+           for r in with_previous(df, "k", ["t", "o"], ["v"], F.floor(F.col("t") / width)).collect()}
+    want, last = {}, {}
+    for k, t, o, v in sorted(data, key=lambda r: (r[0], r[1], r[2])):
+        want[o] = last.get(k)
+        last[k] = ("row", v)
+    assert got == want
