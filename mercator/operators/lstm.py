@@ -123,8 +123,8 @@ def forward(spec: NetSpec, params: list[np.ndarray], x: np.ndarray, keep: bool =
         gates = [] if keep else None
         for t in range(steps):
             z = xw[:, t] + h @ uw
-            i = _sigmoid(z[:, :u])
-            f = _sigmoid(z[:, u : 2 * u])
+            fi = _sigmoid(z[:, : 2 * u])
+            i, f = fi[:, :u], fi[:, u:]
             g = np.tanh(z[:, 2 * u : 3 * u])
             o = _sigmoid(z[:, 3 * u :])
             c_prev = c
@@ -188,12 +188,12 @@ def backward(spec: NetSpec, params: list[np.ndarray], cache: _Cache, dy: np.ndar
                 dh += da
             do = dh * tc
             dc = dc_next + dh * o * (1 - tc * tc)
-            di = dc * g
-            dg = dc * i
-            df = dc * c_prev
+            dz = dz_all[:, t]
+            dz[:, :u] = dc * g * i * (1 - i)
+            dz[:, u : 2 * u] = dc * c_prev * f * (1 - f)
+            dz[:, 2 * u : 3 * u] = dc * i * (1 - g * g)
+            dz[:, 3 * u :] = do * o * (1 - o)
             dc_next = dc * f
-            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
-            dz_all[:, t] = dz
             dh_next = dz @ uw.T
         flat_in = seq_in.reshape(bsz * steps, -1)
         flat_dz = dz_all.reshape(bsz * steps, -1)
@@ -229,12 +229,13 @@ def train(spec: NetSpec, x: np.ndarray, y: np.ndarray, seed: int, epochs: int =
             loss, dy = _loss(spec.loss, pred, y[idx].astype(DTYPE))
             grads = backward(spec, params, cache, dy)
             step += 1
+            c1, c2 = 1 - beta1**step, 1 - beta2**step
             for j, gr in enumerate(grads):
-                m[j] = beta1 * m[j] + (1 - beta1) * gr
-                v[j] = beta2 * v[j] + (1 - beta2) * gr * gr
-                mhat = m[j] / (1 - beta1**step)
-                vhat = v[j] / (1 - beta2**step)
-                params[j] = (params[j] - lr * mhat / (np.sqrt(vhat) + eps)).astype(DTYPE)
+                m[j] *= beta1
+                m[j] += (1 - beta1) * gr
+                v[j] *= beta2
+                v[j] += (1 - beta2) * (gr * gr)
+                params[j] -= (lr * (m[j] / c1) / (np.sqrt(v[j] / c2) + eps)).astype(DTYPE)
             losses.append(loss)
         final = float(np.mean(losses))
     return params, final
