@@ -55,17 +55,45 @@ def _cell(prefix: str, s: float) -> list:
     return [F.floor(F.col(f"{prefix}{a}") / F.lit(s)).cast("long").alias(f"c{a}") for a in "xyz"]
 
 
+def starting_cube(places_xyz: DataFrame, budget: int = 4096, finest: int = 20, coarsest: int = 10) -> float:
+    """The coarsest cube side 2^-e (e from ``finest`` to ``coarsest``) whose densest
+    27-cube neighbourhood holds at most ``budget`` places.
+
+    One pass counts places per cube at every candidate size (a combinable
+    count); only one maximum per size reaches the driver.
+    """
+    sizes = list(range(finest, coarsest - 1, -1))
+    cubes = F.array(*[
+        F.struct(F.lit(e).alias("e"), *[F.floor(F.col(f"q{a}") * F.lit(2.0 ** e)).cast("long").alias(a) for a in "xyz"])
+        for e in sizes
+    ])
+    counts = (
+        places_xyz.select(F.explode(cubes).alias("c"))
+        .groupBy("c.e", "c.x", "c.y", "c.z").count()
+        .groupBy("e").agg(F.max("count").alias("densest"))
+    )
+    densest = {r["e"]: r["densest"] for r in counts.collect()}
+    chosen = finest
+    for e in sizes:
+        if densest.get(e, 0) * len(NEIGHBOURS) <= budget:
+            chosen = e
+    return 2.0 ** -chosen
+
+
 def nearest_k(spark: SparkSession, points: DataFrame, places: DataFrame, k: int = 10,
-              start_chord: float = 2.0 ** -12, growth: float = 4.0,
+              start_chord: float | None = None, growth: float = 4.0,
               place_cols: tuple[str, ...] = ("name", "categories"),
-              broadcast_rows: int = 2_000_000, final_pairs: int = 20_000_000) -> DataFrame:
+              broadcast_rows: int = 2_000_000, final_pairs: int = 2_000_000) -> DataFrame:
     """For each distinct (lat, lon) in ``points``: its ``k`` nearest ``places``.
 
     Returns (lat, lon, rank, place_id, *place_cols, distance_m), rank 1 the
     nearest; distance is haversine on a sphere of radius 6,371,008.8 m floored
     to millimetres, ties broken by the smaller place_id.  Fewer rows when fewer
     places exist.  ``start_chord`` is the first cube side in chord units
-    (2^-12 is about 1.6 km) and ``growth`` the factor between rounds.
+    (2^-12 is about 1.6 km); by default it is chosen from the density of the
+    places (:func:`starting_cube`), so denser data starts with finer cubes and
+    the first round's candidate pairs stay bounded.  ``growth`` is the factor
+    between rounds.
 
     Each round counts its pending points; when 27 probes per point stay under
     ``broadcast_rows`` the probe side is broadcast, so the place side is read
@@ -81,6 +109,9 @@ def nearest_k(spark: SparkSession, points: DataFrame, places: DataFrame, k: int
     pts.write.parquet(f"{run}/pending_0")
     pending = spark.read.parquet(f"{run}/pending_0")
     offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in NEIGHBOURS])
+    if start_chord is None:
+        start_chord = starting_cube(plc)
+    log.info("nearest search starts with cubes of side %.3g", start_chord)
     s, level, outputs = start_chord, 0, []
     n_pending = pending.count()
     n_places = plc.count()
