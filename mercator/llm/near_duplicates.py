@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercator.llm.components import components, forest
+from mercator.llm.id_filter import possible_partners
 from mercator.llm.words import BASE, mix, shingle_sets, text_slices, word_hashes
 from mercator.storage import read_table, write_table
 
@@ -149,7 +150,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = (members.join(blocks, "family")
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-               .join(texts, F.col("node") == F.col("doc_id"))
+               .join(possible_partners(texts, "doc_id", members.select("node")), F.col("node") == F.col("doc_id"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                        "node", "block", "text"))
