@@ -7,8 +7,8 @@ Python per message.
 Strictness rules shared by all topics:
 
 * the payload must be valid UTF-8 and exactly one JSON object: leading and
-  trailing white space is allowed, trailing text is not.  Each payload is
-  parsed once, wrapped in ``[...]``, and must give exactly one element;
+  trailing white space is allowed, trailing text and single quotes are not.
+  Each payload is parsed once, wrapped in an array with an end mark;
 * typed number fields accept JSON numbers (and the ``NaN`` token) only; a
   string, boolean or other type gives null;
 * text fields accept JSON strings only, checked through a VARIANT parse of the
@@ -47,22 +47,32 @@ def decode_value(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-_JSON_SPACE = " \t\n\r"
+# Closes the array that a payload is wrapped in.  Only text that is one complete
+# JSON value leaves it in second place.
+_END_MARK = "_payload_end"
+
+
+def _wrapped(text: Column, schema: T.StructType) -> Column:
+    """``[text, {end mark}]`` parsed with ``schema``, in one parse."""
+    marked = T.StructType([*schema.fields, T.StructField(_END_MARK, T.IntegerType())])
+    whole = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":1}}]'))
+    return F.from_json(whole, T.ArrayType(marked), {"allowSingleQuotes": "false"})
+
+
+def _complete(arr: Column, text: Column) -> Column:
+    """Whether the wrapped parse found exactly one object before the end mark."""
+    return F.coalesce(
+        (F.size(arr) == 2) & F.get(arr, 0).isNotNull() & F.get(arr, 0)[_END_MARK].isNull() & (F.get(arr, 1)[_END_MARK] == 1)
+        & F.ltrim(text, F.lit(" \t\n\r")).startswith("{"), F.lit(False))
 
 
 def parse_one_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
     """(ok, fields): ``text`` parsed as exactly one JSON object with ``schema``.
 
-    The payload is parsed once, wrapped in ``[...]``: trailing text then breaks
-    the parse, two objects give two elements, and a wrong-typed field still
-    leaves the other fields readable.
+    A wrong-typed field still leaves the other fields readable.
     """
-    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
-    t = F.btrim(text, F.lit(_JSON_SPACE))
-    ok = F.coalesce(
-        (F.size(arr) == 1) & F.get(arr, 0).isNotNull() & t.startswith("{") & t.endswith("}"), F.lit(False)
-    )
-    return ok, F.get(arr, 0)
+    arr = _wrapped(text, schema)
+    return _complete(arr, text), F.get(arr, 0)
 
 
 def parse_objects(df: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
@@ -73,13 +83,8 @@ def parse_objects(df: DataFrame, text: Column, schema: T.StructType, name: str)
     validity test and the fields all read its result.
     """
     arr, txt = f"_{name}_arr", f"_{name}_text"
-    step = df.withColumn(txt, text).withColumn(
-        arr, F.from_json(F.concat(F.lit("["), F.col(txt), F.lit("]")), T.ArrayType(schema)))
-    t = F.btrim(F.col(txt), F.lit(_JSON_SPACE))
-    ok = F.coalesce(
-        (F.size(arr) == 1) & F.get(F.col(arr), 0).isNotNull() & t.startswith("{") & t.endswith("}"), F.lit(False)
-    )
-    return step.withColumn(f"{name}_ok", ok).withColumn(name, F.get(F.col(arr), 0)).drop(arr, txt)
+    step = df.withColumn(txt, text).withColumn(arr, _wrapped(F.col(txt), schema))
+    return step.withColumn(f"{name}_ok", _complete(F.col(arr), F.col(txt))).withColumn(name, F.get(F.col(arr), 0)).drop(arr, txt)
 
 
 def is_one_object(text: Column) -> Column:
@@ -114,9 +119,18 @@ def quote_fields(ok: Column, p: Column) -> list[Column]:
     return fields
 
 
+# A quote's number sent as the text "NaN" or "Infinity", which the parser would read as that number.
+_NUMBER_AS_TEXT = rf'''("(?:{"|".join(QUOTE_NUMBERS)})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'''
+
+
+def quote_text(text: Column) -> Column:
+    """A quote payload's text, with non-finite numbers sent as text set to null."""
+    return F.regexp_replace(text, _NUMBER_AS_TEXT, "$1null")
+
+
 def parse_quote(text: Column, number_type: T.DataType = T.FloatType()) -> Column:
     """Quote payload -> struct(Open .. Stock_Splits, Symbol); all null unless one object."""
-    return F.struct(*quote_fields(*parse_one_object(text, quote_schema(number_type))))
+    return F.struct(*quote_fields(*parse_one_object(quote_text(text), quote_schema(number_type))))
 
 
 SYMBOL_ONLY = T.StructType([T.StructField("symbol", T.VariantType())])

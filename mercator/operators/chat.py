@@ -15,10 +15,12 @@ answers from the place data in the prompt; it needs no model files.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -26,10 +28,15 @@ from pyspark.sql.functions import pandas_udf
 _CACHE: dict = {}
 
 
-def cached(loader: Callable[[], object]) -> object:
-    """The loader's object, built at most once per Python worker."""
-    key = getattr(loader, "cache_key", None) or loader
+def loader_key(loader: Callable[[], object]) -> str:
+    """Names a loader by its content; called where the job is planned, as a worker gets a new copy with every task."""
+    return getattr(loader, "cache_key", None) or hashlib.sha256(cloudpickle.dumps(loader)).hexdigest()
+
+
+def cached(key: str, loader: Callable[[], object]) -> object:
+    """The loader's object, built at most once per Python worker; an earlier loader's object goes first."""
     if key not in _CACHE:
+        _CACHE.clear()
         _CACHE[key] = loader()
     return _CACHE[key]
 
@@ -66,10 +73,11 @@ def _to_dicts(messages) -> list[dict]:
 def chat_complete(df: DataFrame, messages: str = "messages", answer: str = "answer",
                   loader: Callable[[], object] = listing_model, max_tokens: int = 2048) -> DataFrame:
     """Adds ``answer``: the model's first-choice text per row; null where messages are null."""
+    key = loader_key(loader)
     schema = T.StructType(df.schema.fields + [T.StructField(answer, T.StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = cached(loader)
+        model = cached(key, loader)
         for pdf in batches:
             pdf[answer] = [
                 None if m is None else model.complete(_to_dicts(m), max_tokens) for m in pdf[messages]
@@ -106,10 +114,11 @@ default_tokenizer.cache_key = "bpe-50k"
 
 def token_count(text: Column, loader: Callable[[], object] = default_tokenizer) -> Column:
     """Number of tokens of a text column (null stays null)."""
+    key = loader_key(loader)
 
     @pandas_udf(T.IntegerType())
     def count(texts: pd.Series) -> pd.Series:
-        enc = cached(loader)
+        enc = cached(key, loader)
         return texts.map(lambda t: None if t is None else len(enc.encode_ordinary(t))).astype("Int32")
 
     return count(text)

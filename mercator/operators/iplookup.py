@@ -3,7 +3,7 @@
 Instead of a range (theta) join, each address is expanded into its network
 key for every prefix length present in the block table (at most 33 lengths)
 and equi-joined on ``(length, network key)``; the longest matching length
-wins with a ``max`` per ping.  The join is a plain hash or broadcast join the
+wins with a ``max`` per address.  The join is a plain hash or broadcast join the
 optimizer can choose by size, and a hot network splits under adaptive skew
 handling like any equi-join key.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
 def ipv4_value(ip: Column) -> Column:
@@ -50,24 +50,20 @@ def locate(pings: DataFrame, blocks: DataFrame, key: str = "ping_id", ip: str =
            keep: tuple[str, ...] = ("network", "lat", "lon", "city")) -> DataFrame:
     """Adds ``ip_value`` and the covering block's ``keep`` columns (null when not located).
 
-    ``key`` must be unique per row of ``pings``.  Each row is probed once per
-    prefix length, left-joined to the blocks and reduced back to one row per
-    key with a ``max`` over (length, block), so no second join is needed.
+    Rows that repeat ``key`` are copies; one stays.  Each distinct valid
+    address is probed once per prefix length and keeps its longest block; rows
+    without a valid address bypass the join.
     """
-    parsed = parse_blocks(blocks).select(
-        "plen", "net_key", F.lit(True).alias("_hit"), *[F.col(c).alias(f"_b_{c}") for c in keep])
+    parsed = parse_blocks(blocks).select("plen", "net_key", F.struct("plen", *keep).alias("block"))
     lengths = prefix_lengths(blocks)
-    with_value = pings.withColumn("ip_value", ipv4_value(F.col(ip)))
-    others = [c for c in with_value.columns if c != key]
-    if not lengths:
-        return with_value.select("*", *[F.lit(None).alias(c) for c in keep])
-    probes = with_value.withColumn("plen", F.explode(F.array(*[F.lit(n) for n in lengths]))).withColumn(
-        "net_key", F.expr("shiftrightunsigned(ip_value, 32 - plen)")
-    )
-    joined = probes.join(parsed, ["plen", "net_key"], "left")
-    hit = F.when(F.col("_hit"), F.struct("plen", *[F.col(f"_b_{c}").alias(c) for c in keep]))
-    best = joined.groupBy(key).agg(
-        *[F.any_value(c).alias(c) for c in others],
-        F.max(hit).alias("_best"),
-    )
-    return best.select(key, *others, *[F.col(f"_best.{c}").alias(c) for c in keep])
+    rows = pings.dropDuplicates([key]).withColumn("ip_value", ipv4_value(F.col(ip)))
+    others = [c for c in rows.columns if c != key]
+    valid = rows.filter(F.col("ip_value").isNotNull())
+    probes = valid.select("ip_value").distinct().select(
+        "ip_value", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<int>")).alias("plen"))
+    found = (probes.withColumn("net_key", F.expr("shiftrightunsigned(ip_value, 32 - plen)"))
+             .join(parsed, ["plen", "net_key"]).groupBy("ip_value").agg(F.max("block").alias("block")))
+    located = valid.join(found, "ip_value", "left").select(key, *others, *[F.col(f"block.{c}").alias(c) for c in keep])
+    lost = rows.filter(F.col("ip_value").isNull()).select(
+        key, *others, *[F.lit(None).cast(blocks.schema[c].dataType).alias(c) for c in keep])
+    return located.unionByName(lost)

@@ -18,23 +18,24 @@ from mercator.functions.messages import json_text, parse_objects, variant_type
 UNKNOWN = "Unknown"
 
 
-FEATURES_ONLY = T.StructType([T.StructField("features", T.VariantType())])
+_PROPERTIES = T.StructType([T.StructField("feature_name", T.VariantType()), T.StructField("poi_category", T.VariantType())])
+FEATURES_ONLY = T.StructType([T.StructField("features", T.ArrayType(T.StructType([T.StructField("properties", _PROPERTIES)])))])
 
 
 def with_features(searches: DataFrame) -> DataFrame:
-    """Adds ``features``: the response's features as ARRAY<VARIANT>, null when the body does not count."""
+    """Adds ``features``: the response's features in order, null when the body does not count."""
     parsed = parse_objects(searches, F.col("body"), FEATURES_ONLY, "b")
-    arr = F.when(F.col("b_ok"), F.try_variant_get(F.col("b")["features"], "$", "array<variant>"))
+    arr = F.when(F.col("b_ok"), F.col("b")["features"])
     return parsed.withColumn("features", arr).drop("b_ok", "b")
 
 
 def place_name(feature: Column) -> Column:
-    name = json_text(F.try_variant_get(feature, "$.properties.feature_name", "variant"))
+    name = json_text(feature["properties"]["feature_name"])
     return F.coalesce(name, F.lit(UNKNOWN))
 
 
 def place_category(feature: Column) -> Column:
-    cat = F.try_variant_get(feature, "$.properties.poi_category", "variant")
+    cat = feature["properties"]["poi_category"]
     kind = variant_type(cat)
     return (
         F.when(kind.startswith("ARRAY"), F.try_variant_get(cat, "$", "array<string>"))

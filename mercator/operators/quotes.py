@@ -23,6 +23,7 @@ from mercator.functions.messages import (
     parse_objects,
     quote_fields,
     quote_schema,
+    quote_text,
 )
 from mercator.operators.ordered import with_previous
 
@@ -39,7 +40,7 @@ def flatten_quotes(messages: DataFrame, number_type: T.DataType = T.FloatType(),
 
     Bad messages give all-null fields; nothing is dropped.
     """
-    parsed = parse_objects(messages.select(*keep, "value"), decode_value(F.col("value")), quote_schema(number_type), "q")
+    parsed = parse_objects(messages.select(*keep, "value"), quote_text(decode_value(F.col("value"))), quote_schema(number_type), "q")
     return parsed.select(*keep, *quote_fields(F.col("q_ok"), F.col("q")))
 
 
@@ -56,17 +57,6 @@ def quote_quarantine(messages: DataFrame) -> DataFrame:
     )
 
 
-def latest_quotes(quotes: DataFrame) -> DataFrame:
-    """Per symbol, its message with the greatest (timestamp, partition, offset)."""
-    newest = F.max(F.struct("timestamp", "partition", "offset", *QUOTE_COLUMNS)).alias("m")
-    return (
-        quotes.filter(F.col("Symbol").isNotNull())
-        .groupBy("Symbol")
-        .agg(newest)
-        .select("Symbol", *[f"m.{c}" for c in QUOTE_COLUMNS], "m.timestamp", "m.partition", "m.offset")
-    )
-
-
 def quote_changes(quotes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Drops resent unchanged quotes.
 

@@ -62,7 +62,11 @@ def bar_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bars_in_period(spark: SparkSession, base_dir: str, symbols: Iterable[str] | None = None,
                    as_of: str = "2026-06-30", months: int = 1) -> DataFrame:
-    return barsrc.bars_in_period(load_clean_bars(spark, base_dir, symbols), as_of, months)
+    """Clean bars of the last ``months`` months; the range reaches the scan, as valid date texts sort like their days."""
+    end = F.to_date(F.lit(as_of))
+    low, high = spark.range(1).select(F.add_months(end, -months).cast("string"), end.cast("string")).first()
+    history = read_table(spark, base_dir, "bar_history").filter(F.col("date").between(low, high))
+    return barsrc.bars_in_period(barsrc.clean_bars(history, symbols), as_of, months)
 
 
 # --- indicators ------------------------------------------------------------
@@ -208,7 +212,7 @@ def _close_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def arima_110_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """ARIMA(1,1,0) per symbol; one stored model row per symbol, failures as a status."""
-    return write_table(arima110.fit_ar1_diff(_close_series(spark, base_dir)), spark, "arima_110_models")
+    return _fitted_110(spark, base_dir)[1]
 
 
 def _fitted_110(spark: SparkSession, base_dir: str):

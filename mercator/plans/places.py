@@ -87,7 +87,8 @@ def answer_prompts(spark: SparkSession, prompted: DataFrame, loader: Callable[[]
     distinct = prompted.filter(F.col("status") == "ok").select(user.alias("prompt_key"), "messages").dropDuplicates(["prompt_key"])
     answered = write_table(chat.chat_complete(distinct, loader=loader, max_tokens=max_tokens)
                            .select("prompt_key", "answer"), spark, "answers")
-    return prompted.withColumn("prompt_key", user).join(answered, "prompt_key", "left").drop("prompt_key")
+    ok = prompted.filter(F.col("status") == "ok").withColumn("prompt_key", user).join(answered, "prompt_key", "left").drop("prompt_key")
+    return ok.unionByName(prompted.filter(F.col("status") != "ok").withColumn("answer", F.lit(None).cast("string")))
 
 
 def answer_messages(spark: SparkSession, messages: DataFrame, base_dir: str,

@@ -8,6 +8,7 @@ and checkpoint under the shared checkpoint folder, one folder per run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercator.operators import quotes as ops
@@ -36,6 +37,20 @@ def quote_stream_double(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.quote_stream(spark, _source(base_dir), f"{run}/out", f"{run}/checkpoint", T.DoubleType())
 
 
+def quote_stream_from_time(spark: SparkSession, base_dir: str, start: str = "2026-03-16 00:00:00") -> DataFrame:
+    """A new consumer that begins, in each partition, at the first offset sent at or after ``start`` (UTC)."""
+    run = new_table_path(spark, "quote_stream_from_time")
+    sent = read_table(spark, base_dir, "quote_messages").filter(F.col("timestamp") >= F.lit(f"{start}+00:00").cast("timestamp"))
+    first = write_table(sent.groupBy("topic", "partition").agg(F.min("offset").alias("first")), spark, "first_offsets")
+    return streams.quote_stream(spark, _source(base_dir), f"{run}/out", f"{run}/checkpoint", first_offsets=first)
+
+
+def quote_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-minute open, high, low and close per symbol by producer time, late messages included."""
+    run = new_table_path(spark, "quote_bars")
+    return streams.quote_bars_stream(spark, _source(base_dir), f"{run}/out", f"{run}/checkpoint")
+
+
 def latest_quote_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest quote of every symbol, kept as streaming state."""
     run = new_table_path(spark, "latest_quote_per_symbol")

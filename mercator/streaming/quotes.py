@@ -1,9 +1,8 @@
 """Quote topic streams: flat quote rows, and the latest quote per symbol.
 
 ``quote_stream`` is the consumer of the quote topic: one typed row per message,
-appended exactly once to a file table.  Landed copies of a message (same
-topic, partition and offset) are dropped with a watermark-bounded
-de-duplication so the state does not grow with the topic.
+stored exactly once.  Landed copies of a message (same topic, partition and
+offset) are recognised by what earlier batches stored, however late they land.
 
 ``latest_quote_stream`` keeps one state row per symbol (a streaming ``max``
 over the ordering struct) and, in update mode, emits only the symbols that got
@@ -21,27 +20,58 @@ from pyspark.sql import types as T
 from mercator.functions.messages import QUOTE_COLUMNS
 from mercator.operators.quotes import MESSAGE_ID, flatten_quotes
 from mercator.sources.topics import read_topic_stream
-from mercator.streaming.runner import append_to_files, for_each_batch, start_every
-
-
-def quote_rows(messages: DataFrame, number_type: T.DataType = T.FloatType(), dedupe_delay: str = "1 day") -> DataFrame:
-    """Streaming messages -> flat quote rows, copies of a message dropped."""
-    unique = messages.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    return flatten_quotes(unique, number_type)
+from mercator.streaming.runner import append_to_files, each_message_once, for_each_batch, start_every
 
 
 def quote_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                  number_type: T.DataType = T.FloatType(), max_files_per_trigger: int | None = None,
-                 bootstrap: str | None = None, topic: str | None = None) -> DataFrame:
+                 bootstrap: str | None = None, topic: str | None = None, starting: str = "earliest",
+                 first_offsets: DataFrame | None = None) -> DataFrame:
     """Consumes the quote topic up to its current end and returns the output table.
 
     Calling it again with the same ``checkpoint`` resumes after the last
-    committed batch: one checkpoint per consumer name.
+    committed batch: one checkpoint per consumer name.  ``first_offsets``
+    (topic, partition, first) leaves out earlier messages and other partitions.
+    A broker never repeats a message; landed files may.
     """
-    msgs = read_topic_stream(spark, path=source, topic=topic, bootstrap=bootstrap,
+    msgs = read_topic_stream(spark, path=source, topic=topic, bootstrap=bootstrap, starting=starting,
                              max_files_per_trigger=max_files_per_trigger)
-    append_to_files(quote_rows(msgs, number_type), out_path, checkpoint)
-    return spark.read.parquet(out_path)
+    if first_offsets is not None:
+        msgs = msgs.join(first_offsets, ["topic", "partition"]).filter(F.col("offset") >= F.col("first")).drop("first")
+    if bootstrap:
+        append_to_files(flatten_quotes(msgs, number_type), out_path, checkpoint)
+        return spark.read.parquet(out_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        flatten_quotes(batch, number_type).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    each_message_once(msgs, write, out_path, checkpoint, MESSAGE_ID)
+    return spark.read.parquet(out_path).drop("batch_id")
+
+
+def quote_bars_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """One-minute bars per symbol by producer time, from landed quotes read as a stream.
+
+    Each batch stores what it adds to every bar.  A bar is the sum of its
+    parts, so a late message corrects its own minute whenever it arrives.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        flat = flatten_quotes(batch, keep=["timestamp", *MESSAGE_ID])
+        batch.select(*MESSAGE_ID).write.mode("overwrite").parquet(f"{out_path}/messages/batch_id={batch_id}")
+        priced = flat.filter(F.col("Symbol").isNotNull() & (F.abs("Close") < float("inf")))
+        order = F.struct("timestamp", "partition", "offset", F.col("Close").alias("price"))
+        parts = priced.groupBy(F.col("Symbol").alias("symbol"), F.date_trunc("minute", "timestamp").alias("minute")).agg(
+            F.min(order).alias("open"), F.max("Close").alias("high"), F.min("Close").alias("low"), F.max(order).alias("close"),
+            F.count("*").alias("n_quotes"))
+        parts.write.mode("overwrite").parquet(f"{out_path}/bars/batch_id={batch_id}")
+
+    msgs = read_topic_stream(spark, path=source, max_files_per_trigger=max_files_per_trigger)
+    each_message_once(msgs, write, f"{out_path}/messages", checkpoint, MESSAGE_ID)
+    merged = spark.read.parquet(f"{out_path}/bars").groupBy("symbol", "minute").agg(
+        F.min("open").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"), F.max("close").alias("close"),
+        F.sum("n_quotes").alias("n_quotes"))
+    return merged.select("symbol", "minute", F.col("open.price").alias("open"), "high", "low", F.col("close.price").alias("close"), "n_quotes")
 
 
 def latest_quote_state(messages: DataFrame) -> DataFrame:

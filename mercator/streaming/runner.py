@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -49,6 +49,26 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
     return run_available(writer)
 
 
+def each_message_once(messages: DataFrame, write: Callable[[DataFrame, int], None], stored: str, checkpoint: str,
+                      key: list[str]) -> StreamingQuery:
+    """Runs ``write(batch_df, batch_id)`` on messages that no earlier batch had, each one once.
+
+    ``write`` stores the keys of its batch under ``stored``/batch_id=N.  Copies
+    are dropped within the batch and against the stored keys in its offset
+    range, however late they land; a retried batch ignores its own first attempt.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(key)
+        if batch_id:
+            low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+            if low is not None:
+                earlier = batch.sparkSession.read.parquet(stored).where(F.col("batch_id") < batch_id).where(F.col("offset").between(low, high))
+                fresh = fresh.join(earlier.select(*key), key, "left_anti")
+        write(fresh, batch_id)
+
+    return for_each_batch(messages, apply, checkpoint)
+
+
 def start_every(writer: DataStreamWriter, every: str) -> StreamingQuery:
     """Starts a long-running query with a processing-time trigger (for example "10 seconds")."""
     return writer.trigger(processingTime=every).start()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,3 +79,44 @@ def test_location_requests(spark):
     for row, (v, want) in zip(rows, REQUESTS):
         r = row["r"]
         assert (r["lat"], r["lon"], r["taste"], r["status"]) == want, v
+
+
+# Made up: payloads that hold a good object but are not one JSON object.
+NOT_JSON = ['{%s}]}', '{%s}]', '{%s},', '{%s} x', '{%s}{%s}', '[{%s}]']
+
+
+@pytest.mark.parametrize("form", NOT_JSON + ["single quotes"])
+def test_text_that_is_not_one_json_object(spark, form):
+    from mercator.functions.messages import quote_failure
+    from mercator.operators.places import search_outcomes
+    from mercator.sources.changes import change_quarantine, read_changes
+
+    def broken(text: str) -> str:
+        return text.replace('"', "'") if form == "single quotes" else form.replace("%s", text[1:-1])
+
+    quote = broken('{"Close": 1.5, "symbol": "A"}')
+    request = broken('{"coordinates": [1, 2], "taste": "thai"}')
+    change = broken('{"after": {"id": 1}, "source": {"schema": "public", "table": "members", "lsn": 5, "ts_ms": 1}, "op": "c"}')
+    search = broken('{"features": [{"properties": {"feature_name": "A"}}]}')
+    row = spark.createDataFrame([(quote, request)], "q string, r string").select(
+        parse_quote(F.col("q")).alias("q"), quote_failure(F.col("q").cast("binary")).alias("f"),
+        parse_location_request(F.col("r")).alias("r")).first()
+    assert row.q.Close is None and row.q.Symbol is None and row.f == "bad_json" and row.r.status == "no_coordinates"
+    messages = spark.createDataFrame([("t", 0, 1, change.encode())], "topic string, partition int, offset bigint, value binary")
+    assert read_changes(messages).count() == 0 and change_quarantine(messages).first().reason == "bad_json"
+    searches = spark.createDataFrame([(1, 200, search)], "search_id bigint, status_code int, body string")
+    assert search_outcomes(searches).first().status == "no_places"
+
+
+def test_numbers_sent_as_text_are_null_and_tokens_are_not(spark):
+    text = '{"Open": "NaN", "High": "Infinity", "Low": "1.5", "Close": NaN, "symbol": "NaN"}'
+    q = spark.createDataFrame([(text.encode(),)], "v binary").select(parse_quote(decode_value(F.col("v"))).alias("q")).first().q
+    assert q.Open is None and q.High is None and q.Low is None and math.isnan(q.Close) and q.Symbol == "NaN"
+
+
+def test_a_repeated_key_keeps_the_response(spark):
+    from mercator.operators.places import extract_places
+
+    body = '{"features": [{"x": 1, "x": 2, "properties": {"feature_name": "A", "poi_category": ["bar"]}}, {"properties": null}]}'
+    rows = extract_places(spark.createDataFrame([(1, body)], "search_id bigint, body string")).orderBy("rank").collect()
+    assert [(r.name, r.category) for r in rows] == [("A", ["bar"]), ("Unknown", ["Unknown"])]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -79,3 +80,63 @@ def test_indicator_stream_over_many_batches(spark, sf001):
     got = indicator_stream(spark, f"{landed}/*.parquet", f"{run}/out", f"{run}/ck", indicator_rows,
                            INDICATOR_COLUMNS, max_files_per_trigger=1, buckets=4)
     _same(got, market.indicator_table(spark, sf001))
+
+
+def _land_with_copies(spark, table: str, sf_dir: str, parts: int = 8) -> tuple[str, str]:
+    """Two folders of shuffled files; a tenth of the messages lands twice, in different files."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.read.parquet(f"{sf_dir}/{table}.parquet")
+    place = F.pmod(F.xxhash64("offset", "value"), F.lit(parts))
+    again = rows.filter(F.pmod(F.hash("offset"), F.lit(10)) == 0).withColumn("_part", F.pmod(place + 3, F.lit(parts)))
+    landed = rows.withColumn("_part", place).union(again)
+    for name, half in (("first", F.col("_part") < parts // 2), ("rest", F.col("_part") >= parts // 2)):
+        landed.filter(half).repartition(parts // 2, "_part").drop("_part").write.parquet(f"{folder}/{name}/files")
+    return folder, f"{folder}/landing"
+
+
+def _in_two_runs(spark, table: str, sf_dir: str, consume):
+    """Runs a consumer on half of the files, lands the rest and runs it again."""
+    folder, landing = _land_with_copies(spark, table, sf_dir)
+    os.makedirs(landing)
+    os.symlink(f"{folder}/first/files", f"{landing}/first")
+    consume(f"{landing}/*/*.parquet", folder)
+    os.symlink(f"{folder}/rest/files", f"{landing}/rest")
+    return consume(f"{landing}/*/*.parquet", folder)
+
+
+def test_quotes_arrive_once_over_many_batches(spark, sf001):
+    from mercator.streaming.quotes import quote_stream
+
+    got = _in_two_runs(spark, "quote_messages", sf001, lambda source, run: quote_stream(
+        spark, source, f"{run}/out", f"{run}/ck", max_files_per_trigger=1))
+    _same(got, quote_ops.flatten_quotes(quote_ops.unique_messages(spark.read.parquet(f"{sf001}/quote_messages.parquet"))))
+
+
+def test_requests_are_answered_once_over_many_batches(spark, sf001):
+    from mercator.streaming.recommend import recommend_stream
+
+    got = _in_two_runs(spark, "location_messages", sf001, lambda source, run: recommend_stream(
+        spark, source, f"{run}/out", f"{run}/ck", places.parse_requests, max_files_per_trigger=1))
+    _same(got, places.parse_location_requests(spark, sf001))
+
+
+def test_quote_bars_correct_late_minutes(spark, sf001):
+    from mercator.streaming.quotes import quote_bars_stream
+
+    got = _in_two_runs(spark, "quote_messages", sf001, lambda source, run: quote_bars_stream(
+        spark, source, f"{run}/out", f"{run}/ck", max_files_per_trigger=1)).toPandas()
+    flat = quote_ops.flatten_quotes(spark.read.parquet(f"{sf001}/quote_messages.parquet"), keep=["timestamp", "partition", "offset"])
+    rows = flat.toPandas().drop_duplicates(["partition", "offset"])
+    rows = rows[rows.Symbol.notna() & rows.Close.abs().lt(math.inf)].sort_values(["timestamp", "partition", "offset"])
+    want = rows.groupby(["Symbol", rows.timestamp.dt.floor("min")]).Close.agg(["first", "max", "min", "last", "count"])
+    got = got.set_index(["symbol", "minute"]).sort_index()
+    assert got.index.tolist() == want.index.tolist()
+    assert (got.to_numpy() == want.to_numpy()).all()
+
+
+def test_consumer_from_a_chosen_time(spark, sf001):
+    got = {tuple(r) for r in quotes.quote_stream_from_time(spark, sf001).select("partition", "offset").collect()}
+    rows = spark.read.parquet(f"{sf001}/quote_messages.parquet").select("partition", "offset", "timestamp").toPandas()
+    first = rows[rows.timestamp >= "2026-03-16"].groupby("partition").offset.min()
+    want = {(p, o) for p, o in zip(rows.partition, rows.offset) if o >= first.get(p, math.inf)}
+    assert got == want
