@@ -121,24 +121,6 @@ def latest_location_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, f"{base_dir.rstrip('/')}/device_pings.parquet", blocks, f"{run}/out", f"{run}/checkpoint")
 
 
-def chat_complete(spark: SparkSession, base_dir: str, loader: Callable[[], object] = chat.listing_model) -> DataFrame:
-    """Batch inference over the prompt column of every ok request: its messages and first-choice text."""
-    ok = _prompts(spark, base_dir).filter(F.col("status") == "ok").select(*MESSAGE_ID, "messages")
-    return write_table(chat.chat_complete(ok, loader=loader), spark, "chat_answers")
-
-
-def count_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tokens of the system message and of the whole prompt (both messages) per ok request."""
-    ok = _prompts(spark, base_dir).filter(F.col("status") == "ok")
-    system = F.col("messages")[0]["content"]
-    whole = F.concat_ws("\n", F.col("messages")[0]["content"], F.col("messages")[1]["content"])
-    return ok.select(
-        *MESSAGE_ID,
-        chat.token_count(system).alias("system_tokens"),
-        chat.token_count(whole).alias("prompt_tokens"),
-    )
-
-
 # --- stored search responses ---------------------------------------------------
 
 

@@ -94,3 +94,18 @@ def test_number_text():
     assert shortest_plain(3.5) == "3.5" and shortest_plain(12.0) == "12.0" and shortest_plain(1e16) == "10000000000000000.0"
     assert shortest_plain(0.1 + 0.2) == "0.30000000000000004"
     assert two_decimals(1.005) == "1.00" and two_decimals(0.125) == "0.13" and two_decimals(-0.125) == "-0.13"
+
+
+def test_change_lag_by_hour(spark):
+    from mercator.sources.changes import change_lag
+
+    # Made up: two tables, one repeated message, one late hour, and changes without a usable time.
+    def change(table, ts, op='"u"'):
+        return f'{{"source": {{"schema": "s", "table": {table}, "lsn": 1, "ts_ms": {ts}}}, "op": {op}}}'.encode()
+
+    hour = 3_600_000
+    rows = [(0, hour + 10, change('"a"', hour)), (1, hour + 30, change('"a"', hour)), (2, hour + 5, change('"a"', hour + 9)), (2, hour + 5, change('"a"', hour + 9)),
+            (3, 2 * hour, change('"a"', 0)), (4, hour, change('"a"', '"5"')), (5, hour, change('7', 0)), (6, hour, change('"b"', 1.5)), (7, hour, None)]
+    df = spark.createDataFrame(rows, "offset bigint, ms bigint, value binary").selectExpr("'t' topic", "0 partition", "offset", "timestamp_millis(ms) timestamp", "value")
+    got = sorted((r.table_name, r.hour.hour, r.n_changes, r.p50_lag_ms, r.p95_lag_ms, r.max_lag_ms) for r in change_lag(df).collect())
+    assert [(t, *rest) for t, _, *rest in got] == [("s.a", 3, 10, 30, 30), ("s.a", 1, 2 * hour, 2 * hour, 2 * hour)]
