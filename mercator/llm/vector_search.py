@@ -21,7 +21,8 @@ PIVOTS = 16
 SCALE = 64
 QUERY_BLOCK = 4096
 CANDIDATES = 16384
-STEP = 64
+GROUP = 64
+STEP = 256
 
 
 def _matrix(column: pa.Array, width: int = 0) -> np.ndarray:
@@ -47,40 +48,58 @@ def _table(pivots):
     return run
 
 
+def _merge(scores: np.ndarray, found: np.ndarray, more: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row the k best of what it holds and of new scores; ties go to the smaller id."""
+    rows, k = scores.shape
+    row, at = np.nonzero(more >= scores[:, -1:])
+    values, names = np.concatenate([scores.reshape(-1), more[row, at]]), np.concatenate([found.reshape(-1), ids[at]])
+    row = np.concatenate([np.repeat(np.arange(rows), k), row])
+    order = np.lexsort((names, -values, row))
+    place = np.arange(len(row)) - np.searchsorted(row[order], np.arange(rows))[row[order]]
+    top = order[place < k]
+    return values[top].reshape(rows, k), names[top].reshape(rows, k)
+
+
 def _search(queries, k: int):
-    """The k best candidates of this partition for every query of the block."""
+    """The k best candidates of this partition for every query of the block.
+
+    Queries near the same pivot go together: candidates are evaluated in the
+    order of their best chance with any of them, in growing steps, until no
+    bound reaches a query's k-th best score.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, q, q_squares, q_far = queries.value
+        groups = np.array_split(np.argsort(q_far.argmin(axis=1), kind="stable"), -(-len(own) // GROUP))
+        best, found = np.full((len(own), k), -np.inf), np.zeros((len(own), k), np.int64)
         held: list[pa.RecordBatch] = []
-        best = [(np.zeros(0), np.zeros(0, np.int64))] * len(own)
 
         def search() -> None:
             part = pa.Table.from_batches(held).combine_chunks()
             held.clear()
             ids, x = part.column("vec_id").to_numpy(), _matrix(part.column("v").chunk(0), q.shape[1])
-            query = np.pad(q, ((0, 0), (0, x.shape[1] - q.shape[1])))
             squares, far = part.column("squares").to_numpy(), _matrix(part.column("far").chunk(0)).T.astype(np.float32)
-            for i in range(len(own)):
-                apart = np.zeros(len(ids), np.float32)
+            # Sums of products stay below 2^24 for such lengths, so single precision is exact.
+            exact = np.float32 if max(squares.max(), q_squares.max()) < 2 ** 24 else np.float64
+            x, query = x.astype(exact), np.pad(q, ((0, 0), (0, x.shape[1] - q.shape[1]))).astype(exact)
+            for group in groups:
+                apart = np.zeros((len(group), len(ids)), np.float32)
                 for j in range(len(far)):
-                    np.maximum(apart, np.abs(far[j] - np.float32(q_far[i, j])), out=apart)
+                    np.maximum(apart, np.abs(far[j] - q_far[group, j, None].astype(np.float32)), out=apart)
                 # Two units cover the rounding of the stored distances.
                 apart = np.maximum(apart.astype(np.float64) * (1 - 1e-5) - 1e-2, 0)
-                bound = (q_squares[i] + squares - apart * apart) / 2 + 2
-                scores, found = best[i]
-                least = scores[-1] if len(scores) == k else -np.inf
-                order = np.flatnonzero(bound >= least)
-                order = order[np.argsort(-bound[order])]
-                for at in range(0, len(order), STEP):
-                    rows = order[at:at + STEP]
-                    if len(scores) == k and bound[rows[0]] < scores[-1]:
-                        break
-                    rows = rows[ids[rows] != own[i]]
-                    scores, found = np.concatenate([scores, x[rows] @ query[i]]), np.concatenate([found, ids[rows]])
-                    top = np.lexsort((found, -scores))[:k]
-                    scores, found = scores[top], found[top]
-                best[i] = (scores, found)
+                bound = (q_squares[group, None] + squares - apart * apart) / 2 + 2
+                scores, names = best[group], found[group]
+                order = np.argsort(-(bound - np.maximum(scores[:, -1:], -1e300)).max(axis=0))
+                step = STEP
+                while len(order):
+                    rows, order = order[:step], order[step:]
+                    products = (query[group] @ x[rows].T).astype(np.float64)
+                    products[ids[rows] == own[group, None]] = -np.inf
+                    scores, names = _merge(scores, names, products, ids[rows])
+                    order = order[(bound[:, order] >= scores[:, -1:]).any(axis=0)]
+                    step *= 8
+                best[group], found[group] = scores, names
 
         for batch in batches:
             held.append(batch)
@@ -89,10 +108,11 @@ def _search(queries, k: int):
         if sum(b.num_rows for b in held):
             search()
         for low in range(0, len(own), 512):
-            some = best[low:low + 512]
+            scores = best[low:low + 512]
+            row, at = np.nonzero(scores > -np.inf)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(own[low:low + 512], [len(s) for s, _ in some])), pa.array(np.concatenate([f for _, f in some])),
-                 pa.array(np.concatenate([s for s, _ in some]).astype(np.int64))], ["query_id", "vec_id", "score"])
+                [pa.array(own[low + row]), pa.array(found[low + row, at]), pa.array(scores[row, at].astype(np.int64))],
+                ["query_id", "vec_id", "score"])
 
     return run
 
