@@ -1,40 +1,37 @@
 """Exact k-nearest places on the sphere without a cross join.
 
-Points and places are mapped to the unit sphere and bucketed into cubes of
-side ``s`` (in chord units).  A point joins only the places of its 27
-neighbouring cubes: an equi-join on the cube id.  Every place within chord
-distance ``s`` of the point lies in those cubes, so a point is *settled* once
-at least ``k`` candidates lie within ``s - margin``: no place outside the
-neighbourhood can then be nearer, or tie at millimetre precision, than the
-``k``-th candidate found.  Unsettled points move on to cubes of twice the side,
-up to ``s >= 2`` where the neighbourhood covers the whole sphere, so poles and
-the antimeridian need no special case.
+Points and places lie on the unit sphere inside a cube that is halved along
+each axis again and again.  Both sides walk down these cubes together: for every cube with
+points, the counts of places per cube give a distance within which the k-th
+nearest place must lie, and only cubes that reach into it are kept and split
+further.  The walk ends where the kept cubes hold few places each; only then do points
+meet places, by an equi-join on the kept cubes.  A point far from everything
+keeps the few cubes that can hold its nearest places, however far they are, and poles
+and the antimeridian need no special case.
 
 Each distinct coordinate is searched once.  Candidates are ranked per point
 with ``row_number() <= k``, which Spark plans as a group limit applied before
-the shuffle.  Every round's settled results and the pending points are written
-under the shared folder, which cuts the lineage between rounds.
+the shuffle.  The kept cubes are written under the shared folder every few
+levels, which cuts the lineage.
 """
 
 from __future__ import annotations
 
-import itertools
-import logging
-import math
-import time
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercator.functions.geo import EARTH_RADIUS_M, floor_mm, haversine_m, unit_vector
-from mercator.storage import new_table_path
-
-log = logging.getLogger(__name__)
-
-# Offsets of the 27 cubes around (and including) a point's own cube.
-NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
-
-# Settling margin in chord units: about 6 mm on the Earth's surface, more than
+from mercator.functions.geo import floor_mm, haversine_m, unit_vector
+from mercator.storage import write_table
+
+# Halvings of the outer cube (side 2): the finest cubes measure about 12 m.
+DEPTH = 20
+# Bits of a cube's id per axis.
+BITS = 21
+# Levels walked between two written tables.
+STRIDE = 3
+# Places per cube, as a typical place sees it, at which the walk ends.
+CROWD = 12
+# Margin in chord units: about 6 mm on the Earth's surface, more than
 # the 1 mm distance resolution plus rounding.
 MARGIN = 1e-9
 
@@ -46,131 +43,79 @@ def restaurant_candidates(places: DataFrame, category: str = "restaurant") -> Da
     )
 
 
-def _with_xyz(df: DataFrame, prefix: str) -> DataFrame:
+def _with_cube(df: DataFrame) -> DataFrame:
+    """Adds the unit vector x, y, z and the id of the finest cube around it."""
     x, y, z = unit_vector(F.col("lat"), F.col("lon"))
-    return df.withColumns({f"{prefix}x": x, f"{prefix}y": y, f"{prefix}z": z})
+    df = df.withColumns({"x": x, "y": y, "z": z})
+    steps = [F.least(F.floor((F.col(a) + 1) * 2.0 ** (DEPTH - 1)), F.lit(2 ** DEPTH - 1)).cast("long") for a in "xyz"]
+    return df.withColumn("cube", F.shiftleft(steps[0], 2 * BITS) + F.shiftleft(steps[1], BITS) + steps[2])
 
 
-def _cell(prefix: str, s: float) -> list:
-    return [F.floor(F.col(f"{prefix}{a}") / F.lit(s)).cast("long").alias(f"c{a}") for a in "xyz"]
+def _up(cube: Column, levels: int) -> Column:
+    """The id of the cube ``levels`` halvings coarser."""
+    axis = (1 << (BITS - levels)) - 1
+    return F.shiftright(cube, levels).bitwiseAND(F.lit(axis | axis << BITS | axis << 2 * BITS))
 
 
-def starting_cube(places_xyz: DataFrame, budget: int = 4096, finest: int = 20, coarsest: int = 10) -> float:
-    """The coarsest cube side 2^-e (e from ``finest`` to ``coarsest``) whose densest
-    27-cube neighbourhood holds at most ``budget`` places.
+def _steps_apart(a: Column, b: Column) -> list[Column]:
+    """Per axis, how many cubes lie between two cubes of one level."""
+    def along(cube: Column, i: int) -> Column:
+        return F.shiftright(cube, i * BITS).bitwiseAND(F.lit((1 << BITS) - 1))
 
-    One pass counts places per cube at every candidate size (a combinable
-    count); only one maximum per size reaches the driver.
-    """
-    sizes = list(range(finest, coarsest - 1, -1))
-    cubes = F.array(*[
-        F.struct(F.lit(e).alias("e"), *[F.floor(F.col(f"q{a}") * F.lit(2.0 ** e)).cast("long").alias(a) for a in "xyz"])
-        for e in sizes
-    ])
-    counts = (
-        places_xyz.select(F.explode(cubes).alias("c"))
-        .groupBy("c.e", "c.x", "c.y", "c.z").count()
-        .groupBy("e").agg(F.max("count").alias("densest"))
-    )
-    densest = {r["e"]: r["densest"] for r in counts.collect()}
-    chosen = finest
-    for e in sizes:
-        if densest.get(e, 0) * len(NEIGHBOURS) <= budget:
-            chosen = e
-    return 2.0 ** -chosen
+    return [F.abs(along(a, i) - along(b, i)).cast("double") for i in range(3)]
+
+
+def _length(parts: list[Column]) -> Column:
+    return F.sqrt(parts[0] * parts[0] + parts[1] * parts[1] + parts[2] * parts[2])
+
+
+def _split(kept: DataFrame, points: DataFrame, places: DataFrame, level: int, k: int) -> DataFrame:
+    """Kept pairs of cubes one level finer: q with points, p with n places, and the reach of q's k nearest."""
+    side, up = 2.0 ** (1 - level), DEPTH - level
+    q = points.select(_up(F.col("cube"), up).alias("q")).distinct().withColumn("q_up", _up(F.col("q"), 1))
+    p = places.groupBy(_up(F.col("cube"), up).alias("p")).agg(F.sum("n").alias("n")).withColumn("p_up", _up(F.col("p"), 1))
+    pairs = kept.select(F.col("q").alias("q_up"), F.col("p").alias("p_up"), "reach").join(q, "q_up").join(p, "p_up")
+    steps = _steps_apart(F.col("q"), F.col("p"))
+    pairs = pairs.select(
+        "q", "p", "n", "reach",
+        (_length([F.greatest(d - 1, F.lit(0.0)) for d in steps]) * side).alias("near"),
+        (_length([d + 1 for d in steps]) * side).alias("far"),
+    ).filter(F.col("near") <= F.col("reach") + MARGIN)
+    own = Window.partitionBy("q")
+    within = F.sum("n").over(own.orderBy("far", "p").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reach = F.coalesce(F.min(F.when(F.col("within") >= k, F.col("far"))).over(own), F.col("reach"))
+    return (pairs.withColumn("within", within).withColumn("reach", F.least(reach, "reach"))
+            .filter(F.col("near") <= F.col("reach") + MARGIN).select("q", "p", "n", "reach"))
 
 
 def nearest_k(spark: SparkSession, points: DataFrame, places: DataFrame, k: int = 10,
-              start_chord: float | None = None, growth: float = 4.0,
-              place_cols: tuple[str, ...] = ("name", "categories"),
-              broadcast_rows: int = 2_000_000, final_pairs: int = 2_000_000) -> DataFrame:
+              place_cols: tuple[str, ...] = ("name", "categories")) -> DataFrame:
     """For each distinct (lat, lon) in ``points``: its ``k`` nearest ``places``.
 
     Returns (lat, lon, rank, place_id, *place_cols, distance_m), rank 1 the
     nearest; distance is haversine on a sphere of radius 6,371,008.8 m floored
     to millimetres, ties broken by the smaller place_id.  Fewer rows when fewer
-    places exist.  ``start_chord`` is the first cube side in chord units
-    (2^-12 is about 1.6 km); by default it is chosen from the density of the
-    places (:func:`starting_cube`), so denser data starts with finer cubes and
-    the first round's candidate pairs stay bounded.  ``growth`` is the factor
-    between rounds.
-
-    Each round counts its pending points; when 27 probes per point stay under
-    ``broadcast_rows`` the probe side is broadcast, so the place side is read
-    in place instead of being shuffled onto the few cube ids of coarse rounds.
-    Once the pending points times the places fit ``final_pairs`` distance
-    evaluations, the search goes straight to the whole-sphere round instead of
-    paying a full scan of the places per intermediate round.
+    places exist.
     """
-    run = new_table_path(spark, "nearest_places")
-    pts = _with_xyz(points.select("lat", "lon").distinct(), "p")
-    plc = _with_xyz(places.select("place_id", *place_cols, "lat", "lon"), "q").withColumnsRenamed(
-        {"lat": "q_lat", "lon": "q_lon"})
-    pts.write.parquet(f"{run}/pending_0")
-    pending = spark.read.parquet(f"{run}/pending_0")
-    offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in NEIGHBOURS])
-    if start_chord is None:
-        start_chord = starting_cube(plc)
-    log.info("nearest search starts with cubes of side %.3g", start_chord)
-    s, level, outputs = start_chord, 0, []
-    n_pending = pending.count()
-    n_places = plc.count()
-    while n_pending > 0:
-        if n_pending * n_places <= final_pairs:
-            s = max(s, 2.0)
-        started = time.time()
-        last = s >= 2.0
-        # Radius of the ball around the point that lies inside its 27-cube block.
-        cells = pending.select("*", *_cell("p", s))
-        radius = F.least(*[
-            F.least(F.col(f"p{a}") - (F.col(f"c{a}") - 1) * F.lit(s), (F.col(f"c{a}") + 2) * F.lit(s) - F.col(f"p{a}"))
-            for a in "xyz"
-        ])
-        probe = cells.withColumn("radius", radius).withColumn("off", F.explode(offsets)).select(
-            "lat", "lon", "px", "py", "pz", "radius",
-            (F.col("cx") + F.col("off")[0]).alias("cx"),
-            (F.col("cy") + F.col("off")[1]).alias("cy"),
-            (F.col("cz") + F.col("off")[2]).alias("cz"),
-        )
-        if n_pending * len(NEIGHBOURS) <= broadcast_rows:
-            probe = F.broadcast(probe)
-        cand = probe.join(plc.select("*", *_cell("q", s)), ["cx", "cy", "cz"])
-        chord = F.sqrt(F.pow(F.col("px") - F.col("qx"), 2) + F.pow(F.col("py") - F.col("qy"), 2)
-                       + F.pow(F.col("pz") - F.col("qz"), 2))
-        cand = cand.select(
-            "lat", "lon", "place_id", *place_cols,
-            (chord <= F.col("radius") - F.lit(MARGIN)).alias("close"),
-            floor_mm(haversine_m(F.col("lat"), F.col("lon"), F.col("q_lat"), F.col("q_lon"))).alias("distance_m"),
-        )
-        per_point = Window.partitionBy("lat", "lon")
-        top = (
-            cand.withColumn("rank", F.row_number().over(per_point.orderBy("distance_m", "place_id")))
-            .filter(F.col("rank") <= k)
-        )
-        # Distance grows with the chord, so the point is settled exactly when all of its
-        # k nearest candidates lie inside the guaranteed ball (counted on the top-k rows only).
-        settled = F.lit(True) if last else (F.sum(F.col("close").cast("int")).over(per_point) == k)
-        level_path = f"{run}/level_{level}"
-        top.withColumn("settled", settled).select(
-            "lat", "lon", F.col("rank").cast("int").alias("rank"), "place_id", *place_cols, "distance_m", "settled"
-        ).write.parquet(level_path)
-        outputs.append(level_path)
-        if last:
-            break
-        done = spark.read.parquet(level_path).filter("settled").select("lat", "lon")
-        level += 1
-        pending.join(done, ["lat", "lon"], "left_anti").write.parquet(f"{run}/pending_{level}")
-        pending = spark.read.parquet(f"{run}/pending_{level}")
-        n_pending = pending.count()
-        log.info("nearest round %d (cube %.3g): %.1fs, %d points left", level - 1, s, time.time() - started, n_pending)
-        s *= growth
-    if outputs:
-        return spark.read.parquet(*outputs).filter("settled").drop("settled")
-    return spark.createDataFrame(
-        [], "lat double, lon double, rank int, place_id long" + "".join(
-            f", {c} {places.schema[c].dataType.simpleString()}" for c in place_cols) + ", distance_m double")
-
-
-def chord_of_metres(metres: float) -> float:
-    """Chord length on the unit sphere of a great-circle distance in metres."""
-    return 2.0 * math.sin(metres / (2.0 * EARTH_RADIUS_M))
+    pts = write_table(_with_cube(points.select("lat", "lon").distinct()), spark, "nearest_points")
+    plc = _with_cube(places.select("place_id", *place_cols, "lat", "lon"))
+    counts = write_table(plc.groupBy("cube").agg(F.count("*").alias("n")), spark, "places_per_cube")
+    kept = spark.range(1).select(F.lit(0).cast("long").alias("q"), F.lit(0).cast("long").alias("p"), F.lit(4.0).alias("reach"))
+    for level in range(1, DEPTH + 1):
+        kept = _split(kept, pts, counts, level, k)
+        if level % STRIDE == 0 or level == DEPTH:
+            kept = write_table(kept, spark, "kept_cubes")
+            crowd = kept.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0]
+            if crowd is None or crowd <= CROWD:
+                break
+    up = DEPTH - level
+    near = pts.withColumn("q", _up(F.col("cube"), up)).drop("cube").join(kept.select("q", "p", "reach"), "q")
+    found = plc.withColumn("p", _up(F.col("cube"), up)).drop("cube").withColumnsRenamed(
+        {"lat": "p_lat", "lon": "p_lon", "x": "px", "y": "py", "z": "pz"})
+    chord = _length([F.col(a) - F.col(f"p{a}") for a in "xyz"])
+    best = Window.partitionBy("lat", "lon").orderBy("distance_m", "place_id")
+    ranked = near.join(found, "p").filter(chord <= F.col("reach") + MARGIN).select(
+        "lat", "lon", "place_id", *place_cols,
+        floor_mm(haversine_m(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon"))).alias("distance_m"),
+    ).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return write_table(ranked.select("lat", "lon", "rank", "place_id", *place_cols, "distance_m"), spark, "nearest_places")

@@ -51,6 +51,17 @@ def test_poles_antimeridian_ties_and_few(spark):
     _check(spark, pts, plc[:4], 10)  # fewer candidates than k
 
 
+def test_dense_cities_and_isolated_points(spark):
+    rng = np.random.default_rng(11)
+    plc = [(i, float(la), float(lo)) for i, (la, lo) in enumerate(np.concatenate([
+        rng.normal((48.8, 2.3), 0.01, (3000, 2)), rng.normal((-33.9, 151.2), 0.2, (500, 2)), rng.uniform(-60, 60, (20, 2))]))]
+    pts = [(float(la), float(lo)) for la, lo in rng.normal((48.8, 2.3), 0.02, (40, 2))]
+    # Odd rows: points in open sea, at a pole and opposite the dense city.
+    pts += [(-45.0, -120.0), (-90.0, 0.0), (-48.8, -177.7), (0.0, 0.0)]
+    _check(spark, pts, plc, 10)
+    _check(spark, pts, [], 10)
+
+
 def test_nearest_places_equals_brute_force(spark, sf001):
     requests = P.parse_location_requests(spark, sf001).filter(F.col("status") == "ok")
     got = P.nearest_places(spark, sf001).toPandas()
