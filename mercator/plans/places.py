@@ -178,6 +178,30 @@ def publish_location_requests(spark: SparkSession, base_dir: str, topic_path: st
     return msgs
 
 
+def send_locations(located: DataFrame, **topic: str) -> None:
+    """Sends the place request of each located device to the request topic (``path`` or ``bootstrap``)."""
+    taste = F.coalesce(F.col("taste"), F.lit(DEFAULT_TASTE))
+    write_topic(located.select(request_value(F.col("lat"), F.col("lon"), taste).alias("value")), topic=REQUEST_TOPIC, **topic)
+
+
+def publish_locations_on_timer(spark: SparkSession, base_dir: str, every: str = "360 seconds",
+                               topic_path: str | None = None) -> DataFrame:
+    """What the periodic location publisher sends over the landed pings: per interval, each device's newest ping.
+
+    Intervals follow the ping times, so the messages do not depend on when or in
+    which order pings landed.
+    """
+    pings = _pings(spark, base_dir).filter(F.col("pinged_at").isNotNull())
+    newest = pings.groupBy("device_id", F.window("pinged_at", every).alias("w")).agg(
+        F.max(F.struct("pinged_at", "ping_id", "ip", "taste")).alias("p"))
+    located = iplookup.locate(newest.select("device_id", F.col("w.end").alias("sent_at"), "p.ping_id", "p.ip", "p.taste"),
+                              read_table(spark, base_dir, "ip_blocks"))
+    value = request_value(F.col("lat"), F.col("lon"), F.coalesce(F.col("taste"), F.lit(DEFAULT_TASTE)))
+    msgs = write_table(located.select("device_id", "sent_at", "ping_id", value.alias("value")), spark, "timed_location_messages")
+    write_topic(msgs, topic=REQUEST_TOPIC, path=topic_path or new_table_path(spark, REQUEST_TOPIC))
+    return msgs
+
+
 def recommend_from_devices(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Device pings straight to recommendation prompts."""
     located = iplookup.locate(_pings(spark, base_dir), read_table(spark, base_dir, "ip_blocks"))

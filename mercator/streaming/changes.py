@@ -21,7 +21,8 @@ from mercator.streaming.snapshots import BucketedSnapshots
 
 def apply_changes_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                          tables: list[str] | None = None, max_files_per_trigger: int | None = None,
-                         bootstrap: str | None = None, topic: str | None = None, buckets: int = 64) -> DataFrame:
+                         bootstrap: str | None = None, topic: str | None = None, buckets: int = 4,
+                         bucket_rows: int = 4_000_000) -> DataFrame:
     """Consumes the change feed up to its current end; returns the newest published table.
 
     The change state (one row per key, delete markers included) is a bucketed
@@ -31,13 +32,13 @@ def apply_changes_stream(spark: SparkSession, source: str, out_dir: str, checkpo
     """
     msgs = read_topic_stream(spark, path=source, topic=topic, bootstrap=bootstrap,
                              max_files_per_trigger=max_files_per_trigger)
-    store = BucketedSnapshots(spark, f"{out_dir}/state", "id", buckets)
+    store = BucketedSnapshots(spark, f"{out_dir}/state", "id", buckets, bucket_rows)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incoming = f"{out_dir}/incoming/batch_id={batch_id}"
         change_state(read_changes(batch, tables, unique=False)).write.mode("overwrite").parquet(incoming)
         newer = spark.read.parquet(incoming)
-        touched = store.touched(newer)
+        touched = store.touched(newer, batch_id)
         old = store.read(batch_id - 1, touched, newer.schema)
         merged = newer if old is None else merge_state(old, newer)
         store.commit(batch_id, merged.select(*newer.columns), touched)

@@ -8,6 +8,8 @@ written under the batch id; the current table is each device's newest row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from mercator.streaming.runner import run_available, start_every
 
 
 def _location_writer(spark: SparkSession, pings_source: str, blocks: DataFrame, out_dir: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None):
+                     max_files_per_trigger: int | None = None, send: Callable[[DataFrame], None] | None = None):
     schema = spark.read.parquet(pings_source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -28,7 +30,10 @@ def _location_writer(spark: SparkSession, pings_source: str, blocks: DataFrame,
     def publish(batch: DataFrame, batch_id: int) -> None:
         winners = batch.select("device_id", "p.pinged_at", "p.ping_id", "p.ip", "p.taste")
         located = locate(winners, blocks, key="device_id", keep=("lat", "lon"))
-        located.drop("ip", "ip_value").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        path = f"{out_dir}/batch_id={batch_id}"
+        located.drop("ip", "ip_value").write.mode("overwrite").parquet(path)
+        if send is not None:
+            send(spark.read.parquet(path))
 
     return state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
 
@@ -41,9 +46,12 @@ def latest_location_stream(spark: SparkSession, pings_source: str, blocks: DataF
 
 
 def start_latest_location_publisher(spark: SparkSession, pings_source: str, blocks: DataFrame, out_dir: str,
-                                    checkpoint: str, every: str = "360 seconds"):
-    """Long-running publisher: every ``every``, the devices with new pings are located and written."""
-    return start_every(_location_writer(spark, pings_source, blocks, out_dir, checkpoint), every)
+                                    checkpoint: str, send: Callable[[DataFrame], None], every: str = "360 seconds"):
+    """Long-running publisher: every ``every``, the devices with new pings are located, stored and given to ``send``.
+
+    A failed send fails the batch, which is then sent again.
+    """
+    return start_every(_location_writer(spark, pings_source, blocks, out_dir, checkpoint, send=send), every)
 
 
 def current_locations(updates: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from mercator.streaming.snapshots import BucketedSnapshots
 
 def indicator_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                      indicator_rows, columns: list[str], max_files_per_trigger: int | None = None,
-                     buckets: int = 64) -> DataFrame:
+                     buckets: int = 4, bucket_rows: int = 4_000_000) -> DataFrame:
     """Consumes landed bar files up to their current end; returns the newest indicator table.
 
     ``indicator_rows`` maps clean bars to indicator rows (the batch job's own
@@ -35,20 +35,21 @@ def indicator_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     landed = reader.parquet(stream_path(source))
-    state = BucketedSnapshots(spark, f"{out_dir}/state", "symbol", buckets)
-    table = BucketedSnapshots(spark, f"{out_dir}/table", "symbol", buckets)
+    state = BucketedSnapshots(spark, f"{out_dir}/state", "symbol", buckets, bucket_rows)
+    table = BucketedSnapshots(spark, f"{out_dir}/table", "symbol", buckets, bucket_rows)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incoming = f"{out_dir}/incoming/batch_id={batch_id}"
         barsrc.day_extremes(barsrc.typed_bars(batch)).write.mode("overwrite").parquet(incoming)
         extremes = spark.read.parquet(incoming)
         symbols = extremes.select("symbol").distinct()
-        touched = state.touched(symbols)
+        touched = state.touched(symbols, batch_id)
         old = state.read(batch_id - 1, touched, extremes.schema)
         merged = extremes if old is None else barsrc.merge_extremes(old.unionByName(extremes))
         state.commit(batch_id, merged.select(*extremes.columns), touched)
         current = state.read(batch_id, touched, extremes.schema)
         fresh = indicator_rows(barsrc.bars_from_extremes(current.join(symbols, "symbol", "left_semi"))).select(*columns)
+        touched = table.touched(symbols, batch_id)
         kept = table.read(batch_id - 1, touched)
         if kept is not None:
             fresh = kept.select(*columns).join(symbols, "symbol", "left_anti").unionByName(fresh)

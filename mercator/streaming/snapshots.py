@@ -1,41 +1,49 @@
 """Versioned keyed tables for micro-batch jobs that publish a snapshot per batch.
 
-The table is split into ``buckets`` by a hash of its key.  A micro-batch
+The table is split into buckets by a hash of its key.  A micro-batch
 rewrites only the buckets its keys fall into, under its own batch id, and
 then writes a manifest: one row per bucket naming the batch whose files hold
 that bucket's current rows.  A snapshot is the union of the files its
 manifest names, so publishing costs the touched buckets, not the whole table,
-and the manifest (at most ``buckets`` rows) is the only thing the driver
-reads.  A retried batch overwrites its own bucket files and manifest; a
+and the manifest (one row per bucket) is the only thing the driver reads.
+Once buckets hold more than ``bucket_rows`` rows on average, the next batch
+rewrites the table with twice as many.  A bucket is written by several tasks
+when it is large.  A retried batch overwrites its own bucket files and manifest; a
 restarted query continues from the previous batch's manifest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+# Tasks that share the writing of one bucket.
+PARTS = 8
+
 
 class BucketedSnapshots:
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
-        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 4, bucket_rows: int = 4_000_000):
+        self.spark, self.root, self.key, self.buckets, self.bucket_rows = spark, root.rstrip("/"), key, buckets, bucket_rows
 
-    def bucket_of(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+    def _manifest(self, batch_id: int) -> list[Row]:
+        """Per bucket: the batch that wrote it, its rows and the number of buckets it is one of."""
+        return self.spark.read.parquet(f"{self.root}/manifest/batch_id={batch_id}").collect() if batch_id >= 0 else []
 
-    def _manifest(self, batch_id: int) -> dict[int, int]:
-        if batch_id < 0:
-            return {}
-        rows = self.spark.read.parquet(f"{self.root}/manifest/batch_id={batch_id}").collect()
-        return {r["bucket"]: r["version"] for r in rows}
+    def bucket_count(self, batch_id: int) -> int:
+        """How many buckets ``batch_id`` writes into, by the size of the snapshot before it."""
+        before = self._manifest(batch_id - 1)
+        count = max((r["of"] for r in before), default=self.buckets)
+        while sum(r["n_rows"] for r in before) > count * self.bucket_rows:
+            count *= 2
+        return count
 
-    def _paths(self, manifest: dict[int, int], only: set[int] | None = None) -> list[str]:
-        return [f"{self.root}/data/batch_id={v}/bucket={b}" for b, v in sorted(manifest.items())
-                if only is None or b in only]
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(count)).cast("int")
 
     def read(self, batch_id: int, buckets: set[int] | None = None, schema=None) -> DataFrame | None:
         """Rows of the snapshot after ``batch_id`` (optionally only some buckets); None when empty."""
-        paths = self._paths(self._manifest(batch_id), buckets)
+        paths = [f"{self.root}/data/batch_id={r['version']}/bucket={r['bucket']}" for r in self._manifest(batch_id)
+                 if buckets is None or r["bucket"] in buckets]
         if not paths:
             return None
         reader = self.spark.read
@@ -43,24 +51,24 @@ class BucketedSnapshots:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def touched(self, keys: DataFrame) -> set[int]:
-        """Buckets of a batch's keys (at most ``buckets`` values reach the driver)."""
-        return {r[0] for r in keys.select(self.bucket_of(F.col(self.key))).distinct().collect()}
+    def touched(self, keys: DataFrame, batch_id: int) -> set[int] | None:
+        """Buckets that ``batch_id`` has to rewrite for its keys; None for the whole table, when it gets more buckets."""
+        count = self.bucket_count(batch_id)
+        if any(r["of"] != count for r in self._manifest(batch_id - 1)):
+            return None
+        return {r[0] for r in keys.select(self._bucket(count)).distinct().collect()}
 
-    def commit(self, batch_id: int, rows: DataFrame, buckets: set[int]) -> None:
-        """Writes the new rows of ``buckets`` and the manifest of ``batch_id``."""
-        out = rows.withColumn("bucket", self.bucket_of(F.col(self.key)))
+    def commit(self, batch_id: int, rows: DataFrame, buckets: set[int] | None) -> None:
+        """Writes the new rows of ``buckets`` (None: of the whole table) and the manifest of ``batch_id``."""
+        count = self.bucket_count(batch_id)
+        out = rows.withColumn("bucket", self._bucket(count))
         path = f"{self.root}/data/batch_id={batch_id}"
-        out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-        stored = self.spark.read.schema(out.schema).parquet(path)
-        present = {r[0] for r in stored.select("bucket").distinct().collect()}
-        manifest = self._manifest(batch_id - 1)
-        for b in buckets:
-            if b in present:
-                manifest[b] = batch_id
-            else:
-                manifest.pop(b, None)
-        self.spark.createDataFrame(sorted(manifest.items()), "bucket int, version int").coalesce(1).write.mode(
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(PARTS))
+        out.repartition("bucket", part).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        written = self.spark.read.schema(out.schema).parquet(path).groupBy("bucket").count().collect()
+        kept = [] if buckets is None else [tuple(r) for r in self._manifest(batch_id - 1) if r["bucket"] not in buckets]
+        manifest = kept + [(r["bucket"], batch_id, r["count"], count) for r in written]
+        self.spark.createDataFrame(manifest, "bucket int, version int, n_rows long, of int").coalesce(1).write.mode(
             "overwrite").parquet(f"{self.root}/manifest/batch_id={batch_id}")
 
     def latest_batch(self) -> int:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 
+import pandas as pd
+
 from mercator.plans import market, places, quotes
 
 
@@ -37,3 +39,15 @@ def test_location_request_messages_round_trip(spark, sf001):
         assert doc["coordinates"] == want
         taste = pings[m["ping_id"]]["taste"]
         assert doc["taste"] == ("Asian" if taste is None else taste)
+
+
+def test_timed_locations_send_the_newest_ping_of_each_interval(spark, sf001, tmp_path):
+    sent = places.publish_locations_on_timer(spark, sf001, topic_path=str(tmp_path / "topic")).toPandas()
+    pings = spark.read.parquet(f"{sf001}/device_pings.parquet").toPandas().drop_duplicates("ping_id")
+    pings["sent_at"] = pings["pinged_at"].dt.floor("360s") + pd.Timedelta("360s")
+    newest = pings.sort_values(["pinged_at", "ping_id"]).groupby(["device_id", "sent_at"])["ping_id"].last()
+    assert sent.set_index(["device_id", "sent_at"])["ping_id"].sort_index().to_dict() == newest.to_dict()
+    requests = places.publish_location_requests(spark, sf001).toPandas().set_index("ping_id")["value"]
+    assert all(json.loads(v) == json.loads(requests[p]) for p, v in zip(sent["ping_id"], sent["value"]))
+    topic = spark.read.parquet(str(tmp_path / "topic")).toPandas()
+    assert topic["key"].isna().all() and sorted(bytes(v).decode() for v in topic["value"]) == sorted(sent["value"])

@@ -67,7 +67,7 @@ def test_change_stream_over_many_batches(spark, sf001):
     landed = _land_in_parts(spark, "change_messages", sf001)
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = apply_changes_stream(spark, f"{landed}/*.parquet", f"{run}/out", f"{run}/ck", ["public.members"],
-                               max_files_per_trigger=1, buckets=4)
+                               max_files_per_trigger=1, buckets=1, bucket_rows=20)
     _same(got, changes.apply_changes(spark, sf001))
 
 
@@ -78,7 +78,7 @@ def test_indicator_stream_over_many_batches(spark, sf001):
     landed = _land_in_parts(spark, "bar_history", sf001)
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = indicator_stream(spark, f"{landed}/*.parquet", f"{run}/out", f"{run}/ck", indicator_rows,
-                           INDICATOR_COLUMNS, max_files_per_trigger=1, buckets=4)
+                           INDICATOR_COLUMNS, max_files_per_trigger=1, buckets=1, bucket_rows=20)
     _same(got, market.indicator_table(spark, sf001))
 
 
