@@ -4,35 +4,37 @@ The model codes a text as its lower-cased words, each closed by a space, and
 one more space at the end.  Every byte is eight binary decisions; each has a
 Krichevsky-Trofimov estimate in every context of 0 to DEPTH preceding bytes,
 and the tree mixes the estimates of all depths by how well each has coded the
-training words.  A context reaches back to the space before its word at most,
-so a word's code length does not depend on its place and is computed once.
+training texts.  Contexts run across words; spaces precede the text.  A context
+that training has not seen leaves the decision to the longest one it has.
 
 Languages have trees of their own; a text's probability is the mixture over
-them.  Words are counted over the whole corpus.  Contexts that hold less than
-1/SHARE of all coded bytes share one leaf with their siblings, so a depth has at most
-SHARE contexts and the compiled tree has a proven size at any corpus size.
+them.  Every context of the corpus is kept.  A tree's weights come from its
+leaves up and its probabilities from the root down, and both walks are cut at
+depths 3 and 1: below such a context everything lies in one row of a stored
+table, and only the contexts of a single byte meet in one process.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercator.llm.words import text_slices, word_hashes
+from mercator.llm.words import LOWER, SPACE, text_slices, word_hashes
 from mercator.storage import read_table, write_table
 
 DEPTH = 6
-SHARE = 32768
 PARTS = 16
 FREQUENT = 65536
+SHARED_VALUES = 1 << 24
 HELD_WORDS = 300_000
-SPACE = 32
+HELD_GRAMS = 1 << 22
+CHUNK = 1 << 16
 LOG_HALF = np.log(0.5)
+STATE = "third long, keys array<long>, state array<double>"
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,180 +59,353 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from emit()
 
 
-def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every coded byte of the words: its word, value, context depth and packed context (latest byte lowest)."""
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-    at = np.arange(1, len(data))
-    closed = np.where(data == SPACE, np.arange(len(data)), 0)
-    depth = np.minimum(at - np.maximum.accumulate(closed)[:-1], DEPTH)
-    context = np.zeros(len(at), np.int64)
-    for i in range(DEPTH):
-        deep = depth > i
-        context[deep] |= data[at[deep] - 1 - i].astype(np.int64) << (8 * i)
-    word = np.cumsum(data[:-1] == SPACE) - 1
-    return word, data[1:], depth, context
+def coded_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every coded byte with its context, text after text, and how many each text has.
 
+    A gram holds the context's bytes, the latest one highest, and the coded byte lowest.
+    """
+    data = LOWER[data]
+    space = SPACE[data]
+    before = np.ones(len(data), bool)
+    before[1:] = space[:-1]
+    before[offsets[:-1][offsets[:-1] < len(data)]] = True
+    keep = ~(space & before)
+    ends = np.concatenate([[0], np.cumsum(keep)])[offsets]
+    size = np.diff(ends)
+    data = np.where(space, 32, data)[keep]
+    closed = np.zeros(len(size), bool)
+    closed[size > 0] = data[ends[1:][size > 0] - 1] == 32
+    length = size + ((size > 0) & ~closed) + 1
+    start = np.concatenate([[0], np.cumsum(length + DEPTH)])
+    line = np.full(start[-1], 32, np.uint8)
+    line[np.arange(len(data)) + np.repeat(start[:-1] + DEPTH - ends[:-1], size)] = data
+    grams = line[DEPTH:].astype(np.int64)
+    for i in range(1, DEPTH + 1):
+        grams |= line[DEPTH - i:-i].astype(np.int64) << (8 * (DEPTH + 1 - i))
+    inside = np.ones(len(grams), bool)
+    inside[(start[1:-1, None] - DEPTH + np.arange(DEPTH)).reshape(-1)] = False
+    return grams[inside], length
+
+
+def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct sorted keys and the sums of their values."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return keys[first], *(np.add.reduceat(v[order], first) if len(keys) else v for v in values)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams with their counts in each group of texts."""
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def emit() -> Iterator[pa.RecordBatch]:
+        keys, n = held.pop()
+        for i in range(0, len(keys), CHUNK):
+            some = keys[i:i + CHUNK]
+            yield pa.RecordBatch.from_arrays([pa.array(some & ((1 << 56) - 1)), pa.array((some >> 56) - 1, pa.int32()), pa.array(n[i:i + CHUNK])],
+                                             ["gram", "part", "n"])
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, parts = batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False)
-        weights = batch.column(2).to_numpy(zero_copy_only=False)
-        for part in np.unique(parts):
-            rows = np.flatnonzero(parts == part)
-            word, value, depth, context = _positions([words[i] for i in rows])
-            keys, at = np.unique((context << 11) | (depth << 8) | value, return_inverse=True)
-            counts = np.bincount(at, weights[rows][word]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), part, np.int32)), pa.array(keys >> 11), pa.array((keys >> 8) & 7), pa.array(keys & 255),
-                 pa.array(counts)], ["part", "context", "depth", "value", "n"])
+        part = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        for row, end, data, offsets in text_slices(batch.column(1), HELD_GRAMS):
+            grams, length = coded_grams(data, offsets)
+            held.append(np.unique(grams | np.repeat(part[row:end] << 56, length), return_counts=True))
+            if sum(len(keys) for keys, _ in held) >= HELD_GRAMS:
+                held[:] = [_sums(*map(np.concatenate, zip(*held)))]
+                if len(held[0][0]) >= HELD_GRAMS // 2:
+                    yield from emit()
+    if held:
+        held[:] = [_sums(*map(np.concatenate, zip(*held)))]
+        yield from emit()
+
+
+def _lists(flat: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(flat))
+
+
+def _flat(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False)
+
+
+def _by_third(parts: int):
+    """Rows sorted by gram become one row for all grams with the same three latest bytes; counts start with the texts held out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def emit(gram: np.ndarray, part: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            grams, at = np.unique(gram, return_inverse=True)
+            counts = np.bincount(at * (parts + 1) + part + 1, n, len(grams) * (parts + 1)).astype(np.int64)
+            third, size = np.unique(grams >> 32, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(third), _lists(grams, size), _lists(counts, size * (parts + 1))], ["third", "grams", "counts"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held.append(tuple(c.to_numpy(zero_copy_only=False) for c in batch.columns))
+            last = held[-1][0][-1] >> 32
+            if sum(len(h[0]) for h in held) >= CHUNK and held[0][0][0] >> 32 != last:
+                columns = [np.concatenate(c) for c in zip(*held)]
+                cut = np.searchsorted(columns[0], last << 32)
+                yield emit(*(c[:cut] for c in columns))
+                held[:] = [tuple(c[cut:] for c in columns)]
+        if held:
+            yield emit(*(np.concatenate(c) for c in zip(*held)))
+
+    return run
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """log Gamma(x) for x >= 0.5, by Stirling's series after six steps of the recurrence."""
-    shift = sum(np.log(x + k) for k in range(6))
-    y = x + 6
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
+    """log Gamma(x) by Stirling's series, for x >= 6."""
+    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3)
+
+
+def _gamma_table(start: float) -> np.ndarray:
+    """log Gamma(n + start) for n below 4096, by the recurrence from a large value down."""
+    steps = np.log(np.arange(4096) + start)
+    return _log_gamma(np.array(4096 + start)) - np.cumsum(steps[::-1])[::-1]
+
+
+HALVES, WHOLES = _gamma_table(0.5), _gamma_table(1.0)
 
 
-def _splits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at each of the 255 binary decisions (heap order) of byte counts."""
-    total = np.zeros((len(counts), 512))
-    total[:, 256:] = counts
-    for low in (128, 64, 32, 16, 8, 4, 2, 1):
-        total[:, low:2 * low] = total[:, 2 * low:4 * low:2] + total[:, 2 * low + 1:4 * low:2]
-    return total[:, 2:512:2], total[:, 3:512:2]
+def _block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Krichevsky-Trofimov log probability of each decision's counts."""
 
+    def at(n: np.ndarray, table: np.ndarray, start: float) -> np.ndarray:
+        out = table[np.minimum(n, len(table) - 1).astype(np.int64)]
+        large = n >= len(table)
+        out[large] = _log_gamma(n[large] + start)
+        return out
 
-def _estimate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Krichevsky-Trofimov log block probability of each decision's counts, and the probability of a one next."""
-    zeros, ones = _splits(counts)
-    block = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-    return block, (ones + 0.5) / (zeros + ones + 1)
+    return at(zeros, HALVES, 0.5) + at(ones, HALVES, 0.5) - at(zeros + ones, WHOLES, 1.0) - np.log(np.pi)
 
 
-def compile_tree(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mix all depths of the tree into one table.
+def _climb(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray, steps: int) -> tuple:
+    """Merge decisions (context << 8 | node) into those of contexts shorter by 1 to ``steps`` bytes.
 
-    ``keys`` are the sorted contexts (depth << 48 | packed bytes) and ``counts``
-    their next-byte counts.  Returns the keys and, row by row, the
-    log10 probabilities of the next byte.  A context with longer ones below it
-    keeps a leaf for whatever they do not cover.
+    Returns the last ones' keys, counts and weighted log probabilities, and for
+    each step where its rows went, their counts and the share of their own estimate.
     """
-    depth, code = keys >> 48, keys & ((1 << 48) - 1)
-    parent = np.searchsorted(keys, (np.maximum(depth - 1, 0) << 48) | (code & ((1 << 8 * np.maximum(depth - 1, 0)) - 1)))
-    parent[depth == 0] = -1
-    inner = np.zeros(len(keys), bool)
-    inner[parent[depth > 0]] = True
-    rest = counts.astype(np.float64)
-    below = np.flatnonzero(depth > 0)
-    np.subtract.at(rest, parent[below], counts[below])
-    block, one = _estimate(counts)
-    rest_block, rest_one = _estimate(np.maximum(rest, 0))
-    weighted = block.copy()
-    for d in range(int(depth.max()) - 1, -1, -1):
-        rows = np.flatnonzero((depth == d) & inner)
-        longer = rest_block.copy()
-        children = np.flatnonzero(depth == d + 1)
-        np.add.at(longer, parent[children], weighted[children])
-        weighted[rows] = np.logaddexp(LOG_HALF + block[rows], LOG_HALF + longer[rows])
-    own = np.where(inner[:, None], np.exp(LOG_HALF + block - weighted), 1.0)
-    mixed, left = np.zeros_like(one), np.ones_like(one)
-    final = np.empty_like(one)
-    for d in range(int(depth.max()) + 1):
-        rows = np.flatnonzero(depth == d)
-        if d:
-            up = parent[rows]
-            mixed[rows] = mixed[up] + left[up] * own[up] * one[up]
-            left[rows] = left[up] * (1 - own[up])
-        here = mixed[rows] + left[rows] * own[rows] * one[rows]
-        final[rows] = here + np.where(inner[rows, None], left[rows] * (1 - own[rows]) * rest_one[rows], 0)
-    table = np.zeros((len(keys), 256), np.float32)
-    final = np.clip(final, 1e-12, 1 - 1e-12)
-    for level in range(8):
-        ones = final[:, (1 << level) - 1:(2 << level) - 1]
-        both = np.stack([np.log10(1 - ones), np.log10(ones)], axis=2).reshape(len(keys), -1)
-        table += np.repeat(both, 128 >> level, axis=1).astype(np.float32)
-    return keys, table
-
-
-def word_scores(words: list[bytes], keys: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The log10 probability of each word with its closing space."""
-    word, value, depth, context = _positions(words)
-    row = np.zeros(len(word), np.int64)
-    open_ = np.ones(len(word), bool)
-    for d in range(DEPTH, -1, -1):
-        at = np.flatnonzero(open_ & (depth >= d))
-        key = (d << 48) | (context[at] & ((1 << 8 * d) - 1))
-        found = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        hit = keys[found] == key
-        row[at[hit]] = found[hit]
-        open_[at[hit]] = False
-    return np.bincount(word, table[row, value], minlength=len(words))
-
-
-def _score_words(trees):
+    levels = []
+    for _ in range(steps):
+        keys, at = np.unique((keys >> 16 << 8) | (keys & 255), return_inverse=True)
+        order = np.argsort(at, kind="stable")
+        first = np.searchsorted(at[order], np.arange(len(keys)))
+        zeros, ones, below = (np.add.reduceat(x[order], first) if len(order) else x for x in (zeros, ones, weighted))
+        block = _block(zeros, ones)
+        weighted = LOG_HALF + np.logaddexp(block, below)
+        levels.append((at, zeros, ones, np.exp(LOG_HALF + block - weighted)))
+    return keys, zeros, ones, weighted, levels
+
+
+def _step(state: tuple, zeros: np.ndarray, ones: np.ndarray, own: np.ndarray | float) -> tuple:
+    """Go one byte deeper.  A state is the mixture so far, the share left for longer contexts, and the probability of a one if there are none."""
+    mixed, left, stop = state
+    seen, one = zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1)
+    return (np.where(seen, mixed + left * own * one, stop), np.where(seen, left * (1 - own), 0.0), np.where(seen, mixed + left * one, stop))
+
+
+def _descend(state: tuple, levels: list) -> tuple:
+    """From the state of the shortest contexts of a climb to that of the rows it started from, without their own estimates."""
+    for i in range(len(levels) - 1, -1, -1):
+        if i < len(levels) - 1:
+            state = _step(state, *levels[i][1:])
+        state = tuple(x[levels[i][0]] for x in state)
+    return state
+
+
+def _leaves(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each of a byte's eight decisions: keys, zeros and ones at full depth, each gram's row among them and its bit."""
+    for bit in range(8):
+        keys = (grams >> 8 << 8) | (1 << bit) | ((grams & 255) >> (8 - bit))
+        new = np.concatenate([[True], keys[1:] != keys[:-1]])
+        first, said = np.flatnonzero(new), (grams >> (7 - bit)) & 1
+        ones = np.add.reduceat(counts * said[:, None], first)
+        yield keys[first], np.add.reduceat(counts, first) - ones, ones, np.cumsum(new) - 1, said
+
+
+def _row_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose lists hold about CHUNK values together."""
+    ends = np.cumsum(batch.column(column).value_lengths().to_numpy(zero_copy_only=False)) if batch.num_rows else np.zeros(0)
+    row = 0
+    while row < batch.num_rows:
+        end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + CHUNK, "right")))
+        yield batch.slice(row, end - row)
+        row = end
+
+
+def _grouped(keys: np.ndarray, values: np.ndarray, shift: int, name: str, column: str) -> pa.RecordBatch:
+    """One row per value of ``keys >> shift`` with its sorted keys and their values."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    group, size = np.unique(keys >> shift, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(group), _lists(keys, size), _lists(values[order].reshape(-1), size * values.shape[1])],
+                                      [name, "keys", column])
+
+
+def _sum_thirds(parts: int):
+    """Counts and weights of the contexts of three bytes."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(0).to_pylist()
-            if words:
-                joined = np.frombuffer(b" ".join(words), np.uint8)
-                hashes = np.zeros(len(words), np.uint64)
-                hashes[[w != b"" for w in words]] = word_hashes(joined, np.array([0, len(joined)]))[0]
-                scores = [pa.array(word_scores(words, *tree)) for tree in trees.value]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *batch.columns[1:], *scores],
-                                                 ["word", "train", "other", *(f"s{i}" for i in range(len(scores)))])
+            for some in _row_slices(batch, "grams"):
+                grams, counts = _flat(some.column("grams")), _flat(some.column("counts")).reshape(-1, parts + 1)[:, 1:].astype(float)
+                found = [_climb(keys, zeros, ones, _block(zeros, ones), DEPTH - 3)[:4] for keys, zeros, ones, _, _ in _leaves(grams, counts)]
+                yield _grouped(np.concatenate([f[0] for f in found]), np.concatenate([np.hstack(f[1:]) for f in found]), 8, "third", "sums")
 
     return run
 
 
+def _firsts(parts: int, use: Callable):
+    """Apply ``use`` to the climb from three bytes to one below each latest byte; rows arrive sorted by ``third``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def close() -> pa.RecordBatch:
+            keys, sums = (np.concatenate(x) for x in zip(*held))
+            held.clear()
+            below = np.split(sums, 3, axis=1)
+            return use(keys, below, _climb(keys, *below, 2))
+
+        for batch in batches:
+            keys, sums = _flat(batch.column("keys")), _flat(batch.column("sums")).reshape(-1, 3 * parts)
+            for at in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(keys >> 24)) + 1):
+                if len(at):
+                    if held and held[-1][0][-1] >> 24 != keys[at[0]] >> 24:
+                        yield close()
+                    held.append((keys[at], sums[at]))
+        if held:
+            yield close()
+
+    return run
+
+
+def _sum_firsts(keys: np.ndarray, below: list, climbed: tuple) -> pa.RecordBatch:
+    return _grouped(climbed[0], np.hstack(climbed[1:4]), 8, "first", "sums")
+
+
+def _state_thirds(root):
+    """The state of every context of three bytes, from the states of single bytes."""
+
+    def use(keys: np.ndarray, below: list, climbed: tuple) -> pa.RecordBatch:
+        known, state = root.value
+        zeros, ones, weighted = below
+        at = np.searchsorted(known, climbed[0])
+        state = _descend(tuple(x[at] for x in state), climbed[4])
+        state = _step(state, zeros, ones, np.exp(LOG_HALF + _block(zeros, ones) - weighted))
+        return _grouped(keys, np.hstack(state), 8, "third", "state")
+
+    return use
+
+
+def _score_grams(parts: int):
+    """The log10 probability of every gram's byte in its context, for each tree."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in _row_slices(batch, "grams"):
+                grams, counts = _flat(some.column("grams")), _flat(some.column("counts")).reshape(-1, parts + 1)
+                known, state = _flat(some.column("keys")), _flat(some.column("state")).reshape(-1, 3 * parts)
+                order = np.argsort(known)
+                scores = np.zeros((len(grams), parts))
+                for keys, zeros, ones, at, said in _leaves(grams, counts[:, 1:].astype(float)):
+                    top, *_, levels = _climb(keys, zeros, ones, _block(zeros, ones), DEPTH - 3)
+                    above = state[order[np.searchsorted(known, top, sorter=order)]]
+                    one = _step(_descend(tuple(np.split(above, 3, axis=1)), levels), zeros, ones, 1.0)[0][at]
+                    scores += np.log10(np.where(said[:, None] == 1, one, 1 - one))
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts.sum(axis=1)), *(pa.array(s.astype(np.float32)) for s in scores.T)],
+                                                 ["gram", "n", *(f"s{i}" for i in range(parts))])
+
+    return run
+
+
+def gram_scores(spark: SparkSession, grams: DataFrame, parts: int) -> DataFrame:
+    """Per distinct gram of (gram, part, n): its total n and its log10 probability s0, s1, ... in each part's tree.
+
+    Part -1 trains no tree; its grams are scored only.
+    """
+    third = F.shiftright("gram", 32)
+    leaves = write_table(grams.repartition(third).sortWithinPartitions("gram").mapInArrow(
+        _by_third(parts), "third long, grams array<long>, counts array<long>"), spark, "grams")
+    sums = leaves.mapInArrow(_sum_thirds(parts), "third long, keys array<long>, sums array<double>")
+    sums = write_table(sums, spark, "contexts").repartition(F.shiftright("third", 16)).sortWithinPartitions("third")
+    # What reaches this process: 256 latest bytes at most, with 255 decisions each.
+    firsts = sums.mapInArrow(_firsts(parts, _sum_firsts), "first long, keys array<long>, sums array<double>").toArrow().combine_chunks()
+    keys = np.concatenate([np.zeros(0, np.int64), *(_flat(c) for c in firsts.column("keys").chunks)])
+    below = np.concatenate([np.zeros(0), *(_flat(c) for c in firsts.column("sums").chunks)]).reshape(-1, 3 * parts)
+    order = np.argsort(keys)
+    keys, (zeros, ones, weighted) = keys[order], np.split(below[order], 3, axis=1)
+    _, *top, levels = _climb(keys, zeros, ones, weighted, 1)
+    start = np.zeros_like(top[0])
+    state = _descend(_step((start, start + 1, start + 0.5), *levels[0][1:]), levels)
+    state = _step(state, zeros, ones, np.exp(LOG_HALF + _block(zeros, ones) - weighted))
+    states = sums.mapInArrow(_firsts(parts, _state_thirds(spark.sparkContext.broadcast((keys, state)))), STATE)
+    columns = ", ".join(f"s{i} float" for i in range(parts))
+    return write_table(leaves.join(states, "third").mapInArrow(_score_grams(parts), f"gram long, n long, {columns}"), spark, "gram_scores")
+
+
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = batch.column(0).to_pylist()
+        if words:
+            joined = np.frombuffer(b" ".join(words), np.uint8)
+            hashes = np.zeros(len(words), np.uint64)
+            hashes[[w != b"" for w in words]] = word_hashes(joined, np.array([0, len(joined)]))[0]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *batch.columns[1:]], ["word", "train", "other"])
+
+
 def _score_texts(frequent, smooth):
-    """Sums over each text's frequent words, and the hashes of its other words."""
+    """Sums over each text's frequent words and grams, and its other words (as hashes) and grams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, count, *scores = frequent.value
+        known, count, grams, scores = frequent.value
         base = smooth(count)
+
+        def others(text: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
+            return _lists(values, np.bincount(text, minlength=n))
+
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column(2)):
+            for row, end, data, offsets in text_slices(batch.column(2), HELD_GRAMS):
+                n = end - row
                 words, first = word_hashes(data, offsets)
                 words = words.view(np.int64)
-                text = np.repeat(np.arange(end - row), np.diff(first))
+                text = np.repeat(np.arange(n), np.diff(first))
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
                 hit = known[at] == words
                 own, at = text[hit], at[hit]
-                sums = [pa.array(np.bincount(own, values[at], minlength=end - row)) for values in ((count > 0).astype(float), base, *scores)]
-                rare = np.concatenate([[0], np.cumsum(np.bincount(text[~hit], minlength=end - row))])
+                sums = [pa.array(np.bincount(own, values[at], minlength=n)) for values in ((count > 0).astype(float), base)]
+                rare = others(text[~hit], words[~hit], n)
+                found, length = coded_grams(data, offsets)
+                text = np.repeat(np.arange(n), length)
+                keys, at = np.unique(found, return_inverse=True)
+                place = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+                held = grams[place] == keys
+                sums += [pa.array(np.bincount(text, np.where(held, s[place], 0)[at], minlength=n)) for s in scores]
+                missed = ~held[at]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, end - row), batch.column(1).slice(row, end - row), pa.array(np.diff(first)), *sums,
-                     pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(words[~hit]))],
-                    ["doc_id", "held_out", "n_words", "known", "base", *(f"s{i}" for i in range(len(scores))), "rare"])
+                    [batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.array(np.diff(first)), *sums, rare,
+                     others(text[missed], found[missed], n)],
+                    ["doc_id", "held_out", "n_words", "known", "base", *(f"s{i}" for i in range(len(scores))), "rare", "rare_grams"])
 
     return run
 
 
-def _trees(spark: SparkSession, words: DataFrame, parts: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """One compiled tree for each group of training texts."""
-    deep = (words.where("part >= 0").select("word", "part", "n")
-            .mapInArrow(_count_contexts, "part int, context long, depth long, value long, n long")
-            .groupBy("part", "context", "depth", "value").agg(F.sum("n").alias("n")))
-    deep = write_table(deep, spark, "contexts")
-    coded = deep.groupBy("part").agg(F.sum("n").alias("coded"))
-    spread = deep.select("part", F.explode(F.sequence(F.lit(0), F.col("depth").cast("int"))).alias("d"), "context", "value", "n")
-    key = F.expr("shiftleft(cast(d as bigint), 48) | (context & (shiftleft(1L, 8 * d) - 1))")
-    # What reaches this process: at most SHARE contexts for each depth and group, with at most 256 counts each.
-    kept = (spread.groupBy("part", key.alias("key"), "value").agg(F.sum("n").alias("n"))
-            .groupBy("part", "key").agg(F.sum("n").alias("total"), F.collect_list("value").alias("value"), F.collect_list("n").alias("n"))
-            .join(F.broadcast(coded), "part").where(F.col("total") * SHARE >= F.col("coded"))
-            .select("part", "key", "value", "n").toArrow().sort_by("key"))
-    trees = []
-    for part in range(parts):
-        tree = kept.filter(pa.compute.equal(kept.column("part"), part)).combine_chunks()
-        keys = tree.column("key").to_numpy() if tree.num_rows else np.zeros(1, np.int64)
-        counts = np.zeros((len(keys), 256))
-        if tree.num_rows:
-            value, n = (tree.column(c).combine_chunks() for c in ("value", "n"))
-            counts[np.repeat(np.arange(len(keys)), value.value_lengths().to_numpy()), value.flatten().to_numpy()] = n.flatten().to_numpy()
-        trees.append(compile_tree(keys, counts))
-    return trees
+def _frequent_grams(scored: DataFrame, parts: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The most frequent grams with their scores, SHARED_VALUES bytes by four at most; all others are joined."""
+    step = F.floor(4 * F.log2(F.greatest("n", F.lit(1)))).cast("int")
+    least, size = 1 << 30, 0
+    for level, n in sorted(scored.groupBy(step).count().collect(), reverse=True):
+        size += n
+        if size * (parts + 4) > SHARED_VALUES:
+            break
+        least = level
+    top = scored.where(step >= least).drop("n").toArrow().sort_by("gram")
+    if not top.num_rows:
+        return np.full(1, -1), [np.zeros(1, np.float32)] * parts
+    return top.column("gram").to_numpy(), [top.column(f"s{i}").to_numpy() for i in range(parts)]
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -250,43 +425,42 @@ def score_documents(spark: SparkSession, docs: DataFrame, folds: int = 10) -> Da
                         F.col("text").cast("string").alias("text"), lang.alias("lang"))
     sizes = texts.where("not held_out").groupBy("lang").count()
     total = sizes.agg(F.sum("count")).first()[0] or 0
-    names = sorted(r[0] for r in sizes.where((F.col("count") * PARTS >= total) & F.col("lang").isNotNull()).collect())
+    large = sorted(sizes.where((F.col("count") * PARTS >= total) & F.col("lang").isNotNull()).collect())
+    names = [r[0] for r in large]
     part = F.coalesce(*(F.when(F.col("lang") == name, i) for i, name in enumerate(names)), F.lit(len(names)))
-    parts = len(names) + 1
-    counted = (texts.select(F.when(F.col("held_out"), -1).otherwise(part).alias("part"), "text")
-               .mapInArrow(_count_words, "word binary, part int, n long").groupBy("word", "part").agg(F.sum("n").alias("n")))
-    counted = write_table(counted, spark, "words")
-    if not counted.where(F.col("part") == len(names)).head(1) and names:
-        parts -= 1
-    trees = spark.sparkContext.broadcast(_trees(spark, counted, parts))
-
-    words = counted.groupBy("word").agg(F.sum(F.when(F.col("part") >= 0, F.col("n")).otherwise(0)).alias("train"),
-                                        F.sum(F.when(F.col("part") < 0, F.col("n")).otherwise(0)).alias("other"))
+    parts = len(names) + int(not names or sum(r[1] for r in large) < total)
     marks = [f"s{i}" for i in range(parts)]
-    columns = ", ".join(f"{m} double" for m in marks)
-    scored = write_table(words.mapInArrow(_score_words(trees), f"word long, train long, other long, {columns}"), spark, "word_scores")
-    tokens, distinct, seen = scored.agg(F.sum("train"), F.count_if(F.col("train") > 0), F.sum(F.col("train") + F.col("other"))).first()
+    counted = texts.select(F.when(F.col("held_out"), -1).otherwise(part).alias("part"), "text")
+    grams = gram_scores(spark, counted.mapInArrow(_count_grams, "gram long, part int, n long"), parts)
+
+    words = (counted.select(F.least("part", F.lit(0)).alias("part"), "text").mapInArrow(_count_words, "word binary, part int, n long")
+             .groupBy("word").agg(F.sum(F.when(F.col("part") >= 0, F.col("n")).otherwise(0)).alias("train"),
+                                  F.sum(F.when(F.col("part") < 0, F.col("n")).otherwise(0)).alias("other")))
+    words = write_table(words.mapInArrow(_hash_words, "word long, train long, other long"), spark, "words")
+    tokens, distinct, seen = words.agg(F.sum("train"), F.count_if(F.col("train") > 0), F.sum(F.col("train") + F.col("other"))).first()
     tokens, scale = tokens or 0, (tokens or 0) + 0.1 * ((distinct or 0) + 1)
     smooth = lambda count: np.log10((count + 0.1) / scale)
-    top = (scored.where((F.col("train") + F.col("other")) * FREQUENT >= (seen or 0)).select("word", "train", *marks)
-           .orderBy("word").toArrow())
-    top = [top.column(c).to_numpy() for c in top.column_names] if top.num_rows else [np.zeros(1, np.int64)] * (2 + parts)
-    closing = scored.where("word = 0").select("train", *marks).first() or [0] * (1 + parts)
+    top = words.where((F.col("train") + F.col("other")) * FREQUENT >= (seen or 0)).select("word", "train").orderBy("word").toArrow()
+    top = [top.column(c).to_numpy() for c in top.column_names] if top.num_rows else [np.zeros(1, np.int64)] * 2
+    closing = (words.where("word = 0").select("train").first() or [0])[0]
 
+    shared = spark.sparkContext.broadcast((*top, *_frequent_grams(grams, parts)))
+    columns = ", ".join(f"{m} double" for m in marks)
     rows = texts.select("doc_id", "held_out", "text").mapInArrow(
-        _score_texts(spark.sparkContext.broadcast(top), smooth),
-        f"doc_id long, held_out boolean, n_words long, known double, base double, {columns}, rare array<long>")
+        _score_texts(shared, smooth),
+        f"doc_id long, held_out boolean, n_words long, known double, base double, {columns}, rare array<long>, rare_grams array<long>")
     rows = write_table(rows.withColumn("row", F.monotonically_increasing_id()), spark, "text_scores")
-    rare = (rows.select("row", F.explode("rare").alias("word")).join(scored.select("word", "train", *marks), "word")
-            .groupBy("row").agg(F.count_if(F.col("train") > 0).alias("k"), F.sum(F.log10((F.col("train") + 0.1) / scale)).alias("b"),
-                                *(F.sum(m).alias(f"r{m}") for m in marks)))
+    rare = (rows.select("row", F.explode("rare").alias("word")).join(words.select("word", "train"), "word")
+            .groupBy("row").agg(F.count_if(F.col("train") > 0).alias("k"), F.sum(F.log10((F.col("train") + 0.1) / scale)).alias("b")))
+    rare_grams = (rows.select("row", F.explode("rare_grams").alias("gram")).join(grams.drop("n"), "gram")
+                  .groupBy("row").agg(*(F.sum(m).alias(f"r{m}") for m in marks)))
     more = lambda c: F.coalesce(F.col(c), F.lit(0))
-    rows = rows.join(rare, "row", "left").select(
+    rows = rows.join(rare, "row", "left").join(rare_grams, "row", "left").select(
         "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("known") + more("k") + int(closing[0] > 0)).cast("long").alias("n_known"),
+        (F.col("known") + more("k") + int(closing > 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more("b") + float(smooth(closing[0]))).alias("base_score"),
-        F.array(*(F.col(m) + more(f"r{m}") + float(closing[1 + i]) for i, m in enumerate(marks))).alias("s"))
+        (F.col("base") + more("b") + float(smooth(closing))).alias("base_score"),
+        F.array(*(F.col(m) + more(f"r{m}") for m in marks)).alias("s"))
     best = F.array_max("s")
     spread = F.aggregate("s", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - best))
     return rows.select(*rows.columns[:-1], (best + F.log10(spread / parts)).alias("score"))
