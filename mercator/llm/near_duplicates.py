@@ -3,9 +3,9 @@
 A document is the set of its distinct 5-word shingles.  Equal sets collapse to
 one class first.  Classes that share a signature band form a family; inside a
 family every pair is compared on its full sets, in blocks of bounded size, so
-neither false nor missing links remain there.  Two sets at the threshold share
-no band with a probability below 1e-4 (32 bands of 8 slots at 0.85), and even
-then usually meet through a third member of their family.
+neither false nor missing links remain there.  Bands are as wide as the
+threshold allows: two sets that just reach it share no band with a probability
+below MISSED, and even then usually meet through a third member of their family.
 """
 
 from __future__ import annotations
@@ -22,12 +22,18 @@ from mercator.llm.words import BASE, mix, shingle_sets, text_slices, word_hashes
 from mercator.storage import read_table, write_table
 
 SLOTS = 256
-BANDS = 32
+MISSED = 1e-4
 BLOCK = 2048
+STAGE_PERCENT = 80
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 WEIGHT = mix(np.arange(1, SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def band_width(percent: int) -> int:
+    """The most slots a band can have so that sets at the threshold share one, but for a chance of MISSED."""
+    return max((w for w in range(1, SLOTS + 1) if (1 - (percent / 100) ** w) ** (SLOTS // w) < MISSED), default=1)
+
+
 def super_minhash(sets: list[np.ndarray]) -> np.ndarray:
     """One row of SLOTS values per set.
 
@@ -56,18 +62,23 @@ def super_minhash(sets: list[np.ndarray]) -> np.ndarray:
     return slots
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column(1)):
-            sets = shingle_sets(*word_hashes(data, offsets))
-            keys = (super_minhash(sets) * WEIGHT).reshape(len(sets), BANDS, -1).sum(axis=2)
-            keys = mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-            sizes = [len(s) for s in sets]
-            code = lambda seed: pa.array(np.array([mix(s + np.uint64(seed)).sum() for s in sets], np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, end - row), pa.array(sizes, pa.int64()), code(1), code(2),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(keys.reshape(-1)))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+def _fingerprints(width: int):
+    bands = SLOTS // width
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_slices(batch.column(1)):
+                sets = shingle_sets(*word_hashes(data, offsets))
+                keys = (super_minhash(sets) * WEIGHT)[:, :bands * width].reshape(len(sets), bands, width).sum(axis=2)
+                keys = mix(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)
+                sizes = [len(s) for s in sets]
+                code = lambda seed: pa.array(np.array([mix(s + np.uint64(seed)).sum() for s in sets], np.uint64).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, end - row), pa.array(sizes, pa.int64()), code(1), code(2),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * bands, pa.int32()), pa.array(keys.reshape(-1)))],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+
+    return run
 
 
 def linked(sets: list[np.ndarray], side: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +149,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     prints = write_table(texts.mapInArrow(
-        _fingerprints, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), spark, "fingerprints")
+        _fingerprints(band_width(percent)), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), spark, "fingerprints")
     full = prints.where("n_shingles > 0 and doc_id is not null")
     classes = write_table(full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")),
                           spark, "classes")
@@ -173,5 +184,5 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pipeline stage: one document of each near-duplicate group stays, the one with the smallest doc_id."""
-    gone = near_duplicates(spark, docs).where("not kept").select("doc_id").distinct()
+    gone = near_duplicates(spark, docs, STAGE_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
