@@ -37,10 +37,10 @@ FENCES = frozenset("ul ol dl table select".split())
 
 
 class Node:
-    __slots__ = ("tag", "hidden", "start", "items")
+    __slots__ = ("tag", "hidden", "start", "items", "holds_cells")
 
     def __init__(self, tag: str, hidden: bool = False, start: int = 1):
-        self.tag, self.hidden, self.start, self.items = tag, hidden, start, []
+        self.tag, self.hidden, self.start, self.items, self.holds_cells = tag, hidden, start, [], False
 
 
 def parse(page: str) -> Node:
@@ -95,6 +95,11 @@ def parse(page: str) -> Node:
             if tag == "img" and given.get("alt"):
                 node.items.append(html.unescape(given["alt"]))
         stack[-1].items.append(node)
+        if tag in ("tr", "td", "th"):
+            for outer in reversed(stack):
+                if outer.holds_cells or outer.tag == "table":
+                    break
+                outer.holds_cells = True
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(page, at)
             end = end.start() if end else len(page)
@@ -151,27 +156,36 @@ class Layout:
 
 
 def table_lines(table: Node) -> list[str]:
-    """Rows of cells, padded so that columns line up; a cell of several lines takes as many in its row."""
-    rows, captions, open_ = [], [], [table]
+    """Rows of cells, padded so that columns line up; a cell of several lines takes as many in its row.
+
+    Cells may be wrapped in other elements.  What stands in the table outside its cells comes first.
+    """
+    rows, captions, loose = [], [], Node("div")
+    open_: list = [(x, None) for x in reversed(table.items)]
     while open_:
-        node = open_.pop()
-        if isinstance(node, str) or node.hidden:
+        node, row = open_.pop()
+        if isinstance(node, str):
+            loose.items.append(node)
+        elif node.hidden:
             continue
-        if node.tag == "tr":
-            rows.append([render(c).split("\n") for c in node.items if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden])
-        elif node.tag == "caption":
+        elif node.tag in ("td", "th") and row is not None:
+            row.append(render(node).split("\n"))
+        elif node.tag in ("caption", "td", "th"):
             captions.append(render(node))
-        elif node.tag in ("table", "thead", "tbody", "tfoot"):
-            open_ += reversed(node.items)
+        elif node.tag in ("tr", "thead", "tbody", "tfoot") or node.holds_cells or node.tag == "table" and row is None:
+            loose.items.append(" ")
+            if node.tag == "tr":
+                row = []
+                rows.append(row)
+            open_ += [(x, row) for x in reversed(node.items)]
         else:
-            captions.append(render(node))
-    loose = " ".join(WHITE.sub(" ", x).strip() for x in table.items if isinstance(x, str)).strip()
+            loose.items.append(node)
     widths: list[int] = []
     for row in rows:
         for i, cell in enumerate(row):
             widths += [0] * (i + 1 - len(widths))
             widths[i] = max(widths[i], *map(len, cell))
-    lines = [x for x in [loose, *captions] if x]
+    lines = [x for x in [render(loose), *captions] if x]
     for row in rows:
         for k in range(max(map(len, row), default=0)):
             lines.append(" | ".join((cell[k] if k < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row)).rstrip())

@@ -97,3 +97,10 @@ def test_odd_pages(spark):
     table = spark.createDataFrame([(i, p, "x") for i, p in enumerate(pages)], "page_id long, html string, text string")
     got = {x.page_id: x.text for x in html_text.extract_text(table).collect()}
     assert len(got) == len(pages) and got[0] == got[1] == "" and got[2] == "deep" and got[3] == "x"
+
+
+def test_text_outside_plain_cells():
+    page = ("<table><tr><form><td>Name</td><td>Qty</td></form></tr>stray <tbody>more<tr>in row <b>bold</b><td>Figs<td>12</tr></tbody>"
+            "<form><tr><td>Nuts<td>7</tr></form><tr><span hidden><td>no</td></span><table><tr><td>inner</table></table>")
+    assert html_text.page_text(page).split("\n") == [
+        "stray more in row bold", "", "inner", "Name | Qty", "Figs | 12", "Nuts | 7"]
