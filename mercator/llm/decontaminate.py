@@ -117,7 +117,8 @@ class ItemIndex:
             if best.get(key, (1, 0))[0] == 0:
                 continue
             wide = int(self.edits[key[1]]) + 1
-            low, high = int(band[i]) * wide, (int(band[i]) + 2) * wide - 1
+            # The copy's ends may lie as many diagonals away from its hits as it may have edits.
+            low, high = (int(band[i]) - 1) * wide + 1, (int(band[i]) + 3) * wide - 2
             own, passage = data[offsets[key[0]]:offsets[key[0] + 1]], self.items[key[1]]
             start = max(low, 0)
             exact = own[start:high + len(passage) + 1].tobytes().find(passage.tobytes())
