@@ -31,7 +31,8 @@ PARTS = 16
 FREQUENT = 65536
 SHARED_VALUES = 1 << 24
 HELD_WORDS = 300_000
-HELD_GRAMS = 1 << 22
+HELD_GRAMS = 1 << 21
+SLICE_BYTES = 1 << 20
 CHUNK = 1 << 16
 LOG_HALF = np.log(0.5)
 STATE = "third long, keys array<long>, state array<double>"
@@ -108,7 +109,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         part = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-        for row, end, data, offsets in text_slices(batch.column(1), HELD_GRAMS):
+        for row, end, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
             grams, length = coded_grams(data, offsets)
             held.append(np.unique(grams | np.repeat(part[row:end] << 56, length), return_counts=True))
             if sum(len(keys) for keys, _ in held) >= HELD_GRAMS:
@@ -368,7 +369,7 @@ def _score_texts(frequent, smooth):
             return _lists(values, np.bincount(text, minlength=n))
 
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column(2), HELD_GRAMS):
+            for row, end, data, offsets in text_slices(batch.column(2), SLICE_BYTES):
                 n = end - row
                 words, first = word_hashes(data, offsets)
                 words = words.view(np.int64)
