@@ -106,6 +106,11 @@ def json_number(v: Column) -> Column:
     return F.coalesce(variant_type(v).rlike(_NUMERIC_VARIANT), F.lit(False))
 
 
+def json_integer(v: Column) -> Column:
+    """A VARIANT field as a 64-bit integer when it is a JSON number written without fraction or exponent, else null."""
+    return F.when(variant_type(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+
+
 def quote_schema(number_type: T.DataType = T.FloatType()) -> T.StructType:
     return T.StructType(
         [T.StructField(n, number_type) for n in QUOTE_NUMBERS] + [T.StructField("symbol", T.VariantType())]

@@ -4,7 +4,8 @@ A response body counts when it is one JSON object whose ``features`` is an
 array.  Each feature's ``properties.feature_name`` becomes the name when it
 is a JSON string (else ``Unknown``); ``properties.poi_category`` becomes the
 category list: an array as text elements, a plain string as a one-element
-list, anything else ``['Unknown']``.  Parsing is VARIANT access in the JVM.
+list, anything else ``['Unknown']``.  An element of ``features`` that is no
+object still is a place, with both defaults.  Parsing stays in the JVM.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ UNKNOWN = "Unknown"
 
 
 _PROPERTIES = T.StructType([T.StructField("feature_name", T.VariantType()), T.StructField("poi_category", T.VariantType())])
-FEATURES_ONLY = T.StructType([T.StructField("features", T.ArrayType(T.StructType([T.StructField("properties", _PROPERTIES)])))])
+FEATURE = T.StructType([T.StructField("properties", _PROPERTIES)])
+# Elements are first read as JSON text: typed elements would void the whole array if one of them is no object.
+FEATURES_ONLY = T.StructType([T.StructField("features", T.ArrayType(T.StringType()))])
 
 
 def with_features(searches: DataFrame) -> DataFrame:
-    """Adds ``features``: the response's features in order, null when the body does not count."""
+    """Adds ``features``: the response's features in order as JSON text, null when the body does not count."""
     parsed = parse_objects(searches, F.col("body"), FEATURES_ONLY, "b")
     arr = F.when(F.col("b_ok"), F.col("b")["features"])
     return parsed.withColumn("features", arr).drop("b_ok", "b")
@@ -47,7 +50,7 @@ def place_category(feature: Column) -> Column:
 def extract_places(searches: DataFrame) -> DataFrame:
     """One row per returned place: search_id, rank (from 0, service order), name, category."""
     exploded = with_features(searches.select("search_id", "body")).select(
-        "search_id", F.posexplode("features").alias("rank", "f"))
+        "search_id", F.posexplode("features").alias("rank", "f")).withColumn("f", F.from_json("f", FEATURE))
     return exploded.select(
         "search_id", F.col("rank").cast("int").alias("rank"), place_name(F.col("f")).alias("name"),
         place_category(F.col("f")).alias("category"),

@@ -120,3 +120,14 @@ def test_a_repeated_key_keeps_the_response(spark):
     body = '{"features": [{"x": 1, "x": 2, "properties": {"feature_name": "A", "poi_category": ["bar"]}}, {"properties": null}]}'
     rows = extract_places(spark.createDataFrame([(1, body)], "search_id bigint, body string")).orderBy("rank").collect()
     assert [(r.name, r.category) for r in rows] == [("A", ["bar"]), ("Unknown", ["Unknown"])]
+
+
+def test_features_that_are_no_objects_are_places_too(spark):
+    from mercator.operators.places import extract_places, search_outcomes
+
+    good = '{"properties": {"feature_name": "A", "poi_category": "bar"}}'
+    bodies = [f'{{"features": [{good}, {odd}]}}' for odd in ('5', '"x"', '[1]', 'null', '{"properties": 7}')]
+    df = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "search_id bigint, status_code int, body string")
+    rows = {(r.search_id, r.rank): (r.name, r.category) for r in extract_places(df).collect()}
+    assert rows == {(i, k): (("A", ["bar"]), ("Unknown", ["Unknown"]))[k] for i in range(len(bodies)) for k in (0, 1)}
+    assert {(r.n_places, r.status) for r in search_outcomes(df).collect()} == {(2, "ok")}
