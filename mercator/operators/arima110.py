@@ -106,3 +106,22 @@ def forecast_ar1_diff(series: DataFrame, models: DataFrame, horizon: int = 7, va
             ).alias("forecast"),
         )
     )
+
+
+def past_forecasts(series: DataFrame, horizon: int = 7, first: int = 49, value: str = "close", key: str = "symbol", order: str = "ts") -> DataFrame:
+    """The forecasts made on every past row from ``first`` on: (symbol, ts, step, predicted, actual).
+
+    The model is refitted at every row from sums that run along the series, so
+    a forecast knows no later row and all refits take one pass.  ``actual`` is the
+    value ``step`` rows later, null beyond the series' end.  Rows with a zero denominator forecast nothing.
+    """
+    w = Window.partitionBy(key).orderBy(order)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = F.array(*[F.struct(F.lit(k).alias("step"), F.lead(value, k).over(w).alias("actual")) for k in range(1, horizon + 1)])
+    fitted = _differences(series, value, key, order).select(
+        key, order, value, "_t", "_d", F.sum(F.col("_d") * F.col("_d1")).over(so_far).alias("_num"),
+        F.sum(F.col("_d1") * F.col("_d1")).over(so_far).alias("_den"), ahead.alias("_ahead"))
+    phi = F.col("_num") / F.col("_den")
+    grown = F.aggregate(F.sequence(F.lit(1), F.col("step")), F.lit(0.0), lambda total, k: total + F.pow("phi", k))
+    return (fitted.where((F.col("_t") >= first) & (F.col("_den") > 0)).select(key, order, value, "_d", phi.alias("phi"), F.inline("_ahead"))
+            .select(key, order, "step", (F.col(value) + F.col("_d") * grown).alias("predicted"), "actual"))

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercator.operators.ordered import with_previous
 from mercator.sources.changes import MEMBER_ROW
 
+# Changes that one part of a key's history holds at most, if positions are spread evenly.
+HISTORY_PART = 200_000
+
 
 def change_state(changes: DataFrame, row: T.StructType = MEMBER_ROW) -> DataFrame:
     """One row per key: the winning change's row fields, op, lsn and ``deleted``."""
@@ -51,3 +55,28 @@ def merge_state(state: DataFrame, changes_state: DataFrame, row: T.StructType =
 def current_table(state: DataFrame, row: T.StructType = MEMBER_ROW) -> DataFrame:
     """The live rows: keys whose winning change is not a delete, with their lsn."""
     return state.filter(~F.col("deleted")).select(*row.fieldNames(), "lsn")
+
+
+def latest_per_position(changes: DataFrame, row: T.StructType = MEMBER_ROW) -> DataFrame:
+    """One change per key and position: of changes resent with an equal lsn, the one at the greater (partition, offset)."""
+    key, *rest = row.fieldNames()
+    kept = F.max(F.struct("partition", "offset", "op", "source_ms", *rest)).alias("w")
+    return changes.where(F.col(key).isNotNull()).groupBy(key, "lsn").agg(kept).select(key, "lsn", "w.op", "w.source_ms", *[f"w.{c}" for c in rest])
+
+
+def row_versions(positions: DataFrame, row: T.StructType = MEMBER_ROW) -> DataFrame:
+    """Every version of every row with the span in which it was valid, from one change per key and position.
+
+    A version ends where the key's next change begins, a delete included; the
+    present version has no end.  Histories are cut along the feed's positions, so
+    a key with very many changes is spread over many tasks.
+    """
+    key, *rest = row.fieldNames()
+    n, first, last = positions.agg(F.count("*"), F.min("lsn"), F.max("lsn")).first()
+    width = max((last - first) // (n // HISTORY_PART + 1), 1) if n else 1
+    # The next change is the previous one of the reversed feed.
+    part = F.floor((F.lit(last) - F.col("lsn")) / width)
+    reversed_feed = positions.withColumn("back", -F.col("lsn"))
+    found = with_previous(reversed_feed, key, ["back"], ["lsn", "source_ms"], part).where("op <> 'd'")
+    return found.select(key, F.col("lsn").alias("from_lsn"), F.col("prev.lsn").alias("to_lsn"), F.col("source_ms").alias("from_ms"),
+                        F.col("prev.source_ms").alias("to_ms"), *rest)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mercator.functions.metrics import error_metrics
 from mercator.functions.text import fixed2, plain_number
-from mercator.operators import arima110, features, series
+from mercator.operators import arima110, features, pooled, series
 from mercator.operators.indicators import IndicatorSpec, add_indicators
 from mercator.sources import bars as barsrc
 from mercator.storage import read_table, write_table
@@ -165,6 +165,26 @@ def seed_windows(spark: SparkSession, base_dir: str, offset: int = 0, length: in
     return features.last_window(vec, "features", length, offset)
 
 
+def pooled_next_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every symbol's next close in price units, from one linear model of all symbols' scaled features.
+
+    The scaled rows, the per-symbol scaler and the model are written.  A short
+    history is enough: a symbol with a single row gets a prediction, but adds no sample.
+    """
+    rows = write_table(indicator_series(load_clean_bars(spark, base_dir)), spark, "indicator_series")
+    write_table(features.minmax_fit(rows), spark, "minmax_stats")
+    samples = write_table(pooled.next_close_samples(features.feature_vectors(rows)), spark, "next_close_samples")
+    model = pooled.fit_linear(samples, "features", "y", len(features.FEATURES))
+    stored = [] if model is None else [(features.FEATURES, *model)]
+    write_table(spark.createDataFrame(stored, "features array<string>, weights array<double>, intercept double"), spark, "next_close_model")
+    last = samples.groupBy("symbol").agg(F.max(F.struct("ts", "features", "close_min", "close_max")).alias("r"), F.count("y").alias("n_samples"))
+    if model is None:
+        last = last.where("false")
+    value = pooled.apply_linear(F.col("r.features"), model or ([], 0.0))
+    return last.select("symbol", F.col("r.ts").alias("last_ts"), "n_samples",
+                       features.unscaled(value, F.col("r.close_min"), F.col("r.close_max")).alias("predicted_close"))
+
+
 # --- metrics ---------------------------------------------------------------
 
 
@@ -239,6 +259,12 @@ def arima_110_metrics(spark: SparkSession, base_dir: str, skip: int = 50) -> Dat
     return error_metrics(pred, ["symbol"], "actual", "predicted")
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str, horizon: int = 7, first: int = 49) -> DataFrame:
+    """Out-of-sample error of the forecast per symbol and step, from every past day with ``first`` earlier rows."""
+    forecasts = arima110.past_forecasts(_close_series(spark, base_dir), horizon, first)
+    return error_metrics(forecasts, ["symbol", "step"], "actual", "predicted")
+
+
 def residual_sequences(spark: SparkSession, base_dir: str, length: int = 50) -> DataFrame:
     """Samples for the residual network: 50 scaled residuals and the next one."""
     s, models = _fitted_110(spark, base_dir)

@@ -125,16 +125,16 @@ forecasts AS (
 )"""
 
 
-def _metrics(source: str, actual: str, predicted: str, where: str = "TRUE") -> str:
+def _metrics(source: str, actual: str, predicted: str, where: str = "TRUE", keys: str = "symbol") -> str:
     return f"""
-  SELECT symbol, count(*) AS n,
+  SELECT {keys}, count(*) AS n,
     avg(abs({actual} - {predicted})) AS mae,
     sqrt(avg(({actual} - {predicted}) * ({actual} - {predicted}))) AS rmse,
     100 - avg(abs({actual} - {predicted})) / nullif(avg({actual}), 0) * 100 AS mae_accuracy,
     100 - sqrt(avg(({actual} - {predicted}) * ({actual} - {predicted}))) / nullif(avg({actual}), 0) * 100
       AS rmse_accuracy
   FROM {source} WHERE {actual} IS NOT NULL AND {predicted} IS NOT NULL AND {where}
-  GROUP BY symbol"""
+  GROUP BY {keys}"""
 
 
 ORACLES: dict[str, str] = {
@@ -189,6 +189,16 @@ FROM models m LEFT JOIN resid r ON r.symbol = m.symbol""",
 SELECT symbol, ts, actual, predicted, actual - predicted AS residual FROM preds""",
     "arima_110_forecast": f"WITH RECURSIVE {AR1_CTE}\nSELECT symbol, step, ts, forecast FROM forecasts",
     "arima_110_metrics": f"WITH RECURSIVE {AR1_CTE}\n{_metrics('preds', 'actual', 'predicted', 't >= 50')}",
+    "forecast_backtest": f"""WITH RECURSIVE {AR1_CTE},
+refits AS (
+  SELECT symbol, t, x, dx, sum(dx * dx1) OVER w AS num, sum(dx1 * dx1) OVER w AS den
+  FROM d2 WINDOW w AS (PARTITION BY symbol ORDER BY t)),
+made AS (
+  SELECT r.symbol, CAST(k AS INTEGER) AS step, a.x AS actual,
+    r.x + r.dx * (SELECT sum(pow(r.num / r.den, j)) FROM range(1, k + 1) AS p(j)) AS predicted
+  FROM refits r, range(1, 8) AS h(k), d2 a
+  WHERE r.t >= 49 AND r.den > 0 AND a.symbol = r.symbol AND a.t = r.t + k)
+{_metrics("made", "actual", "predicted", keys="symbol, step")}""",
     "forecast_report": f"""WITH RECURSIVE {AR1_CTE},
 recent AS (SELECT * FROM preds QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) <= 100)
 SELECT symbol, 'actual' AS series, ts, actual AS value FROM recent
@@ -246,12 +256,14 @@ e AS (SELECT *, CASE WHEN json_type(txt, '$.payload') = 'OBJECT' THEN json_extra
       FROM t WHERE value IS NOT NULL),
 f AS (SELECT *,
   CASE WHEN json_type(env, '$.op') = 'VARCHAR' THEN json_extract_string(env, '$.op') END AS op,
-  CASE WHEN json_type(env, '$.source.lsn') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
-       THEN CAST(json_extract(env, '$.source.lsn') AS BIGINT) END AS lsn,
+  CASE WHEN json_type(env, '$.source.lsn') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(env, '$.source.lsn') AS BIGINT) END AS lsn,
+  CASE WHEN json_type(env, '$.source.ts_ms') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(env, '$.source.ts_ms') AS BIGINT) END AS source_ms,
   json_extract_string(env, '$.source.schema') || '.' || json_extract_string(env, '$.source.table') AS tbl
   FROM e),
 changes AS (
-  SELECT topic, partition, "offset", op, lsn, CAST(json_extract(env, '$.ts_ms') AS BIGINT) AS ts_ms,
+  SELECT topic, partition, "offset", op, lsn, CAST(json_extract(env, '$.ts_ms') AS BIGINT) AS ts_ms, source_ms,
     CAST(CASE WHEN op = 'd' THEN json_extract(env, '$.before.id') ELSE json_extract(env, '$.after.id') END AS BIGINT) AS id,
     CASE WHEN op <> 'd' THEN json_extract_string(env, '$.after.email') END AS email,
     CASE WHEN op <> 'd' THEN json_extract_string(env, '$.after.display_name') END AS display_name,
@@ -272,7 +284,15 @@ SELECT search_id, status_code,
 FROM t""",
     "extract_places": f"WITH {_SEARCHES}\nSELECT * FROM places",
     "first_places": f"WITH {_SEARCHES}\nSELECT * FROM places WHERE rank < 5",
-    "read_changes": f"WITH {_CHANGES}\nSELECT * FROM changes",
+    "read_changes": f"WITH {_CHANGES}\nSELECT * EXCLUDE source_ms FROM changes",
+    "member_history": f"""WITH {_CHANGES},
+positions AS (
+  SELECT * FROM changes WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, lsn ORDER BY partition DESC, "offset" DESC) = 1),
+spans AS (
+  SELECT *, lead(lsn) OVER w AS to_lsn, lead(source_ms) OVER w AS to_ms FROM positions WINDOW w AS (PARTITION BY id ORDER BY lsn))
+SELECT id, lsn AS from_lsn, to_lsn, source_ms AS from_ms, to_ms, email, display_name, tier, balance_cents, updated_at
+FROM spans WHERE op <> 'd'""",
     "change_state": f"""WITH {_CHANGES}
 SELECT id, email, display_name, tier, balance_cents, updated_at, op, lsn, op = 'd' AS deleted FROM winners""",
     "apply_changes": f"""WITH {_CHANGES}
@@ -343,3 +363,36 @@ marked AS (
   WINDOW w AS (PARTITION BY Symbol ORDER BY ts, partition, "offset"))
 SELECT Symbol, ts AS "timestamp", partition, "offset", {_QUOTE_COLUMNS} FROM marked WHERE keep""",
 })
+
+_NEAR = "2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians({a}.lat - {b}.lat) / 2), 2) + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({a}.lon - {b}.lon) / 2), 2))))"
+
+ORACLES.update({
+    "quotes_with_trend": f"""WITH RECURSIVE {INDICATORS_CTE}, {_quote_rows('FLOAT')}
+SELECT q.topic, q.partition, q."offset", q.Symbol, q.Close, i.ts, i.sma, i.macd_hist, i.rsi
+FROM (SELECT *, CAST(ts AS DATE) AS day FROM quotes WHERE Symbol IS NOT NULL) q
+ASOF LEFT JOIN indicator_rows i ON q.Symbol = i.symbol AND q.day > i.ts""",
+    "merge_venues": f"""WITH RECURSIVE
+listings AS (SELECT place_id, lower(trim(name)) AS key, lat, lon FROM places
+             WHERE trim(name) <> '' AND lat IS NOT NULL AND lon IS NOT NULL),
+links AS (SELECT a.place_id AS a, b.place_id AS b FROM listings a JOIN listings b ON a.key = b.key AND a.place_id <> b.place_id
+          WHERE {_NEAR.format(a="a", b="b")} <= 50),
+reach AS (SELECT place_id AS node, place_id AS seen FROM places UNION SELECT r.node, l.b FROM reach r JOIN links l ON l.a = r.seen),
+ids AS (SELECT node AS place_id, min(seen) AS venue_id FROM reach GROUP BY node)
+SELECT venue_id, count(*) OVER (PARTITION BY venue_id) AS n_listings, name, lat, lon, categories FROM places JOIN ids USING (place_id)
+QUALIFY row_number() OVER (PARTITION BY venue_id ORDER BY updated_at DESC, place_id) = 1""",
+    "request_hotspots": f"""WITH RECURSIVE {_REQUESTS},
+sent AS (SELECT DISTINCT topic, partition, "offset", date_trunc('hour', "timestamp") AS hour FROM location_messages),
+valid AS (SELECT r.lat, r.lon, s.hour, CAST(floor(8 * r.lat) AS INTEGER) AS y,
+            CAST(floor(8 * CASE WHEN r.lon = 180 THEN -180 ELSE r.lon END) AS INTEGER) AS x
+          FROM requests r JOIN sent s USING (topic, partition, "offset") WHERE r.status = 'ok'),
+cells AS (SELECT DISTINCT y, x FROM valid),
+reach AS (SELECT y, x, y AS y2, x AS x2 FROM cells
+          UNION SELECT r.y, r.x, c.y, c.x FROM reach r JOIN cells c ON abs(c.y - r.y2) <= 1 AND abs(c.x - r.x2) IN (0, 1, 2879)),
+clusters AS (SELECT y, x, min((y2, x2)) AS c FROM reach GROUP BY y, x),
+eating AS (SELECT lat, lon FROM places WHERE list_contains(categories, 'restaurant') AND lat IS NOT NULL AND lon IS NOT NULL),
+points AS (SELECT DISTINCT lat, lon FROM valid),
+served AS (SELECT DISTINCT p.lat, p.lon FROM points p JOIN eating e ON floor({_NEAR.format(a="p", b="e")} * 1000) / 1000 <= 1000)
+SELECT c[1] / 8 AS cluster_lat, c[2] / 8 AS cluster_lon, hour, count(*) AS n_requests,
+  count(*) FILTER (s.lat IS NULL) AS n_unserved, count(*) FILTER (s.lat IS NULL) / count(*) AS unserved_share
+FROM valid JOIN clusters USING (y, x) LEFT JOIN served s ON s.lat = valid.lat AND s.lon = valid.lon GROUP BY c, hour""",
+})

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercator.functions.messages import REQUEST_SCHEMA, decode_value, parse_objects, request_fields
-from mercator.operators import chat, iplookup, nearest, places as placeops, prompts
+from mercator.operators import chat, hotspots, iplookup, nearest, places as placeops, prompts, venues
 from mercator.operators.publish import encode_json
 from mercator.sources.topics import write_topic
 from mercator.storage import new_table_path, read_table, write_table
@@ -30,14 +30,15 @@ DEFAULT_TASTE = "Asian"
 # --- requests on the topic ---------------------------------------------------
 
 
-def parse_requests(messages: DataFrame) -> DataFrame:
-    """One row per message: topic, partition, offset, lat, lon, taste, status.
+def parse_requests(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per message: topic, partition, offset, the columns to ``keep``, lat, lon, taste, status.
 
     Landed copies are dropped after parsing, so the shuffle moves narrow typed rows.
     """
-    objs = parse_objects(messages.select(*MESSAGE_ID, "value"), decode_value(F.col("value")), REQUEST_SCHEMA, "r")
-    parsed = objs.select(*MESSAGE_ID, request_fields(F.col("r_ok"), F.col("r")).alias("q")).select(
-        *MESSAGE_ID, "q.lat", "q.lon", "q.taste", "q.status")
+    kept = [*MESSAGE_ID, *keep]
+    objs = parse_objects(messages.select(*kept, "value"), decode_value(F.col("value")), REQUEST_SCHEMA, "r")
+    parsed = objs.select(*kept, request_fields(F.col("r_ok"), F.col("r")).alias("q")).select(
+        *kept, "q.lat", "q.lon", "q.taste", "q.status")
     return parsed.dropDuplicates(MESSAGE_ID)
 
 
@@ -121,6 +122,22 @@ def latest_location_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, f"{base_dir.rstrip('/')}/device_pings.parquet", blocks, f"{run}/out", f"{run}/checkpoint")
 
 
+# --- the place catalogue -------------------------------------------------------
+
+
+def merge_venues(spark: SparkSession, base_dir: str, max_m: float = 50.0) -> DataFrame:
+    """The catalogue with one row per venue; the venue of every listing is written as a table."""
+    places = read_table(spark, base_dir, "places")
+    ids = write_table(venues.venue_ids(spark, places, max_m), spark, "place_venues")
+    return venues.merged_venues(places, ids)
+
+
+def request_hotspots(spark: SparkSession, base_dir: str, radius_m: float = 1000.0) -> DataFrame:
+    """Requests per city cluster and hour, with the share that has no restaurant within ``radius_m``."""
+    requests = parse_requests(read_table(spark, base_dir, "location_messages"), keep=("timestamp",)).where("status = 'ok'")
+    return hotspots.request_hotspots(spark, requests, nearest.restaurant_candidates(read_table(spark, base_dir, "places")), radius_m)
+
+
 # --- stored search responses ---------------------------------------------------
 
 

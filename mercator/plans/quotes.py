@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercator.operators import quotes as ops
-from mercator.plans.market import load_clean_bars
+from mercator.operators.asof import with_until
+from mercator.plans.market import indicator_rows, load_clean_bars
 from mercator.operators.publish import latest_bar_messages
 from mercator.storage import new_table_path, read_table, write_table
 from mercator.sources.topics import write_topic
@@ -51,6 +52,14 @@ def quote_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.quote_bars_stream(spark, _source(base_dir), f"{run}/out", f"{run}/checkpoint")
 
 
+def quotes_with_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every quote beside its symbol's trend and momentum as of the last earlier trading day."""
+    run = new_table_path(spark, "quotes_with_trend")
+    trend = with_until(indicator_rows(load_clean_bars(spark, base_dir)).select("symbol", "ts", *streams.TREND))
+    trend = write_table(trend.sortWithinPartitions("until"), spark, "trend")
+    return streams.quotes_with_trend_stream(spark, _source(base_dir), trend, f"{run}/out", f"{run}/checkpoint")
+
+
 def latest_quote_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest quote of every symbol, kept as streaming state."""
     run = new_table_path(spark, "latest_quote_per_symbol")

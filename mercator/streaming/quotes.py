@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercator.functions.messages import QUOTE_COLUMNS
+from mercator.operators.asof import last_before
 from mercator.operators.quotes import MESSAGE_ID, flatten_quotes
 from mercator.sources.topics import read_topic_stream
 from mercator.streaming.runner import append_to_files, each_message_once, for_each_batch, start_every
 
 
+# Indicators that show a symbol's trend and momentum.
+TREND = ["sma", "macd_hist", "rsi"]
+
+
 def quote_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                  number_type: T.DataType = T.FloatType(), max_files_per_trigger: int | None = None,
                  bootstrap: str | None = None, topic: str | None = None, starting: str = "earliest",
@@ -74,6 +79,33 @@ def quote_bars_stream(spark: SparkSession, source: str, out_path: str, checkpoin
     return merged.select("symbol", "minute", F.col("open.price").alias("open"), "high", "low", F.col("close.price").alias("close"), "n_quotes")
 
 
+def quotes_with_trend_stream(spark: SparkSession, source: str, trend: DataFrame, out_path: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Quotes read as a stream, each with the newest row of ``trend`` before the UTC day it was sent.
+
+    ``trend`` has symbol, ts, the TREND columns and ``until`` (see
+    :func:`mercator.operators.asof.with_until`).  A batch reads only the rows that hold for its
+    days.  Trends are looked up per symbol and day, so a symbol with very many quotes isn't gathered anywhere.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        flat = flatten_quotes(batch, keep=["timestamp", *MESSAGE_ID]).where(F.col("Symbol").isNotNull())
+        day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
+        quotes = flat.select(*MESSAGE_ID, "Symbol", "Close", day.alias("day")).persist()
+        try:
+            asked = quotes.select(F.col("Symbol").alias("symbol"), F.col("day").alias("ts")).distinct()
+            first, last = asked.agg(F.min("ts"), F.max("ts")).first()
+            holds = trend.where((F.col("ts") < F.lit(last)) & (F.col("until").isNull() | (F.col("until") >= F.lit(first))))
+            found = last_before(asked, holds, ["ts", *TREND]).select(F.col("symbol").alias("Symbol"), F.col("ts").alias("day"), "last")
+            rows = quotes.join(found, ["Symbol", "day"], "left")
+            rows.select(*MESSAGE_ID, "Symbol", "Close", "last.*").write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        finally:
+            quotes.unpersist()
+
+    msgs = read_topic_stream(spark, path=source, max_files_per_trigger=max_files_per_trigger)
+    each_message_once(msgs, write, out_path, checkpoint, MESSAGE_ID)
+    return spark.read.parquet(out_path).drop("batch_id")
+
+
 def latest_quote_state(messages: DataFrame) -> DataFrame:
     """Streaming state: one row per symbol with its newest (timestamp, partition, offset) quote."""
     quotes = flatten_quotes(messages, keep=["timestamp", "partition", "offset"]).filter(F.col("Symbol").isNotNull())

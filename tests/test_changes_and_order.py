@@ -46,6 +46,7 @@ def test_apply_laws(spark):
         (None, b'{"op": "u"', "appdb.public.members", 0, 9, None, 0),  # truncated
         _msg(10, "u", 5, _row(2, "y"), partition=1),            # equal lsn: greater partition wins
         _msg(11, "u", 10**30, _row(4, "z")),                    # position beyond 64 bits
+        _msg(12, "u", 5.7, _row(4, "z")),                       # position with a fraction
     ]
     changes = read_changes(_feed(spark, msgs))
     assert changes.count() == 7
@@ -60,7 +61,7 @@ def test_apply_laws(spark):
     merged = current_table(merge_state(first, second)).toPandas().set_index("id").sort_index()
     pd.testing.assert_frame_equal(merged, live.sort_index(), check_like=True)
     bad = {r["offset"]: r["reason"] for r in change_quarantine(_feed(spark, msgs)).collect()}
-    assert bad == {9: "bad_json", 11: "no_position"}
+    assert bad == {9: "bad_json", 11: "no_position", 12: "no_position"}
 
 
 def test_previous_matches_global_order(spark):
@@ -109,3 +110,25 @@ def test_change_lag_by_hour(spark):
     df = spark.createDataFrame(rows, "offset bigint, ms bigint, value binary").selectExpr("'t' topic", "0 partition", "offset", "timestamp_millis(ms) timestamp", "value")
     got = sorted((r.table_name, r.hour.hour, r.n_changes, r.p50_lag_ms, r.p95_lag_ms, r.max_lag_ms) for r in change_lag(df).collect())
     assert [(t, *rest) for t, _, *rest in got] == [("s.a", 3, 10, 30, 30), ("s.a", 1, 2 * hour, 2 * hour, 2 * hour)]
+
+
+def test_row_versions_of_a_hot_key(spark, monkeypatch):
+    from mercator.operators import changes as ops
+
+    monkeypatch.setattr(ops, "HISTORY_PART", 10)
+    rng = np.random.default_rng(5)
+    lsns = rng.choice(1000, 300, replace=False)
+    # Made up: one member with most changes, deletes between them, and one change resent later.
+    msgs = [_msg(i, "d" if i % 7 == 3 else "u", int(lsn), None if i % 7 == 3 else _row(int(i % 10 == 0), str(i)), before={"id": int(i % 10 == 0)})
+            for i, lsn in enumerate(lsns)]
+    msgs.append(_msg(999, "u", int(lsns[0]), _row(1, "resent")))
+    changes = read_changes(_feed(spark, msgs), source_time=True)
+    got = {(r.id, r.from_lsn): (r.to_lsn, r.tier) for r in ops.row_versions(ops.latest_per_position(changes)).collect()}
+    want = {}
+    for member in (0, 1):
+        own = sorted((int(lsn), i) for i, lsn in enumerate(lsns) if int(i % 10 == 0) == member)
+        for (lsn, i), after in zip(own, [*own[1:], (None, None)]):
+            if i % 7 != 3:
+                want[member, lsn] = (after[0], "resent" if i == 0 else str(i))
+    assert got == want
+    assert ops.row_versions(ops.latest_per_position(changes.where("false"))).count() == 0

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from mercator.plans import market
+from mercator.plans import market, quotes
 from mercator.plans.oracles import ORACLES
 
 CASES = {
@@ -30,6 +30,8 @@ CASES = {
     "arima_110_predict": (market.arima_110_predict, ["symbol", "ts"]),
     "arima_110_forecast": (market.arima_110_forecast, ["symbol", "step"]),
     "arima_110_metrics": (market.arima_110_metrics, ["symbol"]),
+    "forecast_backtest": (market.forecast_backtest, ["symbol", "step"]),
+    "quotes_with_trend": (quotes.quotes_with_trend, ["topic", "partition", "offset"]),
     "forecast_report": (market.forecast_report, ["symbol", "series", "ts"]),
 }
 
