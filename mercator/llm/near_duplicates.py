@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercator.llm.components import components, forest
 from mercator.llm.id_filter import possible_partners
 from mercator.llm.words import BASE, mix, shingle_sets, text_slices, word_hashes
+from mercator.operators.components import components, forest
 from mercator.storage import read_table, write_table
 
 SLOTS = 256
