@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercator.llm.words import text_slices
@@ -145,32 +146,45 @@ def _search(index):
     return run
 
 
-def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and benchmark item found in it: doc_id, item_id, edits, item_chars, end_at.
+def _without(index, text: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = index.value
+        for batch in batches:
+            kept = np.ones(batch.num_rows, bool)
+            for row, _, data, offsets in text_slices(pc.utf8_lower(batch.column(text))):
+                kept[[row + found for found, *_ in known.search(data, offsets)]] = False
+            yield batch.filter(pa.array(kept))
 
-    ``edits`` and the lengths are counted on the reduced texts.  The items are
-    searched in blocks of at most BLOCK_BYTES, each against all documents.
-    Items that are null or shorter than Q after reduction match nothing; null
-    and empty documents contain nothing.
-    """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = spark.createDataFrame([], "doc_id long, item_id long, edits long, item_chars long, end_at long")
-    ids: list[int] = []
-    items: list[str] = []
+    return run
 
-    def search() -> DataFrame:
-        index = spark.sparkContext.broadcast(ItemIndex(list(ids), list(items)))
-        ids.clear(), items.clear()
-        return texts.mapInArrow(_search(index), found.schema)
 
+def item_indexes(spark: SparkSession, benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The items of a benchmark in shared indexes of at most BLOCK_BYTES each; null items are left out."""
+    ids: list[int] = []
+    items: list[str] = []
     size = 0
     for item_id, text in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
         ids.append(item_id)
         items.append(text)
         size += len(text)
         if size >= BLOCK_BYTES:
-            found, size = found.union(search()), 0
-    return found.union(search()) if ids else found
+            yield spark.sparkContext.broadcast(ItemIndex(ids, items))
+            ids, items, size = [], [], 0
+    if ids:
+        yield spark.sparkContext.broadcast(ItemIndex(ids, items))
+
+
+def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per document and benchmark item found in it: doc_id, item_id, edits, item_chars, end_at.
+
+    ``edits`` and the lengths are counted on the reduced texts.  Items that are
+    null or shorter than Q after reduction match nothing; null and empty documents contain nothing.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    found = spark.createDataFrame([], "doc_id long, item_id long, edits long, item_chars long, end_at long")
+    for index in item_indexes(spark, benchmark):
+        found = found.union(texts.mapInArrow(_search(index), found.schema))
+    return found
 
 
 def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,6 +193,7 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pipeline stage: documents that hold a benchmark item go."""
-    leaked = find_passages(spark, docs, read_table(spark, base_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Pipeline stage: documents that hold a benchmark item go, whatever their doc_id."""
+    for index in item_indexes(spark, read_table(spark, base_dir, "benchmark")):
+        docs = docs.mapInArrow(_without(index, docs.columns.index("text")), docs.schema)
+    return docs

@@ -16,14 +16,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercator.llm.id_filter import possible_partners
+from mercator.llm.id_filter import possible_partners, without
 from mercator.llm.words import BASE, mix, shingle_sets, text_slices, word_hashes
-from mercator.operators.components import components, forest
+from mercator.operators.components import components
 from mercator.storage import read_table, write_table
 
 SLOTS = 256
 MISSED = 1e-4
 BLOCK = 2048
+# Sets and shared shingles that one matrix product compares.
+ROWS = 256
+ITEMS = 1024
 STAGE_PERCENT = 80
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 WEIGHT = mix(np.arange(1, SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -91,16 +94,27 @@ def linked(sets: list[np.ndarray], side: np.ndarray, percent: int) -> tuple[np.n
     owner, at = owner[shared[at]], number[at[shared[at]]]
     order = np.argsort(at, kind="stable")
     owner, at = owner[order], at[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, int(shared.sum()), 4096):
-        a, b = np.searchsorted(at, [low, low + 4096])
-        has = np.zeros((len(sets), int(at[b - 1]) - low + 1), np.float32)
-        has[owner[a:b], at[a:b] - low] = 1
-        common += has @ has.T
-    close = (100 + percent) * common >= percent * (sizes[:, None] + sizes[None, :])
-    if side.any():
-        close &= side[:, None] != side[None, :]
-    return forest(*np.nonzero(np.triu(close, 1)))
+    cuts = np.searchsorted(at, np.arange(0, int(shared.sum()) + ITEMS, ITEMS))
+    root = np.arange(len(sets))
+    for top in range(0, len(sets), ROWS):
+        # Only pairs with an equal or later set are counted; a tile is all that is held at a time.
+        common = np.zeros((min(ROWS, len(sets) - top), len(sets) - top), np.float32)
+        for low, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            later = owner[a:b] >= top
+            has = np.zeros((len(sets) - top, ITEMS), np.float32)
+            has[owner[a:b][later] - top, at[a:b][later] - low * ITEMS] = 1
+            common += has[:ROWS] @ has.T
+        close = (100 + percent) * common >= percent * (sizes[top:top + ROWS, None] + sizes[None, top:]).astype(np.float32)
+        if side.any():
+            close &= side[top:top + ROWS, None] != side[None, top:]
+        for row, near in enumerate(close, top):
+            met = np.append(root[top:][near], root[row])
+            if (met != met[0]).any():
+                joined = np.zeros(len(sets), bool)
+                joined[met] = True
+                root[joined[root]] = met.min()
+    moved = np.flatnonzero(root != np.arange(len(sets)))
+    return moved, root[moved]
 
 
 def _family_links(percent: int):
@@ -183,6 +197,10 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pipeline stage: one document of each near-duplicate group stays, the one with the smallest doc_id."""
-    gone = near_duplicates(spark, docs, STAGE_PERCENT).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Pipeline stage: one document of each near-duplicate group stays, the one with the smallest doc_id.
+
+    Rows without doc_id stay; rows that repeat a doc_id stay or go together.
+    """
+    groups = near_duplicates(spark, docs, STAGE_PERCENT)
+    gone = groups.where("not kept").select("doc_id").distinct()
+    return without(docs, "doc_id", write_table(gone, spark, "dropped_copies"))

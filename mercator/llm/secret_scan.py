@@ -30,7 +30,8 @@ def spans(text: Column, kind: str) -> Column:
     The text splits at the matches, so the lengths of the parts give every place.
     """
     rule, rank = F.lit(PATTERNS[kind]), list(PATTERNS).index(kind)
-    gaps, found = F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, rule, F.lit(0))
+    # Zipped once: looked up inside the loop, the parts would be split anew for every match.
+    parts = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), F.regexp_extract_all(text, rule, F.lit(0)).alias("found"))
     value = (lambda m: F.regexp_extract(m, PATTERNS[kind], 2)) if kind == "assign" else (lambda m: m)
 
     def step(done: Column, pair: Column) -> Column:
@@ -40,23 +41,22 @@ def spans(text: Column, kind: str) -> Column:
         kept = F.array(span) if kind != "assign" else F.when(F.char_length(value(pair.found)) >= SHORTEST_VALUE, F.array(span)).otherwise(F.array().cast(SPAN))
         return F.struct(end.alias("at"), F.concat(done.spans, kept.cast(SPAN)).alias("spans"))
 
-    pairs = F.transform(found, lambda m, i: F.struct(F.get(gaps, i).alias("gap"), m.alias("found")))
+    pairs = F.filter(parts, lambda p: p["found"].isNotNull())
     none = F.array().cast(SPAN)
     all_ = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done.spans)
     return F.when(F.regexp_like(text, rule), all_).otherwise(none)
 
 
-def find_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source") -> DataFrame:
-    """Per document: doc_id and spans, an array of (start, rank, kind, end, repositories, owners, live) by start and kind.
-
-    Each document is a repository.  ``live`` marks values of fewer than
-    EXAMPLE_OWNERS owners; opaque strings are reported only if live and outside
-    all other spans.  Null texts are empty; rows without an owner count as one owner.
-    """
+def _located(spark: SparkSession, docs: DataFrame, owner: str, kept: Column) -> DataFrame:
+    """All pattern matches with what is ``kept`` of their document, stored under a row number of their own."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.select("doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+    found = docs.select(kept, F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                         F.concat(*(spans(text, kind) for kind in PATTERNS)).alias("spans"))
-    found = write_table(found.withColumn("row", F.monotonically_increasing_id()), spark, "secrets")
+    return write_table(found.withColumn("row", F.monotonically_increasing_id()), spark, "secrets")
+
+
+def _judged(found: DataFrame) -> DataFrame:
+    """(row, found): the spans that count, told from copied examples by their owners in all documents."""
     each = found.select("row", "owner", F.explode("spans").alias("s"))
     shared = (each.groupBy(F.col("s.hash").alias("hash"), "owner").agg(F.count_distinct("row").alias("n"))
               .groupBy("hash").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners")))
@@ -66,7 +66,18 @@ def find_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source") ->
               .groupBy("row").agg(F.array_sort(F.collect_list("s")).alias("all")))
     certain = F.filter("all", lambda s: s.kind != "opaque")
     kept = F.filter("all", lambda s: (s.kind != "opaque") | s.live & ~F.exists(certain, lambda b: (b.start < s.end) & (s.start < b.end)))
-    judged = judged.select("row", kept.alias("found"))
+    return judged.select("row", kept.alias("found"))
+
+
+def find_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source") -> DataFrame:
+    """Per document: doc_id and spans, an array of (start, rank, kind, end, repositories, owners, live) by start and kind.
+
+    Each document is a repository.  ``live`` marks values of fewer than
+    EXAMPLE_OWNERS owners; opaque strings are reported only if live and outside
+    all other spans.  Null texts are empty; rows without an owner count as one owner.
+    """
+    found = _located(spark, docs, owner, F.col("doc_id"))
+    judged = _judged(found)
     empty = F.array().cast(judged.schema["found"].dataType)
     return found.select("row", "doc_id").join(judged, "row", "left").select("doc_id", F.coalesce("found", empty).alias("spans"))
 
@@ -83,17 +94,21 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pipeline stage: every span found becomes [secret]; documents without any stay as they are."""
-    found = find_secrets(spark, docs).where("size(spans) > 0 and doc_id is not null").groupBy("doc_id").agg(F.first("spans").alias("secret_spans"))
+    """Pipeline stage: every span found becomes [secret]; documents without any stay as they are.
+
+    Every row is masked by its own spans, rows without or with a repeated doc_id too.  Only texts with matches are joined.
+    """
+    found = _located(spark, docs, "source", F.struct(*docs.columns).alias("doc"))
+    matched = found.where(F.size("spans") > 0).select("row", "doc").join(_judged(found), "row")
+    text = F.col("doc.text")
 
     def step(done: Column, s: Column) -> Column:
-        fresh = s.start >= done.at
-        return F.struct(F.greatest(done.at, s.end).alias("at"),
-                        F.when(fresh, F.concat(done.text, F.substring("text", done.at + 1, s.start - done.at), F.lit("[secret]")))
-                        .otherwise(done.text).alias("text"))
-
-    masked = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                         lambda done: F.concat(done.text, F.substring("text", done.at + 1, F.char_length("text"))))
-    text = F.when(F.col("secret_spans").isNull(), F.col("text")).otherwise(masked)
-    return docs.join(found, "doc_id", "left").withColumn("text", text).select(
-        *(F.char_length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
+        before = F.array(F.substring(text, done.at + 1, s.start - done.at), F.lit("[secret]"))
+        return F.struct(F.greatest(done.at, s.end).alias("at"), F.when(s.start >= done.at, F.concat(done.parts, before)).otherwise(done.parts).alias("parts"))
+
+    masked = F.aggregate("found", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), step,
+                         lambda done: F.concat(F.array_join(done.parts, ""), F.substring(text, done.at + 1, F.char_length(text))))
+    matched = matched.withColumn("masked", masked)
+    own = {"text": F.col("masked"), "n_chars": F.char_length("masked").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    return found.where(F.size("spans") == 0).select("doc.*").union(
+        matched.select(*(own[c].alias(c) if c in own else F.col("doc")[c].alias(c) for c in docs.columns)))
