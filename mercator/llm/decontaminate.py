@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercator.llm.words import text_slices
+from mercator.llm.words import few_at_once, text_slices
 from mercator.storage import read_table
 
 Q = 10
@@ -180,7 +180,7 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
     ``edits`` and the lengths are counted on the reduced texts.  Items that are
     null or shorter than Q after reduction match nothing; null and empty documents contain nothing.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = few_at_once(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = spark.createDataFrame([], "doc_id long, item_id long, edits long, item_chars long, end_at long")
     for index in item_indexes(spark, benchmark):
         found = found.union(texts.mapInArrow(_search(index), found.schema))
@@ -195,5 +195,5 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pipeline stage: documents that hold a benchmark item go, whatever their doc_id."""
     for index in item_indexes(spark, read_table(spark, base_dir, "benchmark")):
-        docs = docs.mapInArrow(_without(index, docs.columns.index("text")), docs.schema)
+        docs = few_at_once(docs).mapInArrow(_without(index, docs.columns.index("text")), docs.schema)
     return docs

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercator.llm.id_filter import possible_partners, without
-from mercator.llm.words import BASE, mix, shingle_sets, text_slices, word_hashes
+from mercator.llm.words import BASE, few_at_once, mix, shingle_sets, text_slices, word_hashes
 from mercator.operators.components import components
 from mercator.storage import read_table, write_table
 
@@ -161,7 +161,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     without doc_id belongs to no component and is kept.  Other columns of
     ``docs`` are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = few_at_once(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     prints = write_table(texts.mapInArrow(
         _fingerprints(band_width(percent)), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), spark, "fingerprints")
     full = prints.where("n_shingles > 0 and doc_id is not null")

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercator.llm.words import text_slices
+from mercator.llm.words import few_at_once, text_slices
 from mercator.storage import read_table
 
 MARK = "▁"
@@ -197,7 +197,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, model_path: str) -> D
     space and decodes as one.
     """
     shared = spark.sparkContext.broadcast(load_pieces(model_path))
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return (few_at_once(docs).select("doc_id", F.col("text").cast("string").alias("text"))
             .mapInArrow(_encode(shared), "doc_id long, n_pieces long, pieces array<int>, restored boolean"))
 
 

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercator.llm.words import PLACE, mix, text_slices, word_hashes
+from mercator.llm.words import PLACE, few_at_once, mix, text_slices, word_hashes
 from mercator.storage import read_table
 
 # A run repeats its period at least so many times and has at least so many words.
@@ -194,7 +194,7 @@ def word_runs(docs: DataFrame) -> DataFrame:
     repeats its period at least four times.  The collapsed text keeps every run's first period only, with
     single spaces between words.  A null text counts as empty.  Rows are handled one by one, repeated ids too.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = few_at_once(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(_find, "doc_id long, runs array<struct<start: long, length: long, period: long>>, collapsed string")
 
 

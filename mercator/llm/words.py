@@ -1,7 +1,7 @@
 """Words and word shingles of whole Arrow text columns as 64-bit hashes, computed with NumPy.
 
 Words are runs of bytes other than ASCII white space, with A-Z lower-cased.  A
-column is processed in slices of a few megabytes, so memory does not depend on
+column is processed in slices of a megabyte, so memory does not depend on
 the batch size; a single longer text forms its own slice.
 """
 
@@ -11,7 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+# Texts that a Python worker gets at a time; they may be long.
+TEXTS = 1000
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -44,7 +47,19 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def text_slices(column: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def few_at_once(docs: DataFrame) -> DataFrame:
+    """``docs``, with its session set to hand Python workers at most TEXTS rows at a time.
+
+    Spark's own default of 10,000 rows takes gigabytes where texts are long.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    held = int(docs.sparkSession.conf.get(name))
+    if not 0 < held <= TEXTS:
+        docs.sparkSession.conf.set(name, str(TEXTS))
+    return docs
+
+
+def text_slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, row offsets) for runs of rows of at most ``limit`` bytes; null reads as empty."""
     column = column.fill_null("")
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
