@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercator.functions.messages import QUOTE_COLUMNS, QUOTE_NUMBERS
 from mercator.operators import quotes as ops
 from mercator.operators.asof import with_until
 from mercator.plans.market import indicator_rows, load_clean_bars
-from mercator.operators.publish import latest_bar_messages
+from mercator.operators.publish import encode_json, latest_bar_messages, timed_bar_messages
 from mercator.storage import new_table_path, read_table, write_table
 from mercator.sources.topics import write_topic
 from mercator.streaming import quotes as streams
@@ -86,3 +87,19 @@ def publish_latest_bars(spark: SparkSession, base_dir: str, topic_path: str | No
     msgs = write_table(latest_bar_messages(load_clean_bars(spark, base_dir)), spark, "latest_bar_messages")
     write_topic(msgs, topic=QUOTE_TOPIC, path=topic_path or new_table_path(spark, QUOTE_TOPIC))
     return msgs
+
+
+def send_quotes(quotes: DataFrame, **topic: str) -> None:
+    """Sends flat quotes to the quote topic (``path`` or ``bootstrap``), in the form they were received."""
+    fields = [F.col(c).alias(n) for n, c in zip(QUOTE_NUMBERS, QUOTE_COLUMNS)]
+    write_topic(quotes.select(encode_json(*fields, F.col("Symbol").alias("symbol")).alias("value")), topic=QUOTE_TOPIC, **topic)
+
+
+def publish_bars_on_timer(spark: SparkSession, base_dir: str, seconds: int = 10, topic_path: str | None = None) -> DataFrame:
+    """What the periodic quote publisher sends over landed history: per interval, the newest bar of each symbol with new rows.
+
+    A failed send fails the job, which then sends everything again.
+    """
+    msgs = write_table(timed_bar_messages(read_table(spark, base_dir, "bar_history"), seconds), spark, "timed_bar_messages")
+    write_topic(msgs, topic=QUOTE_TOPIC, path=topic_path or new_table_path(spark, QUOTE_TOPIC))
+    return msgs

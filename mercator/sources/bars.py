@@ -65,8 +65,8 @@ def _typed(history: DataFrame, symbols: Iterable[str] | None) -> DataFrame:
     )
 
 
-def day_extremes(typed: DataFrame) -> DataFrame:
-    """Per (symbol, ts): ``hi``/``lo``, the greatest and least (fetch time, values) rows.
+def day_extremes(typed: DataFrame, *also: str) -> DataFrame:
+    """Per (symbol, ts) and the columns ``also``: ``hi``/``lo``, the greatest and least (fetch time, values) rows.
 
     ``lo`` negates the fetch time, so both start with the latest fetch.  Both
     are combinable, so extremes of two sets of rows merge with another
@@ -76,7 +76,7 @@ def day_extremes(typed: DataFrame) -> DataFrame:
     values = [F.col(c) for c in BAR_VALUES]
     return (
         typed.filter(F.col("ts").isNotNull())
-        .groupBy("symbol", "ts")
+        .groupBy("symbol", "ts", *also)
         .agg(
             F.max(F.struct(micros.alias("at"), *values)).alias("hi"),
             F.min(F.struct((-micros).alias("at"), *values)).alias("lo"),

@@ -13,6 +13,8 @@ newest update of every symbol.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,12 +116,19 @@ def latest_quote_state(messages: DataFrame) -> DataFrame:
 
 def start_latest_quote_publisher(spark: SparkSession, updates_path: str, checkpoint: str, *,
                                  bootstrap: str | None = None, topic: str | None = None,
-                                 source: str | None = None, every: str = "10 seconds"):
-    """Long-running publisher: every ``every``, the symbols that got quotes are written under their batch id."""
+                                 source: str | None = None, every: str = "10 seconds",
+                                 send: Callable[[DataFrame], None] | None = None):
+    """Long-running publisher: every ``every``, the symbols that got quotes are written under their batch id and given to ``send``.
+
+    ``send`` gets the flat quotes.  A failed send fails the batch, which is then sent again.
+    """
     msgs = read_topic_stream(spark, path=source, topic=topic, bootstrap=bootstrap)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+        path = f"{updates_path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if send is not None:
+            send(spark.read.parquet(path).select("Symbol", *[f"m.{c}" for c in QUOTE_COLUMNS]))
 
     writer = latest_quote_state(msgs).writeStream.outputMode("update").option(
         "checkpointLocation", checkpoint).foreachBatch(publish)

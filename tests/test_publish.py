@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
+import random
 
+import numpy as np
 import pandas as pd
 
 from mercator.plans import market, places, quotes
@@ -51,3 +54,60 @@ def test_timed_locations_send_the_newest_ping_of_each_interval(spark, sf001, tmp
     assert all(json.loads(v) == json.loads(requests[p]) for p, v in zip(sent["ping_id"], sent["value"]))
     topic = spark.read.parquet(str(tmp_path / "topic")).toPandas()
     assert topic["key"].isna().all() and sorted(bytes(v).decode() for v in topic["value"]) == sorted(sent["value"])
+
+
+def test_timed_bars_are_the_newest_known_by_then(spark):
+    from mercator.operators.publish import timed_bar_messages
+
+    r, start = random.Random(6), dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made up: days land again with other values, conflict within one fetch, and have bad dates.
+    rows = [(r.choice("AB"), r.choice(["2026-02-0%d" % r.randint(1, 6), "2026-02-30"]), float(r.randint(1, 2)), start + dt.timedelta(seconds=5 * r.randint(0, 40)))
+            for _ in range(150)]
+    df = spark.createDataFrame([(s, d, c, c, c, c, None, at) for s, d, c, at in rows],
+                               "symbol string, date string, open double, high double, low double, close double, volume double, fetched_at timestamp")
+    got = {(m.symbol, m.sent_at.timestamp()): (str(m.date), json.loads(m.value)["Close"]) for m in timed_bar_messages(df.repartition(4)).collect()}
+    want = {}
+    for symbol, _, _, at in rows:
+        end = at.timestamp() // 10 * 10 + 10
+        days: dict = {}
+        for s, d, c, t in rows:
+            if s == symbol and t.timestamp() < end and d != "2026-02-30":
+                days.setdefault(d, {}).setdefault(t, set()).add(c)
+        clean = {d: landed[max(landed)] for d, landed in days.items() if len(landed[max(landed)]) == 1}
+        if clean:
+            want[symbol, end] = (max(clean), *clean[max(clean)])
+    local = {(s, pd.Timestamp(t, unit="s").timestamp()): v for (s, t), v in want.items()}
+    assert got == local and len({v[0] for v in got.values()}) > 2
+
+
+def test_quote_publisher_sends_to_the_topic(spark, sf001, tmp_path):
+    from mercator.streaming.quotes import start_latest_quote_publisher
+
+    topic = str(tmp_path / "topic")
+    query = start_latest_quote_publisher(spark, str(tmp_path / "updates"), str(tmp_path / "checkpoint"), source=f"{sf001}/quote_messages.parquet",
+                                         every="1 second", send=lambda batch: quotes.send_quotes(batch, path=topic))
+    query.processAllAvailable()
+    query.stop()
+    latest = {q.Symbol: q for q in quotes.latest_quote_per_symbol(spark, sf001).collect()}
+    sent = [json.loads(bytes(m.value)) for m in spark.read.parquet(topic).collect()]
+    assert sorted(m["symbol"] for m in sent) == sorted(latest)
+    for m in sent:
+        close = latest[m["symbol"]].Close
+        assert _same_number(m["Close"], close) if m["Close"] is None or close is None else np.isclose(float(m["Close"]), close, rtol=1e-6, equal_nan=True)
+
+
+def test_prompts_of_every_status(spark):
+    from mercator.operators.prompts import build_prompts
+
+    # Made up: two requests with places, one without a taste, one without places and one without coordinates.
+    requests = spark.createDataFrame([(1, 1.0, 2.0, "thai", "ok"), (2, 1.0, 2.0, None, "ok"), (3, 5.0, 5.0, "thai", "ok"), (4, None, None, "thai", "no_coordinates")],
+                                     "id int, lat double, lon double, taste string, status string")
+    near = spark.createDataFrame([(1.0, 2.0, 2, None, None), (1.0, 2.0, 1, "Chez \"A\"", ["restaurant", "thai"])],
+                                 "lat double, lon double, rank int, name string, categories array<string>")
+    got = {r.id: r for r in build_prompts(requests, near, ["id"]).collect()}
+    assert {i: (r.status, r.n_places) for i, r in got.items()} == {1: ("ok", 2), 2: ("ok", 2), 3: ("no_places", 0), 4: ("no_coordinates", 0)}
+    data = ' \n {"name":{"0":"Chez \\"A\\"","1":"Unknown"},"category":{"0":["restaurant","thai"],"1":["Unknown"]}}'
+    system = ("system", "You are a concise and helpful AI assistant.")
+    assert [tuple(m) for m in got[1].messages] == [system, ("user", "Based on this data, list the best thai restaurants." + data)]
+    assert [tuple(m) for m in got[2].messages] == [system, ("user", "Based on this data, list the best restaurants." + data)]
+    assert got[3].messages is None and got[4].messages is None
