@@ -64,7 +64,7 @@ def quotes_with_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_quote_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest quote of every symbol, kept as streaming state."""
     run = new_table_path(spark, "latest_quote_per_symbol")
-    return streams.latest_quote_stream(spark, _source(base_dir), f"{run}/updates", f"{run}/checkpoint")
+    return streams.latest_quote_stream(spark, _source(base_dir), f"{run}/out", f"{run}/checkpoint")
 
 
 def quote_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ offset) are recognised by what earlier batches stored, however late they land.
 ``latest_quote_stream`` keeps one state row per symbol (a streaming ``max``
 over the ordering struct) and, in update mode, emits only the symbols that got
 input in a trigger.  Each micro-batch's updates are written under their batch
-id, so a retried batch overwrites its own output; the current table is the
-newest update of every symbol.
+id, so a retried batch overwrites its own output, and merged into the current
+table, which readers can use meanwhile.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from mercator.operators.asof import last_before
 from mercator.operators.quotes import MESSAGE_ID, flatten_quotes
 from mercator.sources.topics import read_topic_stream
 from mercator.streaming.runner import append_to_files, each_message_once, for_each_batch, start_every
+from mercator.streaming.snapshots import BucketedSnapshots
 
 
 # Indicators that show a symbol's trend and momentum.
@@ -114,47 +115,50 @@ def latest_quote_state(messages: DataFrame) -> DataFrame:
     return quotes.groupBy("Symbol").agg(F.max(F.struct("timestamp", "partition", "offset", *QUOTE_COLUMNS)).alias("m"))
 
 
-def start_latest_quote_publisher(spark: SparkSession, updates_path: str, checkpoint: str, *,
-                                 bootstrap: str | None = None, topic: str | None = None,
-                                 source: str | None = None, every: str = "10 seconds",
-                                 send: Callable[[DataFrame], None] | None = None):
-    """Long-running publisher: every ``every``, the symbols that got quotes are written under their batch id and given to ``send``.
+def _latest_quotes(spark: SparkSession, out_path: str) -> BucketedSnapshots:
+    return BucketedSnapshots(spark, f"{out_path}/current", "Symbol")
 
-    ``send`` gets the flat quotes.  A failed send fails the batch, which is then sent again.
-    """
-    msgs = read_topic_stream(spark, path=source, topic=topic, bootstrap=bootstrap)
 
+def _publisher(spark: SparkSession, out_path: str, send: Callable[[DataFrame], None] | None = None):
+    """Per trigger: stores the symbols that got quotes, gives them to ``send`` and merges them into the current table."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        path = f"{updates_path}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
+        path = f"{out_path}/sent/batch_id={batch_id}"
+        order = ["timestamp", "partition", "offset"]
+        batch.select("Symbol", "m.*").write.mode("overwrite").parquet(path)
+        updates = spark.read.parquet(path)
         if send is not None:
-            send(spark.read.parquet(path).select("Symbol", *[f"m.{c}" for c in QUOTE_COLUMNS]))
+            send(updates.select("Symbol", *QUOTE_COLUMNS))
+        _latest_quotes(spark, out_path).merge_newest(batch_id, updates, order)
 
-    writer = latest_quote_state(msgs).writeStream.outputMode("update").option(
-        "checkpointLocation", checkpoint).foreachBatch(publish)
+    return publish
+
+
+def start_latest_quote_publisher(spark: SparkSession, out_path: str, checkpoint: str, *,
+                                 bootstrap: str | None = None, topic: str | None = None,
+                                 source: str | None = None, every: str = "10 seconds",
+                                 send: Callable[[DataFrame], None] | None = None):
+    """Long-running publisher: every ``every``, the symbols that got quotes are stored and given to ``send`` as flat quotes.
+
+    A failed send fails the batch, which is then sent again.
+    """
+    state = latest_quote_state(read_topic_stream(spark, path=source, topic=topic, bootstrap=bootstrap))
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        _publisher(spark, out_path, send))
     return start_every(writer, every)
 
 
-def latest_quote_stream(spark: SparkSession, source: str, updates_path: str, checkpoint: str,
+def latest_quote_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                         bootstrap: str | None = None, topic: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the newest quote per symbol; returns the current table after all input."""
-    msgs = read_topic_stream(spark, path=source, topic=topic, bootstrap=bootstrap,
-                             max_files_per_trigger=max_files_per_trigger)
-    state = latest_quote_state(msgs)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
-
-    for_each_batch(state, publish, checkpoint, mode="update")
-    return current_latest(spark.read.parquet(updates_path))
+    state = latest_quote_state(read_topic_stream(spark, path=source, topic=topic, bootstrap=bootstrap,
+                                                 max_files_per_trigger=max_files_per_trigger))
+    for_each_batch(state, _publisher(spark, out_path), checkpoint, mode="update")
+    return current_latest(spark, out_path)
 
 
-def current_latest(updates: DataFrame) -> DataFrame:
-    """The newest published row of every symbol from the update log."""
-    newest = updates.groupBy("Symbol").agg(F.max(F.struct("batch_id", "m")).alias("u"))
-    return newest.select(
-        "Symbol", *[F.col(f"u.m.{c}").alias(c) for c in QUOTE_COLUMNS],
-        F.col("u.m.timestamp").alias("timestamp"), F.col("u.m.partition").alias("partition"),
-        F.col("u.m.offset").alias("offset"),
-    )
+def current_latest(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest published quote of every symbol; its cost follows the number of symbols, not of updates."""
+    numbers = ", ".join(f"{c} float" for c in QUOTE_COLUMNS)
+    rows = _latest_quotes(spark, out_path).current(f"Symbol string, timestamp timestamp, partition int, offset long, {numbers}")
+    return rows.select("Symbol", *QUOTE_COLUMNS, "timestamp", "partition", "offset")

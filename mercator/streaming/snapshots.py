@@ -71,6 +71,23 @@ class BucketedSnapshots:
         self.spark.createDataFrame(manifest, "bucket int, version int, n_rows long, of int").coalesce(1).write.mode(
             "overwrite").parquet(f"{self.root}/manifest/batch_id={batch_id}")
 
+    def merge_newest(self, batch_id: int, newer: DataFrame, order: list[str]) -> None:
+        """Brings a batch's stored rows into the table; of a key's rows the one with the greatest ``order`` columns stays.
+
+        Readers use the previous manifest until the new one is written.
+        """
+        touched = self.touched(newer, batch_id)
+        old = self.read(batch_id - 1, touched, newer.schema)
+        rest = [c for c in newer.columns if c != self.key and c not in order]
+        both = newer if old is None else old.unionByName(newer)
+        newest = both.groupBy(self.key).agg(F.max(F.struct(*order, *rest)).alias("r")).select(self.key, "r.*")
+        self.commit(batch_id, newest.select(*newer.columns), touched)
+
+    def current(self, schema) -> DataFrame:
+        """The newest snapshot, empty before the first batch with rows."""
+        rows = self.read(self.latest_batch(), schema=schema)
+        return self.spark.createDataFrame([], schema) if rows is None else rows
+
     def latest_batch(self) -> int:
         found = self.spark.read.parquet(f"{self.root}/manifest").agg(F.max("batch_id")).collect()[0][0]
         return -1 if found is None else int(found)

@@ -6,6 +6,7 @@ import math
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercator.plans import market, places, quotes
@@ -140,3 +141,36 @@ def test_consumer_from_a_chosen_time(spark, sf001):
     first = rows[rows.timestamp >= "2026-03-16"].groupby("partition").offset.min()
     want = {(p, o) for p, o in zip(rows.partition, rows.offset) if o >= first.get(p, math.inf)}
     assert got == want
+
+
+def test_latest_quotes_over_batches_and_a_failed_send(spark, sf001, tmp_path):
+    """Quotes arrive in shuffled files; one batch fails while sending and is sent again after a restart."""
+    from mercator.streaming.quotes import current_latest, start_latest_quote_publisher
+
+    messages = spark.read.parquet(f"{sf001}/quote_messages.parquet")
+    source, out, sent = str(tmp_path / "topic"), str(tmp_path / "out"), []
+
+    def send(batch):
+        sent.append({r.Symbol for r in batch.select("Symbol").collect()})
+        if len(sent) == 2:
+            raise RuntimeError("made up for the test: the topic can't be reached")
+
+    def run():
+        query = start_latest_quote_publisher(spark, out, str(tmp_path / "checkpoint"), source=source, every="1 second", send=send)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    parts = messages.randomSplit([1.0] * 3, seed=3)
+    parts[0].coalesce(1).write.mode("append").parquet(source)
+    run()
+    parts[1].coalesce(1).write.mode("append").parquet(source)
+    with pytest.raises(Exception, match="made up"):
+        run()
+    before = {r.Symbol for r in current_latest(spark, out).collect()}
+    assert before == sent[0]
+    parts[2].coalesce(1).write.mode("append").parquet(source)
+    run()
+    assert sent[2] == sent[1] and len(sent) == 4
+    _same(current_latest(spark, out), quotes.latest_quote_per_symbol(spark, sf001))
