@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercator.storage import write_table
+
 _IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
@@ -56,7 +58,8 @@ def locate(pings: DataFrame, blocks: DataFrame, key: str = "ping_id", ip: str =
     """
     parsed = parse_blocks(blocks).select("plen", "net_key", F.struct("plen", *keep).alias("block"))
     lengths = prefix_lengths(blocks)
-    rows = pings.dropDuplicates([key]).withColumn("ip_value", ipv4_value(F.col(ip)))
+    # Stored once: the lookup and both parts of the result read them.
+    rows = write_table(pings.dropDuplicates([key]).withColumn("ip_value", ipv4_value(F.col(ip))), pings.sparkSession, "parsed_addresses")
     others = [c for c in rows.columns if c != key]
     valid = rows.filter(F.col("ip_value").isNotNull())
     probes = valid.select("ip_value").distinct().select(
