@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercator.llm.words import LOWER, SPACE, text_slices, word_hashes
+from mercator.llm.words import LOWER, SPACE, few_at_once, text_slices, word_hashes
 from mercator.storage import read_table, write_table
 
 DEPTH = 6
@@ -32,6 +32,9 @@ FREQUENT = 65536
 SHARED_VALUES = 1 << 24
 HELD_WORDS = 300_000
 HELD_GRAMS = 1 << 21
+BUCKETS = 2048
+PACKED = "bucket int, size int, packed binary"
+CODEC = pa.Codec("zstd", compression_level=1)
 SLICE_BYTES = 1 << 20
 CHUNK = 1 << 16
 LOG_HALF = np.log(0.5)
@@ -96,16 +99,37 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[first], *(np.add.reduceat(v[order], first) if len(keys) else v for v in values)
 
 
+def _pack(keys: np.ndarray, n: np.ndarray) -> bytes:
+    """Sorted keys and their counts in few bytes: steps between keys, equal places of all values together, compressed."""
+    values = np.stack([np.diff(keys, prepend=0), n])
+    return CODEC.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    places = np.frombuffer(CODEC.decompress(packed, 16 * size), np.uint8).reshape(8, -1)
+    steps, n = np.ascontiguousarray(places.T).view(np.int64).reshape(2, -1)
+    return np.cumsum(steps), n
+
+
+def packed_grams(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys with their counts, one row per bucket; a bucket holds all grams with the same three latest bytes."""
+    bucket = (((keys >> 32 & 0xFFFFFF) * 2654435761 >> 16) & (BUCKETS - 1)).astype(np.uint16)
+    order = np.argsort(bucket, kind="stable")
+    keys, n, bucket = keys[order], n[order], bucket[order]
+    first = np.flatnonzero(np.diff(bucket.astype(int), prepend=-1))
+    ends = np.append(first[1:], len(keys))[:len(first)]
+    packed = [_pack(keys[i:j], n[i:j]) for i, j in zip(first, ends)]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[first], pa.int32()), pa.array(ends - first, pa.int32()), pa.array(packed, pa.binary())],
+                                      ["bucket", "size", "packed"])
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Grams with their counts in each group of texts."""
-    held: list[tuple[np.ndarray, ...]] = []
+    """Grams with their counts in each group of texts, packed.
 
-    def emit() -> Iterator[pa.RecordBatch]:
-        keys, n = held.pop()
-        for i in range(0, len(keys), CHUNK):
-            some = keys[i:i + CHUNK]
-            yield pa.RecordBatch.from_arrays([pa.array(some & ((1 << 56) - 1)), pa.array((some >> 56) - 1, pa.int32()), pa.array(n[i:i + CHUNK])],
-                                             ["gram", "part", "n"])
+    A key holds the number of the group, plus 1, above the gram.  Tasks share most of their grams, so these
+    are many times the distinct ones; packed, they take a few bytes each on their way.
+    """
+    held: list[tuple[np.ndarray, ...]] = []
 
     for batch in batches:
         part = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
@@ -115,10 +139,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if sum(len(keys) for keys, _ in held) >= HELD_GRAMS:
                 held[:] = [_sums(*map(np.concatenate, zip(*held)))]
                 if len(held[0][0]) >= HELD_GRAMS // 2:
-                    yield from emit()
+                    yield packed_grams(*held.pop())
     if held:
-        held[:] = [_sums(*map(np.concatenate, zip(*held)))]
-        yield from emit()
+        yield packed_grams(*_sums(*map(np.concatenate, zip(*held))))
 
 
 def _lists(flat: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -130,29 +153,32 @@ def _flat(column: pa.Array) -> np.ndarray:
 
 
 def _by_third(parts: int):
-    """Rows sorted by gram become one row for all grams with the same three latest bytes; counts start with the texts held out."""
+    """Rows sorted by bucket become one row for all grams with the same three latest bytes; counts start with the texts held out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
+        bucket = None
 
-        def emit(gram: np.ndarray, part: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            grams, at = np.unique(gram, return_inverse=True)
-            counts = np.bincount(at * (parts + 1) + part + 1, n, len(grams) * (parts + 1)).astype(np.int64)
+        def emit() -> pa.RecordBatch:
+            keys, n = _sums(*map(np.concatenate, zip(*held)))
+            held.clear()
+            grams, at = np.unique(keys & ((1 << 56) - 1), return_inverse=True)
+            counts = np.zeros((len(grams), parts + 1), np.int64)
+            counts[at, keys >> 56] = n
             third, size = np.unique(grams >> 32, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(third), _lists(grams, size), _lists(counts, size * (parts + 1))], ["third", "grams", "counts"])
+            return pa.RecordBatch.from_arrays([pa.array(third), _lists(grams, size), _lists(counts.reshape(-1), size * (parts + 1))],
+                                              ["third", "grams", "counts"])
 
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            held.append(tuple(c.to_numpy(zero_copy_only=False) for c in batch.columns))
-            last = held[-1][0][-1] >> 32
-            if sum(len(h[0]) for h in held) >= CHUNK and held[0][0][0] >> 32 != last:
-                columns = [np.concatenate(c) for c in zip(*held)]
-                cut = np.searchsorted(columns[0], last << 32)
-                yield emit(*(c[:cut] for c in columns))
-                held[:] = [tuple(c[cut:] for c in columns)]
+            for now, size, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and now != bucket:
+                    yield emit()
+                bucket = now
+                held.append(_unpack(packed, size))
+                if len(held) > 1 and sum(len(keys) for keys, _ in held) >= max(HELD_GRAMS, 2 * len(held[0][0])):
+                    held[:] = [_sums(*map(np.concatenate, zip(*held)))]
         if held:
-            yield emit(*(np.concatenate(c) for c in zip(*held)))
+            yield emit()
 
     return run
 
@@ -324,12 +350,11 @@ def _score_grams(parts: int):
 
 
 def gram_scores(spark: SparkSession, grams: DataFrame, parts: int) -> DataFrame:
-    """Per distinct gram of (gram, part, n): its total n and its log10 probability s0, s1, ... in each part's tree.
+    """Per distinct gram of the packed rows: its total n and its log10 probability s0, s1, ... in each part's tree.
 
     Part -1 trains no tree; its grams are scored only.
     """
-    third = F.shiftright("gram", 32)
-    leaves = write_table(grams.repartition(third).sortWithinPartitions("gram").mapInArrow(
+    leaves = write_table(grams.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _by_third(parts), "third long, grams array<long>, counts array<long>"), spark, "grams")
     sums = leaves.mapInArrow(_sum_thirds(parts), "third long, keys array<long>, sums array<double>")
     sums = write_table(sums, spark, "contexts").repartition(F.shiftright("third", 16)).sortWithinPartitions("third")
@@ -422,7 +447,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, folds: int = 10) -> Da
     """
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held.alias("held_out"),
+    texts = few_at_once(docs).select(F.col("doc_id").cast("long").alias("doc_id"), held.alias("held_out"),
                         F.col("text").cast("string").alias("text"), lang.alias("lang"))
     sizes = texts.where("not held_out").groupBy("lang").count()
     total = sizes.agg(F.sum("count")).first()[0] or 0
@@ -432,7 +457,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, folds: int = 10) -> Da
     parts = len(names) + int(not names or sum(r[1] for r in large) < total)
     marks = [f"s{i}" for i in range(parts)]
     counted = texts.select(F.when(F.col("held_out"), -1).otherwise(part).alias("part"), "text")
-    grams = gram_scores(spark, counted.mapInArrow(_count_grams, "gram long, part int, n long"), parts)
+    grams = gram_scores(spark, counted.mapInArrow(_count_grams, PACKED), parts)
 
     words = (counted.select(F.least("part", F.lit(0)).alias("part"), "text").mapInArrow(_count_words, "word binary, part int, n long")
              .groupBy("word").agg(F.sum(F.when(F.col("part") >= 0, F.col("n")).otherwise(0)).alias("train"),
