@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mercator.functions.metrics import error_metrics
 from mercator.functions.text import fixed2, plain_number
-from mercator.operators import arima110, features, pooled, series
+from mercator.operators import arima110, comoving, features, pooled, series, signals
 from mercator.operators.indicators import IndicatorSpec, add_indicators
 from mercator.sources import bars as barsrc
 from mercator.storage import read_table, write_table
@@ -120,6 +120,17 @@ def latest_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     return newest.select("symbol", "r.ts", *[f"r.{c}" for c in cols])
 
 
+def signal_returns(spark: SparkSession, base_dir: str, horizon: int = 7) -> DataFrame:
+    """Whether the indicators' signals were followed by gains, against the average day."""
+    return signals.signal_returns(indicator_rows(load_clean_bars(spark, base_dir)), horizon)
+
+
+def comoving_symbols(spark: SparkSession, base_dir: str, k: int = 10, min_days: int = 50) -> DataFrame:
+    """The ``k`` symbols whose daily returns move most closely with each symbol's."""
+    bars = write_table(load_clean_bars(spark, base_dir).select("symbol", "ts", "close"), spark, "closes")
+    return comoving.comoving_symbols(bars, k, min_days)
+
+
 # --- series ----------------------------------------------------------------
 
 

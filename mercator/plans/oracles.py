@@ -396,3 +396,29 @@ SELECT c[1] / 8 AS cluster_lat, c[2] / 8 AS cluster_lon, hour, count(*) AS n_req
   count(*) FILTER (s.lat IS NULL) AS n_unserved, count(*) FILTER (s.lat IS NULL) / count(*) AS unserved_share
 FROM valid JOIN clusters USING (y, x) LEFT JOIN served s ON s.lat = valid.lat AND s.lon = valid.lon GROUP BY c, hour""",
 })
+
+ORACLES.update({
+    "signal_returns": f"""WITH ind AS ({ORACLES["indicator_table"]}),
+marked AS (
+  SELECT *, lag(macd_hist) OVER w AS hist0, lag(rsi) OVER w AS rsi0, row_number() OVER w AS i FROM ind
+  WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
+given AS (
+  SELECT 'any' AS signal, symbol, i, close FROM marked
+  UNION ALL SELECT 'macd_up', symbol, i, close FROM marked WHERE macd_hist > 0 AND hist0 <= 0
+  UNION ALL SELECT 'macd_down', symbol, i, close FROM marked WHERE macd_hist < 0 AND hist0 >= 0
+  UNION ALL SELECT 'rsi_low', symbol, i, close FROM marked WHERE rsi < 30 AND rsi0 >= 30
+  UNION ALL SELECT 'rsi_high', symbol, i, close FROM marked WHERE rsi > 70 AND rsi0 <= 70),
+later AS (
+  SELECT signal, CAST(m.i - g.i AS INTEGER) AS step, m.close / g.close - 1 AS r
+  FROM given g JOIN marked m ON m.symbol = g.symbol AND m.i BETWEEN g.i + 1 AND g.i + 7 WHERE g.close <> 0)
+SELECT signal, step, count(*) AS n, avg(r) AS mean_return, avg(CAST(r > 0 AS INTEGER)) AS share_up FROM later GROUP BY signal, step""",
+    "comoving_symbols": f"""WITH bars AS ({ORACLES["clean_bars"]}),
+moves AS (
+  SELECT symbol, ts, close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS r FROM bars WHERE close IS NOT NULL),
+pairs AS (
+  SELECT a.symbol, b.symbol AS other_symbol, count(*) AS n_days, corr(a.r, b.r) AS correlation
+  FROM moves a JOIN moves b ON a.ts = b.ts AND a.symbol <> b.symbol WHERE a.r IS NOT NULL AND b.r IS NOT NULL
+  GROUP BY a.symbol, b.symbol HAVING count(*) >= 50 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, other_symbol) AS INTEGER) AS rank,
+  other_symbol, n_days, correlation FROM pairs QUALIFY rank <= 10""",
+})

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from mercator.functions.messages import QUOTE_COLUMNS, QUOTE_NUMBERS
 from mercator.operators import quotes as ops
 from mercator.operators.asof import with_until
+from mercator.operators.live import indicator_states
 from mercator.plans.market import indicator_rows, load_clean_bars
 from mercator.operators.publish import encode_json, latest_bar_messages, timed_bar_messages
 from mercator.storage import new_table_path, read_table, write_table
@@ -61,6 +62,13 @@ def quotes_with_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.quotes_with_trend_stream(spark, _source(base_dir), trend, f"{run}/out", f"{run}/checkpoint")
 
 
+def live_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every quote with the indicators its symbol would have if the day closed at the quoted price."""
+    run = new_table_path(spark, "live_indicators")
+    states = write_table(with_until(indicator_states(load_clean_bars(spark, base_dir))).sortWithinPartitions("until"), spark, "indicator_states")
+    return streams.live_indicators_stream(spark, _source(base_dir), states, f"{run}/out", f"{run}/checkpoint")
+
+
 def latest_quote_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest quote of every symbol, kept as streaming state."""
     run = new_table_path(spark, "latest_quote_per_symbol")

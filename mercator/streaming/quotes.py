@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from mercator.functions.messages import QUOTE_COLUMNS
 from mercator.operators.asof import last_before
+from mercator.operators.live import STATE, indicators_at
 from mercator.operators.quotes import MESSAGE_ID, flatten_quotes
 from mercator.sources.topics import read_topic_stream
 from mercator.streaming.runner import append_to_files, each_message_once, for_each_batch, start_every
@@ -82,25 +83,26 @@ def quote_bars_stream(spark: SparkSession, source: str, out_path: str, checkpoin
     return merged.select("symbol", "minute", F.col("open.price").alias("open"), "high", "low", F.col("close.price").alias("close"), "n_quotes")
 
 
-def quotes_with_trend_stream(spark: SparkSession, source: str, trend: DataFrame, out_path: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Quotes read as a stream, each with the newest row of ``trend`` before the UTC day it was sent.
+def quotes_as_of_stream(spark: SparkSession, source: str, series: DataFrame, values: list[str], shape: Callable[[DataFrame], DataFrame],
+                        out_path: str, checkpoint: str, number_type: T.DataType = T.FloatType(),
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Quotes read as a stream, each with the newest row of ``series`` before the UTC day it was sent.
 
-    ``trend`` has symbol, ts, the TREND columns and ``until`` (see
-    :func:`mercator.operators.asof.with_until`).  A batch reads only the rows that hold for its
-    days.  Trends are looked up per symbol and day, so a symbol with very many quotes isn't gathered anywhere.
+    ``series`` has symbol, ts, the ``values`` and ``until`` (see
+    :func:`mercator.operators.asof.with_until`).  ``shape`` makes the stored rows from the message's key, Symbol,
+    Close, ``day`` and ``last``, a struct of the values.  A batch reads only the rows that hold for its
+    days.  They are looked up per symbol and day, so a symbol with very many quotes isn't gathered anywhere.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        flat = flatten_quotes(batch, keep=["timestamp", *MESSAGE_ID]).where(F.col("Symbol").isNotNull())
+        flat = flatten_quotes(batch, number_type, keep=["timestamp", *MESSAGE_ID]).where(F.col("Symbol").isNotNull())
         day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
         quotes = flat.select(*MESSAGE_ID, "Symbol", "Close", day.alias("day")).persist()
         try:
             asked = quotes.select(F.col("Symbol").alias("symbol"), F.col("day").alias("ts")).distinct()
             first, last = asked.agg(F.min("ts"), F.max("ts")).first()
-            holds = trend.where((F.col("ts") < F.lit(last)) & (F.col("until").isNull() | (F.col("until") >= F.lit(first))))
-            found = last_before(asked, holds, ["ts", *TREND]).select(F.col("symbol").alias("Symbol"), F.col("ts").alias("day"), "last")
-            rows = quotes.join(found, ["Symbol", "day"], "left")
-            rows.select(*MESSAGE_ID, "Symbol", "Close", "last.*").write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            holds = series.where((F.col("ts") < F.lit(last)) & (F.col("until").isNull() | (F.col("until") >= F.lit(first))))
+            found = last_before(asked, holds, values).select(F.col("symbol").alias("Symbol"), F.col("ts").alias("day"), "last")
+            shape(quotes.join(found, ["Symbol", "day"], "left")).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
         finally:
             quotes.unpersist()
 
@@ -109,6 +111,27 @@ def quotes_with_trend_stream(spark: SparkSession, source: str, trend: DataFrame,
     return spark.read.parquet(out_path).drop("batch_id")
 
 
+def quotes_with_trend_stream(spark: SparkSession, source: str, trend: DataFrame, out_path: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every quote beside its symbol's TREND columns as of the last earlier day of ``trend``."""
+    return quotes_as_of_stream(spark, source, trend, ["ts", *TREND], lambda rows: rows.select(*MESSAGE_ID, "Symbol", "Close", "last.*"),
+                               out_path, checkpoint, max_files_per_trigger=max_files_per_trigger)
+
+
+def live_indicators_stream(spark: SparkSession, source: str, states: DataFrame, out_path: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every quote with a finite price, and its symbol's indicators if the day closed at it.
+
+    ``states`` comes from :func:`mercator.operators.live.indicator_states`, with ``until``.
+    """
+    def shape(rows: DataFrame) -> DataFrame:
+        priced = rows.where(F.abs("Close") < float("inf"))
+        return priced.select(*MESSAGE_ID, "Symbol", F.col("day").alias("ts"), F.col("Close").alias("close"),
+                             *indicators_at(F.col("Close"), F.col("last")))
+
+    return quotes_as_of_stream(spark, source, states, STATE, shape, out_path, checkpoint, T.DoubleType(), max_files_per_trigger)
+
+
 def latest_quote_state(messages: DataFrame) -> DataFrame:
     """Streaming state: one row per symbol with its newest (timestamp, partition, offset) quote."""
     quotes = flatten_quotes(messages, keep=["timestamp", "partition", "offset"]).filter(F.col("Symbol").isNotNull())

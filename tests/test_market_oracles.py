@@ -32,6 +32,8 @@ CASES = {
     "arima_110_metrics": (market.arima_110_metrics, ["symbol"]),
     "forecast_backtest": (market.forecast_backtest, ["symbol", "step"]),
     "quotes_with_trend": (quotes.quotes_with_trend, ["topic", "partition", "offset"]),
+    "signal_returns": (market.signal_returns, ["signal", "step"]),
+    "comoving_symbols": (market.comoving_symbols, ["symbol", "rank"]),
     "forecast_report": (market.forecast_report, ["symbol", "series", "ts"]),
 }
 
