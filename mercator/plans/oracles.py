@@ -422,3 +422,17 @@ pairs AS (
 SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, other_symbol) AS INTEGER) AS rank,
   other_symbol, n_days, correlation FROM pairs QUALIFY rank <= 10""",
 })
+
+_NOTE_ID = "json_extract(env, CASE WHEN op = 'd' THEN '$.before.note_id' ELSE '$.after.note_id' END)"
+
+ORACLES["notes_with_members"] = f"""WITH {_CHANGES},
+note_changes AS (
+  SELECT partition, "offset", op, lsn, TRY_CAST({_NOTE_ID} AS BIGINT) AS note_id,
+    CAST(json_extract(env, '$.after.member_id') AS BIGINT) AS member_id, json_extract_string(env, '$.after.body') AS body
+  FROM f WHERE txt IS NOT NULL AND op IN ('c', 'r', 'u', 'd') AND lsn IS NOT NULL AND tbl = 'public.member_notes'
+    AND json_type({_NOTE_ID}) IN ('BIGINT', 'UBIGINT')),
+notes AS (
+  SELECT * FROM note_changes WHERE note_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY note_id ORDER BY lsn DESC, partition DESC, "offset" DESC) = 1)
+SELECT n.note_id, n.member_id, n.body, m.id IS NOT NULL AS has_member, m.display_name, m.tier
+FROM notes n LEFT JOIN (SELECT * FROM winners WHERE op <> 'd') m ON m.id = n.member_id WHERE n.op <> 'd'"""

@@ -72,6 +72,44 @@ def test_change_stream_over_many_batches(spark, sf001):
     _same(got, changes.apply_changes(spark, sf001))
 
 
+def test_notes_follow_their_members_over_many_batches(spark, sf001):
+    from mercator.plans import changes
+    from mercator.streaming.changes import notes_with_members_stream
+
+    landed = _land_in_parts(spark, "change_messages", sf001)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = notes_with_members_stream(spark, f"{landed}/*.parquet", f"{run}/out", f"{run}/ck", max_files_per_trigger=1, buckets=1, bucket_rows=20)
+    _same(got, changes.notes_with_members(spark, sf001))
+
+
+def test_a_stored_note_is_corrected_after_a_restart(spark):
+    """Changes are made up for the test."""
+    import json
+
+    from mercator.streaming.changes import notes_with_members_stream
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def after(*changes):
+        rows = []
+        for lsn, table, op, row in changes:
+            source = {"schema": "public", "table": table, "lsn": lsn}
+            value = {"before": row if op == "d" else None, "after": None if op == "d" else row, "source": source, "op": op, "ts_ms": 1}
+            rows.append((None, json.dumps(value).encode(), f"appdb.public.{table}", 0, lsn, None, 0))
+        schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        view = notes_with_members_stream(spark, f"{run}/landing", f"{run}/out", f"{run}/ck")
+        return sorted(map(tuple, view.collect()))
+
+    note = lambda i, member: {"note_id": i, "member_id": member, "body": "b"}
+    member = lambda tier: {"id": 7, "display_name": "N", "tier": tier}
+    assert after((1, "member_notes", "c", note(1, 7)), (2, "member_notes", "c", note(2, None)), (3, "member_notes", "c", note("x", 7))) == [
+        (1, 7, "b", False, None, None), (2, None, "b", False, None, None)]
+    assert after((4, "members", "c", member("gold")))[0] == (1, 7, "b", True, "N", "gold")
+    assert after((6, "members", "u", member("basic")), (5, "members", "u", member("old")))[0] == (1, 7, "b", True, "N", "basic")
+    assert after((7, "members", "d", {"id": 7}), (8, "member_notes", "d", {"note_id": 2})) == [(1, 7, "b", False, None, None)]
+
+
 def test_indicator_stream_over_many_batches(spark, sf001):
     from mercator.plans.market import INDICATOR_COLUMNS, indicator_rows
     from mercator.streaming.indicators import indicator_stream
