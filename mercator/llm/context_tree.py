@@ -16,7 +16,6 @@ table, and only the contexts of a single byte meet in one process.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,7 +29,6 @@ DEPTH = 6
 PARTS = 16
 FREQUENT = 65536
 SHARED_VALUES = 1 << 24
-HELD_WORDS = 300_000
 HELD_GRAMS = 1 << 21
 BUCKETS = 2048
 PACKED = "bucket int, size int, packed binary"
@@ -41,28 +39,6 @@ LOG_HALF = np.log(0.5)
 STATE = "third long, keys array<long>, state array<double>"
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with their counts in each group of texts; the empty word closes each text."""
-    seen: dict[int, Counter] = {}
-
-    def emit() -> Iterator[pa.RecordBatch]:
-        for part, counts in seen.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.binary()), pa.array([part] * len(counts), pa.int32()), pa.array(counts.values(), pa.int64())],
-                ["word", "part", "n"])
-        seen.clear()
-
-    for batch in batches:
-        for part, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = text.as_buffer().to_pybytes() if text.is_valid else b""
-            counts = seen.setdefault(part, Counter())
-            counts.update(text.lower().split())
-            counts[b""] += 1
-            if sum(map(len, seen.values())) >= HELD_WORDS:
-                yield from emit()
-    yield from emit()
-
-
 def coded_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every coded byte with its context, text after text, and how many each text has.
 
@@ -373,14 +349,27 @@ def gram_scores(spark: SparkSession, grams: DataFrame, parts: int) -> DataFrame:
     return write_table(leaves.join(states, "third").mapInArrow(_score_grams(parts), f"gram long, n long, {columns}"), spark, "gram_scores")
 
 
-def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word hashes with their counts in training texts and in others; word 0 closes each text."""
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def emit() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in held.pop()], ["word", "train", "other"])
+
     for batch in batches:
-        words = batch.column(0).to_pylist()
-        if words:
-            joined = np.frombuffer(b" ".join(words), np.uint8)
-            hashes = np.zeros(len(words), np.uint64)
-            hashes[[w != b"" for w in words]] = word_hashes(joined, np.array([0, len(joined)]))[0]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *batch.columns[1:]], ["word", "train", "other"])
+        trains = batch.column(0).to_numpy(zero_copy_only=False) >= 0
+        for row, end, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
+            words, first = word_hashes(data, offsets)
+            some = trains[row:end]
+            train = np.concatenate([np.repeat(some, np.diff(first)), some]).astype(np.int64)
+            held.append(_sums(np.concatenate([words.view(np.int64), np.zeros(len(some), np.int64)]), train, 1 - train))
+            if sum(len(h[0]) for h in held) >= HELD_GRAMS:
+                held[:] = [_sums(*map(np.concatenate, zip(*held)))]
+                if len(held[0][0]) >= HELD_GRAMS // 2:
+                    yield emit()
+    if held:
+        held[:] = [_sums(*map(np.concatenate, zip(*held)))]
+        yield emit()
 
 
 def _score_texts(frequent, smooth):
@@ -459,10 +448,9 @@ def score_documents(spark: SparkSession, docs: DataFrame, folds: int = 10) -> Da
     counted = texts.select(F.when(F.col("held_out"), -1).otherwise(part).alias("part"), "text")
     grams = gram_scores(spark, counted.mapInArrow(_count_grams, PACKED), parts)
 
-    words = (counted.select(F.least("part", F.lit(0)).alias("part"), "text").mapInArrow(_count_words, "word binary, part int, n long")
-             .groupBy("word").agg(F.sum(F.when(F.col("part") >= 0, F.col("n")).otherwise(0)).alias("train"),
-                                  F.sum(F.when(F.col("part") < 0, F.col("n")).otherwise(0)).alias("other")))
-    words = write_table(words.mapInArrow(_hash_words, "word long, train long, other long"), spark, "words")
+    words = counted.mapInArrow(_count_words, "word long, train long, other long").groupBy("word").agg(
+        F.sum("train").alias("train"), F.sum("other").alias("other"))
+    words = write_table(words, spark, "words")
     tokens, distinct, seen = words.agg(F.sum("train"), F.count_if(F.col("train") > 0), F.sum(F.col("train") + F.col("other"))).first()
     tokens, scale = tokens or 0, (tokens or 0) + 0.1 * ((distinct or 0) + 1)
     smooth = lambda count: np.log10((count + 0.1) / scale)
