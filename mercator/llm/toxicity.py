@@ -21,16 +21,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from mercator.llm.id_filter import possible_partners
 from mercator.llm.words import few_at_once
 from mercator.storage import read_table, write_table
 
-FIT_ROWS = 20_000
 # Documents from this score on count as toxic.
 TOXIC = 0.5
-CUE_WORDS = 5_000
 MIN_CONTEXTS = 5
 MIN_RATIO = 8.0
 HELD_SPANS = 200_000
+HELD_WORDS = 500_000
 LONGEST_WORD = 100  # Letters; digests and other long strings are no words.
 # Letters that each look-alike character can stand for.
 LOOKS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
@@ -163,32 +163,47 @@ def _contexts(model):
     return run
 
 
-def _count_cues(model, cues):
-    """How many texts of each class hold each cue word."""
+def _count_words(model):
+    """How many texts of each class hold each word, plain or restored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer, words, counts = Restorer(model.value), cues.value, Counter()
+        restorer, counts = Restorer(model.value), (Counter(), Counter())
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for toxic, held in enumerate(counts):
+                yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array([toxic] * len(held), pa.int32()),
+                                                  pa.array(list(held.values()), pa.int64())], ["word", "toxic", "n"])
+                held.clear()
+
         for batch in batches:
             for toxic, text in zip(batch.column(1).to_pylist(), lowered(batch.column(0))):
-                counts.update((w, toxic) for w in words.intersection(text.translate(PLAIN).split()).union(words.intersection(restorer.hidden(text))))
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in counts], pa.binary()), pa.array([t for _, t in counts], pa.int32()),
-                                          pa.array(counts.values(), pa.int64())], ["word", "toxic", "n"])
+                if toxic in (0, 1):
+                    counts[toxic].update({*text.translate(PLAIN).split(), *restorer.hidden(text)})
+            if sum(map(len, counts)) >= HELD_WORDS:
+                yield from counted()
+        yield from counted()
 
     return run
 
 
+def labelled_texts(spark: SparkSession, docs: DataFrame, labels: DataFrame, folds: int) -> DataFrame:
+    """Text and toxic of every labelled document outside the held-out fold, stored once for the passes that learn from it."""
+    chosen = (labels.where("toxic is not null and doc_id is not null")
+              .where(F.crc32(F.col("doc_id").cast("string")) % folds != 0)
+              .select("doc_id", F.col("toxic").cast("int").alias("toxic")))
+    texts = possible_partners(docs.select("doc_id", F.col("text").cast("string").alias("text")), "doc_id", chosen.select("doc_id"))
+    # Merged whatever their size: no task has to hold the labels or its texts in memory.
+    return write_table(texts.join(chosen.hint("merge"), "doc_id").select("text", "toxic"), spark, "toxicity_labelled")
+
+
 def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, folds: int = 5) -> tuple[LetterModel, float, dict[bytes, float]]:
-    """Letter model, base log-odds and word weights, from at most FIT_ROWS labelled documents.
+    """Letter model, base log-odds and word weights, from all labelled documents.
 
-    The rows with the smallest id hashes are taken, none of them from the fold
-    whose crc32(doc_id) is divisible by ``folds``.
+    Only those of the fold whose crc32(doc_id) is divisible by ``folds`` are left
+    out.  Words are counted and chosen on Spark; the driver gets the letter counts
+    and the words that mark toxic documents, which grow with the vocabulary.
     """
-    chosen = (labels.where("toxic is not null and doc_id is not null")
-              .where(F.crc32(F.col("doc_id").cast("string")) % folds != 0)
-              .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "toxic").limit(FIT_ROWS))
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    rows = write_table(rows, spark, "toxicity_sample")
+    rows = labelled_texts(spark, few_at_once(docs), labels, folds)
     letters = rows.select("text").mapInArrow(_count_letters, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(27**3)
     for code, n in letters:
@@ -196,21 +211,20 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, folds: int = 5)
     model = LetterModel(counts)
     shared = spark.sparkContext.broadcast(model)
     often = (rows.where("toxic = 1").select("text").mapInArrow(_contexts(shared), "word binary, context long").distinct()
-             .groupBy("word").count().where(F.col("count") >= MIN_CONTEXTS).orderBy(F.desc("count"), "word").limit(CUE_WORDS))
-    cues = frozenset(bytes(r[0]) for r in often.collect())
+             .groupBy("word").count().where(F.col("count") >= MIN_CONTEXTS).select("word"))
+    often = write_table(often, spark, "toxicity_words")
     sizes = dict(rows.groupBy("toxic").count().collect())
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
-    held: dict[bytes, list[int]] = {}
-    for word, toxic, n in (rows.mapInArrow(_count_cues(shared, spark.sparkContext.broadcast(cues)), "word binary, toxic int, n long")
-                           .groupBy("word", "toxic").agg(F.sum("n")).collect()):
-        held.setdefault(bytes(word), [0, 0])[toxic] = n
+    words = possible_partners(rows.mapInArrow(_count_words(shared), "word binary, toxic int, n long"), "word", often)
+    held = (words.groupBy("word")
+            .agg(*(F.sum(F.when(F.col("toxic") == t, F.col("n")).otherwise(0)).alias(name) for t, name in enumerate(("clean", "toxic"))))
+            .where((F.col("toxic") + 0.5) / (bad + 1) >= MIN_RATIO * ((F.col("clean") + 0.5) / (good + 1))))
     base, weights = math.log((bad + 1) / (good + 1)), {}
-    for word, (clean, toxic) in held.items():
+    for word, clean, toxic in sorted(held.join(often, "word").collect()):
         p, q = (toxic + 0.5) / (bad + 1), (clean + 0.5) / (good + 1)
-        if p >= MIN_RATIO * q:
-            absent = math.log((1 - p) / (1 - q)) if p < 1 else -5.0
-            base += absent
-            weights[word] = math.log(p / q) - absent
+        absent = math.log((1 - p) / (1 - q)) if p < 1 else -5.0
+        base += absent
+        weights[bytes(word)] = math.log(p / q) - absent
     return model, base, weights
 
 
