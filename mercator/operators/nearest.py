@@ -1,18 +1,20 @@
 """Exact k-nearest places on the sphere without a cross join.
 
 Points and places lie on the unit sphere inside a cube that is halved along
-each axis again and again.  Both sides walk down these cubes together: for every cube with
+each axis again and again, down to the level where a typical cube holds few places.
+Both sides walk down these cubes together: for every cube with
 points, the counts of places per cube give a distance within which the k-th
 nearest place must lie, and only cubes that reach into it are kept and split
-further.  The walk ends where the kept cubes hold few places each; only then do points
-meet places, by an equi-join on the kept cubes.  A point far from everything
-keeps the few cubes that can hold its nearest places, however far they are, and poles
-and the antimeridian need no special case.
-
-Each distinct coordinate is searched once.  Candidates are ranked per point
-with ``row_number() <= k``, which Spark plans as a group limit applied before
-the shuffle.  The kept cubes are written under the shared folder every few
-levels, which cuts the lineage.
+further.  A point far from everything keeps the few cubes that can hold its nearest
+places, however far they are, and poles and the antimeridian need no special case.
+
+The places of a cube travel as one packed row.  A point first meets those of the next larger
+cube around it, which bound its k-th distance closely; then it visits only the kept cubes within
+that bound, and takes from each at most ``k`` places along.  So what is shuffled
+grows with points and places, not with the pairs compared.
+
+Each distinct coordinate is searched once.  The kept cubes are written under the shared
+folder every few levels, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ BITS = 21
 # Levels walked between two written tables.
 STRIDE = 3
 # Places per cube, as a typical place sees it, at which the walk ends.
-CROWD = 12
+CROWD = 40
 # Margin in chord units: about 6 mm on the Earth's surface, more than
 # the 1 mm distance resolution plus rounding.
 MARGIN = 1e-9
@@ -88,34 +90,82 @@ def _split(kept: DataFrame, points: DataFrame, places: DataFrame, level: int, k:
             .filter(F.col("near") <= F.col("reach") + MARGIN).select("q", "p", "n", "reach"))
 
 
-def nearest_k(spark: SparkSession, points: DataFrame, places: DataFrame, k: int = 10,
-              place_cols: tuple[str, ...] = ("name", "categories")) -> DataFrame:
-    """For each distinct (lat, lon) in ``points``: its ``k`` nearest ``places``.
+def _last_level(places: DataFrame) -> int:
+    """The coarsest level at which a typical place shares its cube with at most CROWD places."""
+    low, high = 1, DEPTH
+    while low < high:
+        level = (low + high) // 2
+        sizes = places.groupBy(_up(F.col("cube"), DEPTH - level).alias("p")).agg(F.sum("n").cast("double").alias("n"))
+        crowd = sizes.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0]
+        low, high = (low, level) if crowd is None or crowd <= CROWD else (level + 1, high)
+    return low
 
-    Returns (lat, lon, rank, place_id, *place_cols, distance_m), rank 1 the
-    nearest; distance is haversine on a sphere of radius 6,371,008.8 m floored
-    to millimetres, ties broken by the smaller place_id.  Fewer rows when fewer
-    places exist.
-    """
-    pts = write_table(_with_cube(points.select("lat", "lon").distinct()), spark, "nearest_points")
-    plc = _with_cube(places.select("place_id", *place_cols, "lat", "lon"))
+
+def _outside(cube: Column, level: int) -> Column:
+    """How far the point x, y, z lies outside a cube of ``level``."""
+    side = 2.0 ** (1 - level)
+
+    def along(axis: str, i: int) -> Column:
+        low = F.shiftright(cube, i * BITS).bitwiseAND(F.lit((1 << BITS) - 1)) * side - 1
+        return F.greatest(low - F.col(axis), F.col(axis) - low - side, F.lit(0.0))
+
+    return _length([along("x", 2), along("y", 1), along("z", 0)])
+
+
+def cubes_to_visit(spark: SparkSession, pts: DataFrame, plc: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """Each point with the cubes p that can hold one of its ``k`` nearest places and the reach they lie in; the cubes' level."""
     counts = write_table(plc.groupBy("cube").agg(F.count("*").alias("n")), spark, "places_per_cube")
+    last = _last_level(counts)
     kept = spark.range(1).select(F.lit(0).cast("long").alias("q"), F.lit(0).cast("long").alias("p"), F.lit(4.0).alias("reach"))
-    for level in range(1, DEPTH + 1):
+    for level in range(1, last + 1):
         kept = _split(kept, pts, counts, level, k)
-        if level % STRIDE == 0 or level == DEPTH:
+        if level % STRIDE == 0 or level == last:
             kept = write_table(kept, spark, "kept_cubes")
-            crowd = kept.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0]
-            if crowd is None or crowd <= CROWD:
-                break
-    up = DEPTH - level
-    near = pts.withColumn("q", _up(F.col("cube"), up)).drop("cube").join(kept.select("q", "p", "reach"), "q")
-    found = plc.withColumn("p", _up(F.col("cube"), up)).drop("cube").withColumnsRenamed(
-        {"lat": "p_lat", "lon": "p_lon", "x": "px", "y": "py", "z": "pz"})
-    chord = _length([F.col(a) - F.col(f"p{a}") for a in "xyz"])
-    best = Window.partitionBy("lat", "lon").orderBy("distance_m", "place_id")
-    ranked = near.join(found, "p").filter(chord <= F.col("reach") + MARGIN).select(
-        "lat", "lon", "place_id", *place_cols,
-        floor_mm(haversine_m(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon"))).alias("distance_m"),
-    ).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-    return write_table(ranked.select("lat", "lon", "rank", "place_id", *place_cols, "distance_m"), spark, "nearest_places")
+    # The k-th of the places in the next larger cube around a point is a close bound for nearly all points.
+    wide = DEPTH - last + 1
+    known = plc.groupBy(_up(F.col("cube"), wide).alias("wide")).agg(F.collect_list(F.struct("x", "y", "z")).alias("held"))
+    chords = F.transform("held", lambda s: _length([F.col(a) - s[a] for a in "xyz"]))
+    around = kept.groupBy("q").agg(F.collect_list("p").alias("around"), F.min("reach").alias("reach"))
+    bounded = pts.withColumn("wide", _up(F.col("cube"), wide)).join(known, "wide", "left").select(
+        "lat", "lon", "x", "y", "z", _up(F.col("cube"), DEPTH - last).alias("q"), F.get(F.sort_array(chords), F.lit(k - 1)).alias("kth"))
+    bounded = bounded.join(around, "q").withColumn("reach", F.least("reach", "kth"))
+    visits = bounded.select("lat", "lon", "x", "y", "z", "reach", F.explode(
+        F.filter("around", lambda p: _outside(p, last) <= F.col("reach") + MARGIN)).alias("p"))
+    return visits, last
+
+
+def nearest_lists(spark: SparkSession, points: DataFrame, places: DataFrame, k: int = 10,
+                  place_cols: tuple[str, ...] = ("name", "categories")) -> DataFrame:
+    """For each distinct (lat, lon) in ``points``: ``near``, its ``k`` nearest ``places`` in order.
+
+    An element holds distance_m, place_id and ``place_cols``; distance is haversine on a
+    sphere of radius 6,371,008.8 m floored to millimetres, ties broken by the smaller
+    place_id.  Lists are shorter when fewer places exist; without places there are no rows.
+    """
+    pts = write_table(_with_cube(points.select("lat", "lon").distinct()), spark, "nearest_points")
+    # Of places at one coordinate only the first k can be among anyone's nearest.
+    same = Window.partitionBy("lat", "lon").orderBy("place_id")
+    plc = places.select("place_id", *place_cols, "lat", "lon").withColumn("nth", F.row_number().over(same)).filter(F.col("nth") <= k)
+    plc = write_table(_with_cube(plc.drop("nth")), spark, "candidate_places")
+    visits, level = cubes_to_visit(spark, pts, plc, k)
+    packed = write_table(plc.groupBy(_up(F.col("cube"), DEPTH - level).alias("p")).agg(
+        F.collect_list(F.struct("x", "y", "z", "lat", "lon", "place_id", *place_cols)).alias("held")), spark, "packed_places")
+    close = F.filter("held", lambda s: _length([F.col(a) - s[a] for a in "xyz"]) <= F.col("reach") + MARGIN)
+    found = F.transform(close, lambda s: F.struct(
+        floor_mm(haversine_m(F.col("lat"), F.col("lon"), s["lat"], s["lon"])).alias("distance_m"),
+        *(s[c].alias(c) for c in ("place_id", *place_cols))))
+    met = visits.join(packed, "p").select("lat", "lon", F.slice(F.sort_array(found), 1, k).alias("near")).filter(F.size("near") > 0)
+    lists = met.groupBy("lat", "lon").agg(F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
+    return write_table(lists, spark, "nearest_places")
+
+
+def ranked_places(lists: DataFrame, *keep: str) -> DataFrame:
+    """The columns to ``keep``, then one row per place of ``near``: rank (from 1, the nearest) and the place's columns."""
+    return lists.select(*keep, F.posexplode("near").alias("at", "place")).select(*keep, (F.col("at") + 1).alias("rank"), "place.*")
+
+
+def nearest_k(spark: SparkSession, points: DataFrame, places: DataFrame, k: int = 10,
+              place_cols: tuple[str, ...] = ("name", "categories")) -> DataFrame:
+    """The lists of :func:`nearest_lists` as rows (lat, lon, rank, place_id, *place_cols, distance_m)."""
+    rows = ranked_places(nearest_lists(spark, points, places, k, place_cols), "lat", "lon")
+    return rows.select("lat", "lon", "rank", "place_id", *place_cols, "distance_m")

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from mercator.functions.geo import EARTH_RADIUS_M
+from mercator.operators import nearest
 from mercator.operators.iplookup import locate
 from mercator.operators.nearest import nearest_k, restaurant_candidates
 from mercator.plans import places as P
@@ -62,6 +63,16 @@ def test_dense_cities_and_isolated_points(spark):
     _check(spark, pts, [], 10)
 
 
+def test_points_visit_few_cubes(spark):
+    rng = np.random.default_rng(5)
+    # Made up: one even city, searched from 2,000 points.
+    plc = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(rng.uniform(40, 40.3, (8000, 2)))], "place_id long, lat double, lon double")
+    pts = spark.createDataFrame([(float(a), float(b)) for a, b in rng.uniform(40, 40.3, (2000, 2))], "lat double, lon double")
+    visits, _ = nearest.cubes_to_visit(spark, nearest._with_cube(pts), nearest._with_cube(plc), 10)
+    assert visits.select("lat", "lon").distinct().count() == 2000
+    assert visits.count() < 8 * 2000
+
+
 def test_nearest_places_equals_brute_force(spark, sf001):
     requests = P.parse_location_requests(spark, sf001).filter(F.col("status") == "ok")
     got = P.nearest_places(spark, sf001).toPandas()
