@@ -24,18 +24,15 @@ USER_REQUEST_ANY = "Based on this data, list the best restaurants."
 PROMPT_JOIN = " \n "
 
 
-def place_json(nearest: DataFrame) -> DataFrame:
-    """Per (lat, lon): n_places and the places as column-wise JSON keyed by rank - 1."""
-    grouped = nearest.groupBy("lat", "lon").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "name", "categories"))).alias("p")
-    )
+def place_json(lists: DataFrame) -> DataFrame:
+    """Per (lat, lon) with its places in order (``near``): n_places and the places as column-wise JSON keyed by position."""
     def entries(value):
-        return F.map_from_entries(F.transform("p", lambda x: F.struct((x["rank"] - 1).cast("string"), value(x))))
+        return F.map_from_entries(F.transform("near", lambda x, i: F.struct(i.cast("string"), value(x))))
     doc = F.struct(
         entries(lambda x: F.coalesce(x["name"], F.lit("Unknown"))).alias("name"),
         entries(lambda x: F.coalesce(x["categories"], F.array(F.lit("Unknown")))).alias("category"),
     )
-    return grouped.select("lat", "lon", F.size("p").alias("n_places"), F.to_json(doc).alias("places_json"))
+    return lists.select("lat", "lon", F.size("near").alias("n_places"), F.to_json(doc).alias("places_json"))
 
 
 def user_message(taste: Column, places_json: Column) -> Column:
@@ -52,8 +49,14 @@ def chat_messages(taste: Column, places_json: Column) -> Column:
 
 
 def build_prompts(requests: DataFrame, nearest: DataFrame, keys: list[str]) -> DataFrame:
-    """Requests (keys, lat, lon, taste, status) -> keys, status, n_places, messages."""
-    docs = place_json(nearest)
+    """:func:`prompts_from_lists` for nearest places given as rows (lat, lon, rank, name, categories)."""
+    return prompts_from_lists(requests, nearest.groupBy("lat", "lon").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "name", "categories"))).alias("near")), keys)
+
+
+def prompts_from_lists(requests: DataFrame, lists: DataFrame, keys: list[str]) -> DataFrame:
+    """Requests (keys, lat, lon, taste, status) and places listed per (lat, lon) -> keys, status, n_places, messages."""
+    docs = place_json(lists)
     # Invalid requests (null coordinates) skip the join so they never pile up on one null key.
     located = requests.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     unlocated = requests.filter(F.col("lat").isNull() | F.col("lon").isNull())

@@ -47,10 +47,10 @@ def parse_location_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nearest_for(spark: SparkSession, requests: DataFrame, base_dir: str, k: int = 10) -> DataFrame:
-    """Nearest ``k`` restaurants per distinct valid coordinate of ``requests``."""
+    """List of the nearest ``k`` restaurants per distinct valid coordinate of ``requests``."""
     valid = requests.filter(F.col("status") == "ok")
     candidates = nearest.restaurant_candidates(read_table(spark, base_dir, "places"))
-    return nearest.nearest_k(spark, valid, candidates, k)
+    return nearest.nearest_lists(spark, valid, candidates, k)
 
 
 def _stored_requests(spark: SparkSession, messages: DataFrame) -> DataFrame:
@@ -63,13 +63,13 @@ def nearest_places(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     requests = _stored_requests(spark, read_table(spark, base_dir, "location_messages"))
     near = nearest_for(spark, requests, base_dir, k)
     valid = requests.filter(F.col("status") == "ok").select(*MESSAGE_ID, "lat", "lon")
-    return valid.join(near, ["lat", "lon"]).select(
+    return nearest.ranked_places(valid.join(near, ["lat", "lon"]), *MESSAGE_ID).select(
         *MESSAGE_ID, "rank", "place_id", "name", "categories", "distance_m")
 
 
 def _prompts(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     requests = _stored_requests(spark, read_table(spark, base_dir, "location_messages"))
-    return prompts.build_prompts(requests, nearest_for(spark, requests, base_dir, k), MESSAGE_ID)
+    return prompts.prompts_from_lists(requests, nearest_for(spark, requests, base_dir, k), MESSAGE_ID)
 
 
 def request_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def answer_messages(spark: SparkSession, messages: DataFrame, base_dir: str,
                     loader: Callable[[], object] = chat.listing_model, k: int = 10) -> DataFrame:
     """Request messages (broker rows) -> topic, partition, offset, status, n_places, answer."""
     requests = _stored_requests(spark, messages)
-    prompted = prompts.build_prompts(requests, nearest_for(spark, requests, base_dir, k), MESSAGE_ID)
+    prompted = prompts.prompts_from_lists(requests, nearest_for(spark, requests, base_dir, k), MESSAGE_ID)
     return answer_prompts(spark, prompted, loader).select(*MESSAGE_ID, "status", "n_places", "answer")
 
 
@@ -224,4 +224,4 @@ def recommend_from_devices(spark: SparkSession, base_dir: str, k: int = 10) -> D
     located = iplookup.locate(_pings(spark, base_dir), read_table(spark, base_dir, "ip_blocks"))
     req = write_table(device_requests(located), spark, "device_requests")
     near = nearest_for(spark, req, base_dir, k)
-    return prompts.build_prompts(req, near, ["ping_id"]).select("ping_id", "status", "messages")
+    return prompts.prompts_from_lists(req, near, ["ping_id"]).select("ping_id", "status", "messages")

@@ -111,3 +111,13 @@ def test_prompts_of_every_status(spark):
     assert [tuple(m) for m in got[1].messages] == [system, ("user", "Based on this data, list the best thai restaurants." + data)]
     assert [tuple(m) for m in got[2].messages] == [system, ("user", "Based on this data, list the best restaurants." + data)]
     assert got[3].messages is None and got[4].messages is None
+
+
+def test_prompts_read_place_lists_as_they_are(spark):
+    from mercator.operators.prompts import prompts_from_lists
+
+    # Made up: the list's own order counts, so nothing is grouped or sorted again.
+    requests = spark.createDataFrame([(1, 1.0, 2.0, None, "ok")], "id int, lat double, lon double, taste string, status string")
+    lists = spark.createDataFrame([(1.0, 2.0, [("B", None), ("A", None)])], "lat double, lon double, near array<struct<name:string,categories:array<string>>>")
+    row = prompts_from_lists(requests, lists, ["id"]).first()
+    assert row.n_places == 2 and '"name":{"0":"B","1":"A"}' in row.messages[1].content
