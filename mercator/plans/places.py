@@ -79,17 +79,19 @@ def request_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def answer_prompts(spark: SparkSession, prompted: DataFrame, loader: Callable[[], object] = chat.listing_model,
                    max_tokens: int = 2048) -> DataFrame:
-    """Adds ``answer`` to ok rows, asking the model once per distinct prompt.
+    """``answer`` in place of ``messages`` for ok rows, asking the model once per distinct prompt.
 
     Answers are written before they are joined back, so a retried or
     recomputed task reuses the stored answer instead of asking again.
     """
-    user = F.col("messages")[1]["content"]
-    distinct = prompted.filter(F.col("status") == "ok").select(user.alias("prompt_key"), "messages").dropDuplicates(["prompt_key"])
+    keyed = prompted.withColumn("prompt_key", F.unhex(F.sha2(F.col("messages")[1]["content"], 256)))
+    distinct = keyed.filter(F.col("status") == "ok").select("prompt_key", "messages").dropDuplicates(["prompt_key"])
     answered = write_table(chat.chat_complete(distinct, loader=loader, max_tokens=max_tokens)
                            .select("prompt_key", "answer"), spark, "answers")
-    ok = prompted.filter(F.col("status") == "ok").withColumn("prompt_key", user).join(answered, "prompt_key", "left").drop("prompt_key")
-    return ok.unionByName(prompted.filter(F.col("status") != "ok").withColumn("answer", F.lit(None).cast("string")))
+    # Requests go on without their long messages.
+    asked = write_table(keyed.drop("messages"), spark, "asked_prompts")
+    ok = asked.filter(F.col("status") == "ok").join(answered, "prompt_key", "left").drop("prompt_key")
+    return ok.unionByName(asked.filter(F.col("status") != "ok").drop("prompt_key").withColumn("answer", F.lit(None).cast("string")))
 
 
 def answer_messages(spark: SparkSession, messages: DataFrame, base_dir: str,

@@ -121,3 +121,15 @@ def test_prompts_read_place_lists_as_they_are(spark):
     lists = spark.createDataFrame([(1.0, 2.0, [("B", None), ("A", None)])], "lat double, lon double, near array<struct<name:string,categories:array<string>>>")
     row = prompts_from_lists(requests, lists, ["id"]).first()
     assert row.n_places == 2 and '"name":{"0":"B","1":"A"}' in row.messages[1].content
+
+
+def test_answers_travel_without_prompts(spark):
+    from mercator.plans.places import answer_prompts
+
+    # Made up: two requests with one prompt and one request without coordinates.
+    messages = [("system", "s"), ("user", "list \n {\"name\":{\"0\":\"A\"}}")]
+    prompted = spark.createDataFrame([(1, "ok", messages), (2, "ok", messages), (3, "no_coordinates", None)],
+                                     "id int, status string, messages array<struct<role:string,content:string>>")
+    got = answer_prompts(spark, prompted)
+    assert got.columns == ["id", "status", "answer"]
+    assert {r.id: r.answer for r in got.collect()} == {1: "list:\n1. A", 2: "list:\n1. A", 3: None}
