@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercator.llm.words import LOWER, SPACE, few_at_once, text_slices, word_hashes
+from mercator.llm.words import BASE, LOWER, SPACE, few_at_once, text_slices, word_hashes
 from mercator.storage import read_table, write_table
 
 DEPTH = 6
@@ -37,6 +37,7 @@ SLICE_BYTES = 1 << 20
 CHUNK = 1 << 16
 LOG_HALF = np.log(0.5)
 STATE = "third long, keys array<long>, state array<double>"
+CODED = np.where(SPACE, 32, LOWER).astype(np.uint8)
 
 
 def coded_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,27 +45,29 @@ def coded_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
     A gram holds the context's bytes, the latest one highest, and the coded byte lowest.
     """
-    data = LOWER[data]
-    space = SPACE[data]
-    before = np.ones(len(data), bool)
-    before[1:] = space[:-1]
-    before[offsets[:-1][offsets[:-1] < len(data)]] = True
-    keep = ~(space & before)
+    data = CODED[data]
+    space = data == 32
+    keep = np.ones(len(data), bool)
+    keep[1:] = ~(space[1:] & space[:-1])
+    start = offsets[:-1][offsets[:-1] < len(data)]
+    keep[start] = ~space[start]
     ends = np.concatenate([[0], np.cumsum(keep)])[offsets]
     size = np.diff(ends)
-    data = np.where(space, 32, data)[keep]
+    data = data[keep]
     closed = np.zeros(len(size), bool)
     closed[size > 0] = data[ends[1:][size > 0] - 1] == 32
     length = size + ((size > 0) & ~closed) + 1
-    start = np.concatenate([[0], np.cumsum(length + DEPTH)])
+    # Each text stands behind DEPTH + 1 spaces, so that the eight bytes up to a coded one are read as one number.
+    start = np.concatenate([[0], np.cumsum(length + DEPTH + 1)])
     line = np.full(start[-1], 32, np.uint8)
-    line[np.arange(len(data)) + np.repeat(start[:-1] + DEPTH - ends[:-1], size)] = data
-    grams = line[DEPTH:].astype(np.int64)
-    for i in range(1, DEPTH + 1):
-        grams |= line[DEPTH - i:-i].astype(np.int64) << (8 * (DEPTH + 1 - i))
-    inside = np.ones(len(grams), bool)
-    inside[(start[1:-1, None] - DEPTH + np.arange(DEPTH)).reshape(-1)] = False
-    return grams[inside], length
+    inside = np.ones(len(line), bool)
+    inside[(start[:-1, None] + np.arange(DEPTH + 1)).reshape(-1)] = False
+    given = inside.copy()
+    given[start[1:] - 1] = False
+    given[start[1:][length == size + 2] - 2] = False
+    line[given] = data
+    eight = np.ndarray(len(line) - 7, "<i8", line, strides=(1,))[inside[7:]]
+    return (eight & 0xFFFFFFFFFFFF00) | (eight >> 56 & 255), length
 
 
 def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -331,7 +334,7 @@ def gram_scores(spark: SparkSession, grams: DataFrame, parts: int) -> DataFrame:
     Part -1 trains no tree; its grams are scored only.
     """
     leaves = write_table(grams.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _by_third(parts), "third long, grams array<long>, counts array<long>"), spark, "grams")
+        _by_third(parts), "third long, grams array<long>, counts array<long>"), spark, "grams", codec="zstd")
     sums = leaves.mapInArrow(_sum_thirds(parts), "third long, keys array<long>, sums array<double>")
     sums = write_table(sums, spark, "contexts").repartition(F.shiftright("third", 16)).sortWithinPartitions("third")
     # What reaches this process: 256 latest bytes at most, with 255 decisions each.
@@ -346,7 +349,7 @@ def gram_scores(spark: SparkSession, grams: DataFrame, parts: int) -> DataFrame:
     state = _step(state, zeros, ones, np.exp(LOG_HALF + _block(zeros, ones) - weighted))
     states = sums.mapInArrow(_firsts(parts, _state_thirds(spark.sparkContext.broadcast((keys, state)))), STATE)
     columns = ", ".join(f"s{i} float" for i in range(parts))
-    return write_table(leaves.join(states, "third").mapInArrow(_score_grams(parts), f"gram long, n long, {columns}"), spark, "gram_scores")
+    return write_table(leaves.join(states, "third").mapInArrow(_score_grams(parts), f"gram long, n long, {columns}"), spark, "gram_scores", codec="zstd")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -372,11 +375,40 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield emit()
 
 
+def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
+    return (grams.view(np.uint64) * np.uint64(BASE) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def gram_table(grams: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct grams by slot, in the given order within one; each slot's first place; and the scores.  The last place is for all other grams."""
+    bits = max(1, len(grams).bit_length())
+    slots = _slots(grams, bits)
+    order = np.argsort(slots, kind="stable")
+    first = np.searchsorted(slots[order], np.arange((1 << bits) + 1)).astype(np.int32)
+    return np.append(grams[order], -1), first, np.concatenate([scores[order], np.zeros((1, scores.shape[1]), scores.dtype)])
+
+
+def places_in_table(known: np.ndarray, first: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The place of every gram among ``known``; the last one if it is not there."""
+    slots = _slots(grams, (len(first) - 1).bit_length() - 1)
+    at = first.take(slots)
+    left = np.flatnonzero(known.take(at) != grams)
+    end = first[slots[left] + 1]
+    while len(left):
+        at[left] += 1
+        more = at[left] < end
+        at[left[~more]] = len(known) - 1
+        left, end = left[more], end[more]
+        wrong = known[at[left]] != grams[left]
+        left, end = left[wrong], end[wrong]
+    return at
+
+
 def _score_texts(frequent, smooth):
     """Sums over each text's frequent words and grams, and its other words (as hashes) and grams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, count, grams, scores = frequent.value
+        known, count, grams, slots, scores = frequent.value
         base = smooth(count)
 
         def others(text: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
@@ -394,22 +426,21 @@ def _score_texts(frequent, smooth):
                 sums = [pa.array(np.bincount(own, values[at], minlength=n)) for values in ((count > 0).astype(float), base)]
                 rare = others(text[~hit], words[~hit], n)
                 found, length = coded_grams(data, offsets)
-                text = np.repeat(np.arange(n), length)
-                keys, at = np.unique(found, return_inverse=True)
-                place = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
-                held = grams[place] == keys
-                sums += [pa.array(np.bincount(text, np.where(held, s[place], 0)[at], minlength=n)) for s in scores]
-                missed = ~held[at]
+                at = places_in_table(grams, slots, found)
+                each, start = scores.take(at, axis=0), np.cumsum(length) - length
+                sums += [pa.array(np.add.reduceat(s, start, dtype=np.float64)) for s in each.T]
+                missed = np.flatnonzero(at == len(grams) - 1)
+                text = np.searchsorted(start, missed, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.array(np.diff(first)), *sums, rare,
-                     others(text[missed], found[missed], n)],
-                    ["doc_id", "held_out", "n_words", "known", "base", *(f"s{i}" for i in range(len(scores))), "rare", "rare_grams"])
+                     others(text, found[missed], n)],
+                    ["doc_id", "held_out", "n_words", "known", "base", *(f"s{i}" for i in range(scores.shape[1])), "rare", "rare_grams"])
 
     return run
 
 
-def _frequent_grams(scored: DataFrame, parts: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The most frequent grams with their scores, SHARED_VALUES bytes by four at most; all others are joined."""
+def _frequent_grams(scored: DataFrame, parts: int) -> tuple[tuple[np.ndarray, ...], DataFrame]:
+    """The table of the most frequent grams, SHARED_VALUES bytes by four at most, and the rows of all others, which are joined."""
     step = F.floor(4 * F.log2(F.greatest("n", F.lit(1)))).cast("int")
     least, size = 1 << 30, 0
     for level, n in sorted(scored.groupBy(step).count().collect(), reverse=True):
@@ -417,10 +448,9 @@ def _frequent_grams(scored: DataFrame, parts: int) -> tuple[np.ndarray, list[np.
         if size * (parts + 4) > SHARED_VALUES:
             break
         least = level
-    top = scored.where(step >= least).drop("n").toArrow().sort_by("gram")
-    if not top.num_rows:
-        return np.full(1, -1), [np.zeros(1, np.float32)] * parts
-    return top.column("gram").to_numpy(), [top.column(f"s{i}").to_numpy() for i in range(parts)]
+    top = scored.where(step >= least).withColumn("n", step.cast("short")).toArrow().sort_by([("n", "descending")])
+    scores = np.stack([top.column(f"s{i}").to_numpy() for i in range(parts)], axis=1)
+    return gram_table(top.column("gram").to_numpy(), scores), scored.where(step < least).drop("n")
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -458,15 +488,16 @@ def score_documents(spark: SparkSession, docs: DataFrame, folds: int = 10) -> Da
     top = [top.column(c).to_numpy() for c in top.column_names] if top.num_rows else [np.zeros(1, np.int64)] * 2
     closing = (words.where("word = 0").select("train").first() or [0])[0]
 
-    shared = spark.sparkContext.broadcast((*top, *_frequent_grams(grams, parts)))
+    frequent, others = _frequent_grams(grams, parts)
+    shared = spark.sparkContext.broadcast((*top, *frequent))
     columns = ", ".join(f"{m} double" for m in marks)
     rows = texts.select("doc_id", "held_out", "text").mapInArrow(
         _score_texts(shared, smooth),
         f"doc_id long, held_out boolean, n_words long, known double, base double, {columns}, rare array<long>, rare_grams array<long>")
-    rows = write_table(rows.withColumn("row", F.monotonically_increasing_id()), spark, "text_scores")
+    rows = write_table(rows.withColumn("row", F.monotonically_increasing_id()), spark, "text_scores", codec="zstd")
     rare = (rows.select("row", F.explode("rare").alias("word")).join(words.select("word", "train"), "word")
             .groupBy("row").agg(F.count_if(F.col("train") > 0).alias("k"), F.sum(F.log10((F.col("train") + 0.1) / scale)).alias("b")))
-    rare_grams = (rows.select("row", F.explode("rare_grams").alias("gram")).join(grams.drop("n"), "gram")
+    rare_grams = (rows.select("row", F.explode("rare_grams").alias("gram")).join(others, "gram")
                   .groupBy("row").agg(*(F.sum(m).alias(f"r{m}") for m in marks)))
     more = lambda c: F.coalesce(F.col(c), F.lit(0))
     rows = rows.join(rare, "row", "left").join(rare_grams, "row", "left").select(
