@@ -29,6 +29,7 @@ DEPTH = 6
 PARTS = 16
 FREQUENT = 65536
 SHARED_VALUES = 1 << 24
+SHARES = 16
 HELD_GRAMS = 1 << 21
 BUCKETS = 2048
 PACKED = "bucket int, size int, packed binary"
@@ -379,13 +380,17 @@ def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
     return (grams.view(np.uint64) * np.uint64(BASE) >> np.uint64(64 - bits)).view(np.int64)
 
 
-def gram_table(grams: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct grams by slot, in the given order within one; each slot's first place; and the scores.  The last place is for all other grams."""
+def gram_table(grams: np.ndarray, scores: np.ndarray, *rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct grams by slot, by rank or in the given order within one; each slot's first place; and the scores.  The last place is for all other grams."""
     bits = max(1, len(grams).bit_length())
     slots = _slots(grams, bits)
-    order = np.argsort(slots, kind="stable")
-    first = np.searchsorted(slots[order], np.arange((1 << bits) + 1)).astype(np.int32)
-    return np.append(grams[order], -1), first, np.concatenate([scores[order], np.zeros((1, scores.shape[1]), scores.dtype)])
+    order = np.lexsort((*rank, slots))
+    first = np.zeros((1 << bits) + 1, np.int32)
+    np.cumsum(np.bincount(slots, minlength=1 << bits), out=first[1:])
+    del slots
+    placed = np.zeros((len(grams) + 1, scores.shape[1]), scores.dtype)
+    np.take(scores, order, axis=0, out=placed[:-1], mode="clip")
+    return np.append(grams[order], -1), first, placed
 
 
 def places_in_table(known: np.ndarray, first: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -439,18 +444,35 @@ def _score_texts(frequent, smooth):
     return run
 
 
+def _pack_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of grams, their steps of frequency and their scores as one row."""
+    for batch in batches:
+        grams, steps, *scores = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        yield pa.RecordBatch.from_arrays([pa.array([len(grams)], pa.int32()), pa.array([_pack(grams, steps)], pa.binary()),
+                                          pa.array([np.concatenate(scores).tobytes()], pa.binary())], ["size", "packed", "scores"])
+
+
 def _frequent_grams(scored: DataFrame, parts: int) -> tuple[tuple[np.ndarray, ...], DataFrame]:
-    """The table of the most frequent grams, SHARED_VALUES bytes by four at most, and the rows of all others, which are joined."""
-    step = F.floor(4 * F.log2(F.greatest("n", F.lit(1)))).cast("int")
+    """The table of the most frequent grams, SHARED_VALUES bytes by four at most, and the rows of all others, which are joined.
+
+    The table's rows reach this process one of SHARES shares at a time, so that it holds few copies of them.
+    """
+    step = F.floor(4 * F.log2(F.greatest("n", F.lit(1))))
     least, size = 1 << 30, 0
     for level, n in sorted(scored.groupBy(step).count().collect(), reverse=True):
-        size += n
-        if size * (parts + 4) > SHARED_VALUES:
+        if (size + n) * (parts + 4) > SHARED_VALUES:
             break
-        least = level
-    top = scored.where(step >= least).withColumn("n", step.cast("short")).toArrow().sort_by([("n", "descending")])
-    scores = np.stack([top.column(f"s{i}").to_numpy() for i in range(parts)], axis=1)
-    return gram_table(top.column("gram").to_numpy(), scores), scored.where(step < least).drop("n")
+        least, size = level, size + n
+    grams, rank, scores = np.zeros(size, np.int64), np.zeros(size, np.int16), np.zeros((size, parts), np.float32)
+    top = scored.where(step >= least).select("gram", step, *(f"s{i}" for i in range(parts)))
+    row = 0
+    for n, packed, values in top.mapInArrow(_pack_scores, "size int, packed binary, scores binary").repartition(SHARES).toLocalIterator():
+        own = slice(row, row + n)
+        grams[own], steps = _unpack(packed, n)
+        rank[own] = -steps
+        scores[own] = np.frombuffer(values, np.float32).reshape(parts, n).T
+        row += n
+    return gram_table(grams, scores, rank), scored.where(step < least).drop("n")
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -490,6 +512,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, folds: int = 10) -> Da
 
     frequent, others = _frequent_grams(grams, parts)
     shared = spark.sparkContext.broadcast((*top, *frequent))
+    del frequent
     columns = ", ".join(f"{m} double" for m in marks)
     rows = texts.select("doc_id", "held_out", "text").mapInArrow(
         _score_texts(shared, smooth),
