op12_hard_negatives: compare positives within their label, sort candidates once

Symptom: Finding hard negatives spent most of its time in Python, multiplying and partitioning whole score matrices.
Evidence: In the profiler's run over 0.02 GB, 407 of 583 CPU seconds a GB were Python's. Positives were sought among vectors of all labels, and each positive partitioned its anchor's whole row of scores again.
Fix: Positives are multiplied only with vectors of the anchor's own label. An anchor's scores inside the window are sorted once, and each positive takes its part of them. Products stay exact, by the same remainders.
Effect: at 0.6 GB of input CPU 206 -> 181 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2226 -> 778 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 124 -> 44 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 218 -> 178 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -7,7 +7,8 @@ highest scores of its own label are its positives, and for every positive the
 highest scores of other labels within a window below the positive's score are its hard negatives.
 
 Anchors meet all vectors in blocks: a task compares one block of anchors with one block of vectors
-and passes on the few best of each anchor only.
+and passes on the few best of each anchor only.  Positives are sought among the vectors of the
+anchor's label alone, and an anchor's candidates are sorted once for all its positives.
 """
 
 from __future__ import annotations
@@ -89,17 +90,13 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
-def _compared(anchors: pa.Table, vectors: pa.Table):
-    """For tiles of anchors: their rows, the scores against all vectors in order of vec_id, and whether labels agree."""
-    vectors = vectors.sort_by("vec_id")
-    ids, labels = vectors["vec_id"].to_numpy(), vectors["label"].to_numpy()
+def _aligned(anchors: pa.Table, vectors: pa.Table, *order: str) -> tuple[np.ndarray, ...]:
+    """Ids, labels and matrix of the anchors, then of the vectors in ``order``; both matrices are equally wide."""
+    vectors = vectors.sort_by([(column, "ascending") for column in order])
     left, right = _matrix(anchors["vector"]), _matrix(vectors["vector"])
     width = max(left.shape[1], right.shape[1])
     left, right = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (left, right))
-    own, label = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy()
-    for low in range(0, len(left) if len(right) else 0, TILE):
-        rows = slice(low, low + TILE)
-        yield rows, own[rows], ids, exact_products(left[rows], right), label[rows, None] == labels[None]
+    return anchors["vec_id"].to_numpy(), anchors["label"].to_numpy(), left, vectors["vec_id"].to_numpy(), vectors["label"].to_numpy(), right
 
 
 def _table(parts: list[list[np.ndarray]], names: list[str]) -> pa.Table:
@@ -110,9 +107,15 @@ def _table(parts: list[list[np.ndarray]], names: list[str]) -> pa.Table:
 def _positives(k: int):
     def run(anchors: pa.Table, vectors: pa.Table) -> pa.Table:
         parts = []
-        for _, own, ids, scores, same in _compared(anchors, vectors):
-            rows, columns = best(np.where(same & (own[:, None] != ids[None]), scores, NONE), k)
-            parts.append([own[rows], ids[columns], scores[rows, columns]])
+        own, label, left, ids, labels, right = _aligned(anchors, vectors, "label", "vec_id")
+        # Only vectors of an anchor's own label can be its positives.
+        for one in np.intersect1d(label, labels):
+            asking, held = np.flatnonzero(label == one), slice(np.searchsorted(labels, one), np.searchsorted(labels, one, "right"))
+            for low in range(0, len(asking), TILE):
+                tile = asking[low:low + TILE]
+                scores = exact_products(left[tile], right[held])
+                rows, columns = best(np.where(own[tile, None] != ids[None, held], scores, NONE), k)
+                parts.append([own[tile[rows]], ids[held][columns], scores[rows, columns]])
         return _table(parts, ["anchor_id", "positive_id", "positive_score"])
 
     return run
@@ -121,18 +124,22 @@ def _positives(k: int):
 def _negatives(k: int, low: int, high: int):
     def run(anchors: pa.Table, vectors: pa.Table) -> pa.Table:
         parts = []
+        own, label, left, ids, labels, right = _aligned(anchors, vectors, "vec_id")
         positives = anchors["positives"].to_pylist()
-        for tile, own, ids, scores, same in _compared(anchors, vectors):
-            # Every positive of the tile asks its anchor's row of scores anew.
-            row, positive, level = (np.array(c, np.int64) for c in zip(*[
-                (i, p["positive_id"], p["positive_score"]) for i, found in enumerate(positives[tile]) for p in found]))
-            floor, ceiling = -(-low * level // 100), high * level // 100
-            for at in range(0, len(row), TILE):
-                some = slice(at, at + TILE)
-                asked = scores[row[some]]
-                fits = ~same[row[some]] & (asked >= floor[some, None]) & (asked <= ceiling[some, None])
-                rows, columns = best(np.where(fits, asked, NONE), k)
-                parts.append([own[row[some]][rows], positive[some][rows], ids[columns], level[some][rows], asked[rows, columns]])
+        for at in range(0, len(left) if len(right) else 0, TILE):
+            for anchor, scores in enumerate(exact_products(left[at:at + TILE], right), at):
+                positive, level = (np.array([p[c] for p in positives[anchor]], np.int64) for c in ("positive_id", "positive_score"))
+                floor, ceiling = -(-low * level // 100), high * level // 100
+                # All that fit any positive, best first; the smaller vec_id wins ties.
+                fits = np.flatnonzero((scores >= floor.min()) & (scores <= ceiling.max()) & (labels != label[anchor]))
+                fits = fits[np.argsort(-scores[fits], kind="stable")]
+                found = scores[fits]
+                # Each positive takes the next k from its ceiling down to its floor.
+                first, end = np.searchsorted(-found, -ceiling), np.searchsorted(-found, -floor, "right")
+                taken = first[:, None] + np.arange(k)
+                rows, columns = np.nonzero(taken < end[:, None])
+                chosen = taken[rows, columns]
+                parts.append([np.full(len(rows), own[anchor]), positive[rows], ids[fits[chosen]], level[rows], found[chosen]])
         return _table(parts, ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"])
 
     return run

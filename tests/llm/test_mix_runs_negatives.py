@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mercator.llm import hard_negatives, source_mix, word_runs
@@ -146,3 +147,19 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch):
     assert len(got) == len(want) > 500 and {tuple(r) for r in got} == want
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert hard_negatives.hard_negatives(spark, empty).count() == 0
+
+
+def test_positives_are_sought_among_the_own_label(monkeypatch):
+    rng = np.random.default_rng(9)
+    ids, labels, vectors = rng.permutation(60), rng.integers(0, 4, 60), rng.integers(-2, 3, (60, 3))
+    table = pa.table({"vec_id": ids, "label": labels, "vector": vectors.tolist()})
+    products, compared = hard_negatives.exact_products, []
+    monkeypatch.setattr(hard_negatives, "exact_products", lambda a, b: compared.append(len(a) * len(b)) or products(a, b))
+    got = hard_negatives._positives(5)(table, table).to_pylist()
+    want = set()
+    for i, label, v in zip(ids, labels, vectors):
+        score = vectors @ v
+        order = [j for j in np.lexsort((ids, -score)) if ids[j] != i and labels[j] == label][:5]
+        want |= {(int(i), int(ids[j]), int(score[j])) for j in order}
+    assert {tuple(r.values()) for r in got} == want
+    assert sum(compared) == sum(int(n) ** 2 for n in np.bincount(labels))
