@@ -51,10 +51,11 @@ def quote_stream(spark: SparkSession, source: str, out_path: str, checkpoint: st
         append_to_files(flatten_quotes(msgs, number_type), out_path, checkpoint)
         return spark.read.parquet(out_path)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        flatten_quotes(batch, number_type).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+    def write(quotes: DataFrame, batch_id: int) -> None:
+        quotes.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    each_message_once(msgs, write, out_path, checkpoint, MESSAGE_ID)
+    each_message_once(msgs.select(*MESSAGE_ID, "value"), write, out_path, checkpoint, MESSAGE_ID,
+                      parse=lambda batch: flatten_quotes(batch, number_type))
     return spark.read.parquet(out_path).drop("batch_id")
 
 

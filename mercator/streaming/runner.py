@@ -50,15 +50,17 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
 
 
 def each_message_once(messages: DataFrame, write: Callable[[DataFrame, int], None], stored: str, checkpoint: str,
-                      key: list[str]) -> StreamingQuery:
+                      key: list[str], parse: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
     """Runs ``write(batch_df, batch_id)`` on messages that no earlier batch had, each one once.
 
     ``write`` stores the keys of its batch under ``stored``/batch_id=N.  Copies
     are dropped within the batch and against the stored keys in its offset
     range, however late they land; a retried batch ignores its own first attempt.
+    ``write`` gets what ``parse`` makes of the messages, row by row; copies are dropped
+    after it, so the shuffle moves narrow typed rows instead of payloads.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(key)
+        fresh = parse(batch).dropDuplicates(key)
         if batch_id:
             low, high = batch.agg(F.min("offset"), F.max("offset")).first()
             if low is not None:

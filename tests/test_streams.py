@@ -212,3 +212,20 @@ def test_latest_quotes_over_batches_and_a_failed_send(spark, sf001, tmp_path):
     run()
     assert sent[2] == sent[1] and len(sent) == 4
     _same(current_latest(spark, out), quotes.latest_quote_per_symbol(spark, sf001))
+
+
+def test_payloads_are_not_shuffled_to_drop_copies(spark, sf001, monkeypatch):
+    from mercator.streaming import quotes as streams
+
+    plans, once = [], streams.each_message_once
+
+    def watched(messages, write, *args, **kwargs):
+        def noted(batch, batch_id):
+            plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+            write(batch, batch_id)
+
+        return once(messages, noted, *args, **kwargs)
+
+    monkeypatch.setattr(streams, "each_message_once", watched)
+    assert quotes.quote_stream_double(spark, sf001).count() == 8000
+    assert plans and not any("first(value" in plan for plan in plans)
